@@ -2,15 +2,26 @@
 
 Each package keeps them in its ``sql`` folder, one DuckDB statement per job, over the source
 tables and with the job's default parameters. They say what a job returns without regard to scale,
-and the tests hold the Spark jobs to them.
+and the tests hold the Spark jobs to them. ``{package/name}`` stands for another such statement.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
+_OTHER_STATEMENT = re.compile(r"\{(\w+)/(\w+)\}")
+
 
 def sql_definition(job: Callable) -> str | None:
     """The statement that defines the job's result, or None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = job.__module__.split(".")[1]
+    return _statement(package, job.__name__) if _file(package, job.__name__).is_file() else None
+
+
+def _file(package: str, name: str):
+    return files("reelmart") / package / "sql" / f"{name}.sql"
+
+
+def _statement(package: str, name: str) -> str:
+    text = _file(package, name).read_text(encoding="utf-8")
+    return _OTHER_STATEMENT.sub(lambda other: f"(\n{_statement(*other.groups())})", text)

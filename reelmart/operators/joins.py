@@ -6,13 +6,15 @@ one row of the table copied to each lane. The sample affects only the balance, n
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frequent import frequent_values
-from reelmart.operators.sizing import is_small
+from reelmart.operators.sizing import is_small, reads_little
 from reelmart.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.02
@@ -30,13 +32,12 @@ def star_join(
     """
     how = {key: "left" if key in optional else "inner" for key in dimensions}
     large = [key for key, table in dimensions.items() if not is_small(table)]
-    needs_spreading = large and _may_overload_a_task(facts)
     for key, table in dimensions.items():
         if key not in large:
             facts = facts.join(F.broadcast(table), key, how[key])
-    hot = _hot_hashes(facts, {key: [key] for key in large}) if needs_spreading else {}
-    for key in large:
-        facts = _spread_join(facts, dimensions[key], [key], how[key], hot.get(key), False)
+    for key, lanes in zip(large, _plan_lanes(facts, [[key] for key in large])):
+        joined = lanes.deal(facts).join(lanes.copy(dimensions[key]), lanes.keys, how[key])
+        facts = joined.drop("_lane")
     return facts
 
 
@@ -52,10 +53,30 @@ def lookup(
 
     Large ``rows`` are sampled first, so they should be cheap to read twice.
     """
+    join = join_on_labels if nulls_match else type(rows).join
     if is_small(table):
-        return _join(rows, F.broadcast(table), keys, how, nulls_match)
-    hot = _hot_hashes(rows, {"keys": keys}) if _may_overload_a_task(rows) else {}
-    return _spread_join(rows, table, keys, how, hot.get("keys"), nulls_match)
+        return join(rows, F.broadcast(table), list(keys), how)
+    (lanes,) = _plan_lanes(rows, [keys])
+    return join(lanes.deal(rows), lanes.copy(table), lanes.keys, how).drop("_lane")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same rows to one table after another, as iterations do.
+
+    The rows are shuffled once and cached. Results must be stored before the block ends.
+    """
+    (lanes,) = _plan_lanes(rows, [[key]])
+    placed = lanes.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *lanes.keys)
+
+    def join(table: DataFrame) -> DataFrame:
+        return placed.join(lanes.copy(table).hint("shuffle_hash"), lanes.keys).drop("_lane")
+
+    placed.persist()
+    try:
+        yield join
+    finally:
+        placed.unpersist()
 
 
 def join_on_labels(
@@ -67,49 +88,46 @@ def join_on_labels(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
-    if nulls_match:
-        return join_on_labels(left, right, keys, how)
-    return left.join(right, list(keys), how)
-
+@dataclass(frozen=True)
+class _Lanes:
+    """How one join spreads its hot keys. Without any, it leaves both sides as they are."""
 
-def _may_overload_a_task(rows: DataFrame) -> bool:
-    return not rows.isStreaming and not is_small(rows)
+    keys: list[str]
+    is_hot: Column | None = None
+    count: int = 1
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        if self.is_hot is None:
+            return rows
+        # The partition number is the same on a retry, and unlike a hash it parts identical rows.
+        lane = F.when(self.is_hot, F.spark_partition_id() % self.count).otherwise(0)
+        return rows.withColumn("_lane", lane)
 
-def _lanes(rows: DataFrame) -> int:
-    return min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
+    def copy(self, table: DataFrame) -> DataFrame:
+        if self.is_hot is None:
+            return table
+        last = F.when(self.is_hot, self.count - 1).otherwise(0)
+        return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _hot_hashes(rows: DataFrame, joins: Mapping[str, Sequence[str]]) -> dict[str, list[int]]:
-    """Per join, the hashes of the keys with more rows than fit a lane: about one per lane at most.
+def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]:
+    """Find, for several joins in one pass, the keys with more rows than fit a lane.
 
-    Hashes let composite keys and null keys be treated like any other.
+    At most about one key per lane can qualify. They are handled by their hashes, which treats
+    composite keys and null keys like any other.
     """
-    hashes = [F.xxhash64(*keys).alias(name) for name, keys in joins.items()]
-    sample = rows.select(*hashes).sample(_SAMPLE_FRACTION, seed=0)
+    if not joins or rows.isStreaming or reads_little(rows):
+        return [_Lanes(list(keys)) for keys in joins]
+    count = min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
+    hashes = [
+        F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        for keys in joins
+    ]
+    sample = rows.select(*(value.alias(str(n)) for n, value in enumerate(hashes)))
     hot = defaultdict(list)
-    for found in frequent_values(sample, 1 / _lanes(rows)).collect():
-        hot[found["column"]].append(found["value"])
-    return hot
-
-
-def _spread_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot: list[int] | None,
-    nulls_match: bool,
-) -> DataFrame:
-    if not hot:
-        return _join(rows, table, keys, how, nulls_match)
-    lanes = _lanes(rows)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    # The partition number is the same on a retry, and unlike a hash it separates identical rows.
-    own_lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0)
-    all_lanes = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    rows, table = rows.withColumn("_lane", own_lane), table.withColumn("_lane", all_lanes)
-    return _join(rows, table, [*keys, "_lane"], how, nulls_match).drop("_lane")
+    for found in frequent_values(sample.sample(_SAMPLE_FRACTION, seed=0), 1 / count).collect():
+        hot[int(found["column"])].append(found["value"])
+    return [
+        _Lanes([*keys, "_lane"], hashes[n].isin(hot[n]), count) if hot[n] else _Lanes(list(keys))
+        for n, keys in enumerate(joins)
+    ]

@@ -75,7 +75,7 @@ def with_series_columns(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     *,
     back: int = 0,
     ahead: int = 0,
@@ -94,7 +94,7 @@ def with_series_columns(
     place = F.col("_place")
     needed_in = F.sequence(_block(place - ahead, block_rows), _block(place + back, block_rows))
     series = Window.partitionBy("_block", *by).orderBy("_place")
-    added = dict(columns(series))
+    added = dict(columns(series)) if columns else {}
     result = (
         placed.withColumn("_block", F.explode(needed_in))
         .withColumns({**added, "_first_seen": F.first("_place").over(series)})

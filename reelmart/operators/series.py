@@ -5,6 +5,7 @@ grow with the data, see :func:`reelmart.operators.ordering.with_series_columns`.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,12 +37,15 @@ def moving_average(
     return rows.withColumn(name, frame_mean(value, frame))
 
 
-def fill_weeks(rows: DataFrame, by: Sequence[str], week: str) -> DataFrame:
-    """Add the weeks missing between each series' first and last, with 0 in all other columns."""
+def fill_weeks(
+    rows: DataFrame, by: Sequence[str], week: str, until: date | None = None
+) -> DataFrame:
+    """Add each series' missing weeks up to its last, or to ``until``, with 0 in other columns."""
     measures = [name for name in rows.columns if name not in (*by, week)]
     following = F.lead(week).over(Window.partitionBy(*by).orderBy(week))
+    after_last = F.datediff(F.lit(until), week) if until else F.lit(0)
     return (
-        rows.withColumn("_gap", F.coalesce(F.datediff(following, week) - 7, F.lit(0)))
+        rows.withColumn("_gap", F.coalesce(F.datediff(following, week) - 7, after_last))
         .withColumn("_days", F.explode(F.sequence(F.lit(0), F.col("_gap"), F.lit(7))))
         .select(
             *by,

@@ -16,3 +16,14 @@ def is_small(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return not rows.isStreaming and estimated_bytes(rows) <= limit
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the tables behind the rows are small together.
+
+    Spark estimates a join as the product of its sides, so this is the better guess at whether
+    balancing is worth a job. It is no bound on the rows themselves, and no ground to broadcast.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(tables.apply(n).computeStats().sizeInBytes()) for n in range(tables.size()))
+    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -7,7 +7,9 @@ stored several times. Every field is nullable, and no key in the fact is sure to
 from pyspark.sql import types as T
 
 KEY = T.LongType()
+COUNT = T.LongType()
 INT = T.IntegerType()
+REAL = T.DoubleType()
 TEXT = T.StringType()
 FLAG = T.BooleanType()
 DATE = T.DateType()

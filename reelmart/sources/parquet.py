@@ -39,11 +39,22 @@ def write_table(
     table = Location(spark, table_path(folder, name))
     if table.exists():
         staged = stage(rows, folder, partition_by=partition_by, rows_per_file=rows_per_file)
-        set_aside(table, Location(spark, folder))
+        _set_aside(table, Location(spark, folder))
         staged.move_to(table)
     else:
         _write(rows, table, partition_by, rows_per_file)
-    return read_table(spark, folder, name, rows.schema)
+    stored = read_table(spark, folder, name, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def write_partition(rows: DataFrame, folder: str, name: str, column: str, value: int) -> DataFrame:
+    """Store one partition of a table in place of the earlier one, and return the whole table."""
+    spark = rows.sparkSession
+    partition = Location(spark, table_path(folder, name)) / f"{column}={value}"
+    staged = stage(rows.where(rows[column] == value).drop(column), folder)
+    _set_aside(partition, Location(spark, folder))
+    staged.move_to(partition)
+    return read_table(spark, folder, name, rows.schema).select(*rows.columns)
 
 
 def stage(
@@ -59,7 +70,7 @@ def stage(
     return staged
 
 
-def set_aside(content: Location, folder: Location) -> None:
+def _set_aside(content: Location, folder: Location) -> None:
     """Move a table, or one of its partitions, out of the way if it exists."""
     if content.exists():
         content.move_to(OwnFolder(folder / "_replaced", content.name))

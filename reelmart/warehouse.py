@@ -7,6 +7,7 @@ from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import is_weekend, month_start, week_start
 from reelmart.operators.joins import star_join
@@ -120,8 +121,16 @@ def _date_attribute(attribute: str | Column) -> str | Column:
 Source = str | PathLike | Warehouse
 
 
-def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession, source: Source, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS
+) -> Warehouse:
     """The warehouse in a folder of ``<table>.parquet`` tables; one already open passes through."""
     if isinstance(source, Warehouse):
         return source
-    return Warehouse(lambda name: read_table(spark, str(source), name, SOURCE_SCHEMAS[name]))
+
+    def open_table(name: str) -> DataFrame:
+        table = read_table(spark, str(source), name, schemas[name])
+        undeclared = set(table.columns) - {*schemas[name].names, YEAR_FOLDER}
+        return table.drop(*undeclared) if undeclared else table
+
+    return Warehouse(open_table)
