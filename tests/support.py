@@ -9,8 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmart.definitions import sql_definition
 from reelmart.schema import SOURCE_SCHEMAS
@@ -59,8 +60,21 @@ def write_warehouse(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    table = frame.toArrow()
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A DataFrame of literal rows that needs no Python worker to be read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def stored(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    """A written table as any other program would read it."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    table = result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -101,8 +115,8 @@ def files_under(folder: Path | str) -> dict[str, tuple[int, int]]:
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in found}
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _spark_type(duckdb_type) -> str:
