@@ -7,6 +7,7 @@ from reelmart.loads import (
     extracts,
     fact_text,
     full,
+    placeholders,
     purchases,
     resumable,
     weekly,
@@ -67,15 +68,19 @@ TOPICS = {
         extracts.sample_warehouse,
     ),
     "Upkeep": (
+        fact_text.preview_fact_corrections,
         fact_text.merge_fact_corrections,
         accounts.upsert_customer_dim,
         accounts.customer_dim_history,
+        accounts.sales_with_customer_history,
         accounts.repair_reloaded_customers,
+        placeholders.add_placeholder_members,
         weekly.refresh_weekly_sales,
     ),
     "Audits": (
         audits.table_row_counts,
         audits.foreign_key_audit,
+        audits.label_variant_audit,
         audits.fact_rule_audit,
         audits.transaction_id_audit,
         audits.fact_value_profile,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.money import sales_or_zero
 from reelmart.loads.full import require_no_facts
+from reelmart.operators.asof import as_of_day_join
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers, with_series_columns
 from reelmart.schema import FACT, SOURCE_SCHEMAS
@@ -56,6 +57,19 @@ def customer_dim_history(
     return write_table(versions, output_folder(spark, target), HISTORY)
 
 
+def sales_with_customer_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Tie each sale to the version of its customer's details that held at the end of that day.
+
+    The version and its details are null for sales from before the account's first record.
+    """
+    warehouse = open_warehouse(spark, source)
+    sales = warehouse.sales(date=["full_date"], customer=["customer_id"])
+    versions = customer_versions(warehouse["customer_feed"]).drop("valid_to", "is_current")
+    return as_of_day_join(sales, versions, "customer_id", "full_date", "valid_from").select(
+        "transaction_id", "full_date", "total_price", "customer_id", "version_no", *DETAILS
+    )
+
+
 def repair_reloaded_customers(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.loads.full import require_no_facts
+from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers
 from reelmart.rules import ROWS_PER_FILE
 from reelmart.schema import FACT, TRANSACTION
 from reelmart.session import run_together
-from reelmart.sources.delimited import decode_lines, read_lines, write_delimited
+from reelmart.sources.delimited import LineFormat, read_lines
 from reelmart.sources.parquet import write_table
 from reelmart.sources.scratch import materialize, output_folder
 from reelmart.sources.snapshots import SnapshotTable, key_ranges
@@ -32,17 +33,15 @@ LINE_FIELDS = (
     "tickets_sold",
     "total_price",
 )
-_LINE = StructType([TRANSACTION[name] for name in LINE_FIELDS])
+_LINE = LineFormat(StructType([TRANSACTION[name] for name in LINE_FIELDS]), ["transaction_id"])
 
 
 def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into typed rows, with their ``line_id``, and malformed lines, with a reason."""
-    decoded = decode_lines(lines, _LINE, required=["transaction_id"])
-    well_formed = F.col("reason").isNull()
-    return (
-        decoded.where(well_formed).select("line_id", *TRANSACTION.names),
-        decoded.where(~well_formed).select(*lines.columns, "reason"),
-    )
+    line = F.col("raw_line")
+    rows = lines.where(_LINE.accepts(line)).withColumns(_LINE.decode(line))
+    malformed = lines.where(~_LINE.accepts(line)).withColumn("reason", _LINE.first_fault(line))
+    return rows.select("line_id", *TRANSACTION.names), malformed
 
 
 def read_delivery(spark: SparkSession, files: str, batch_id: int = 1) -> DataFrame:
@@ -70,8 +69,9 @@ def export_fact_text(
     The files go to the new folder ``transaction_ft.txt``. Importing them restores every value.
     """
     path = f"{output_folder(spark, target)}/{FACT}.txt"
-    write_delimited(open_warehouse(spark, source).facts.select(*LINE_FIELDS), path, rows_per_file)
-    return decode_lines(read_lines(spark, path), _LINE).select("transaction_id", "raw_line")
+    _LINE.write(open_warehouse(spark, source).facts, path, rows_per_file)
+    transaction_id = _LINE.decode(F.col("raw_line"))["transaction_id"]
+    return read_lines(spark, path).select(transaction_id.alias("transaction_id"), "raw_line")
 
 
 def import_fact_text(
@@ -96,6 +96,31 @@ def quarantine_fact_text(
     return write_table(malformed, output_folder(spark, target), QUARANTINE)
 
 
+def preview_fact_corrections(
+    spark: SparkSession, source: Source, *, files: str | None = None
+) -> DataFrame:
+    """List each stored value that merging the bulk text would change, with old and new as text."""
+    rows, _ = sort_lines(_delivery(spark, source, files))
+    new = materialize(latest_per_key(rows, ["transaction_id"], ["line_id"]))
+    facts = open_warehouse(spark, source).facts.select(*TRANSACTION.names)
+    values = TRANSACTION.names[1:]
+    sent = new.select("transaction_id", F.struct(*values).alias("new"))
+    changes = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("old_value"),
+            F.col("new")[name].cast("string").alias("new_value"),
+        )
+        for name in values
+    )
+    return (
+        lookup(facts, sent, ["transaction_id"])
+        .select("transaction_id", F.inline(F.array(*changes)))
+        .where("old_value is distinct from new_value")
+        .distinct()
+    )
+
+
 def merge_fact_corrections(
     spark: SparkSession, source: Source, target: str | None = None, *, files: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,8 @@ with records as (
 ),
 openers as (
     from records
-    qualify details is distinct from lag(details) over (partition by customer_id order by changed_at)
+    qualify details is distinct from
+            lag(details) over (partition by customer_id order by changed_at)
 )
 select customer_id, row_number() over account as version_no, name, dob, address, gender,
        changed_at as valid_from, lead(changed_at) over account as valid_to,

@@ -6,7 +6,8 @@ with priced as (
 ),
 in_cents as (
     select *, abs(cent_hundredths) // 100 as whole, abs(cent_hundredths) % 100 as rest,
-           sign(cent_hundredths) * (whole + (rest > 50 or (rest = 50 and whole % 2 = 1))::int) as cents
+           sign(cent_hundredths) * (whole + (rest > 50 or (rest = 50 and whole % 2 = 1))::int)
+               as cents
     from priced
 )
 select purchase_id, 9999999 + row_number() over (order by purchase_id) as transaction_id,
@@ -23,6 +24,7 @@ from in_cents
          using (cinema_id)
      join (select showing_id, min(showing_key) as showing_key from showing_dt group by 1)
          using (showing_id)
-     left join (select promotion_id, min(promotion_key) as promotion_key from promotion_dt group by 1)
-         using (promotion_id)
+     left join (
+         select promotion_id, min(promotion_key) as promotion_key from promotion_dt group by 1
+     ) using (promotion_id)
 where (promotion_id is null or promotion_key is not null) and abs(cents) < 1000000000000

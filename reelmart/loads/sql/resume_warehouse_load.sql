@@ -9,7 +9,8 @@ with ids (table_name, id, price) as (
 )
 select table_name, count(id) as stored_rows, count(distinct id) as distinct_ids,
        coalesce(sum(id), 0)::decimal(38, 0) as id_sum,
-       if(table_name = 'transaction_ft', coalesce(sum(price), 0), null)::decimal(22, 2) as total_sales
+       if(table_name = 'transaction_ft', coalesce(sum(price), 0), null)::decimal(22, 2)
+           as total_sales
 from unnest(['date_dt', 'customer_dt', 'movie_dt', 'cinema_dt', 'promotion_dt', 'showing_dt',
              'transaction_ft']) star (table_name)
      left join ids using (table_name)

@@ -18,6 +18,11 @@ _LEVELS = {"last_week": 1, "last_month": 4, "last_quarter": 13, "last_half_year"
 _SEASONAL_WAVES = (1, 2, 3)
 _MIN_TRAINING_WEEKS = 200
 
+# One bulk booking or misdated delivery would dominate the fit and inflate months of forecasts.
+# So the model sees a week as at most this many times a good recent week, plus a small amount.
+_SPIKE_FACTOR = 3
+_SMALL_SALES = 100
+
 
 def forecast_city_weekly_sales(
     spark: SparkSession, source: Source, *, test_year: int = 2026
@@ -34,7 +39,10 @@ def forecast_city_weekly_sales(
 
     # The variance of sales grows with their level, so large cities are weighted down.
     training = weeks.where(F.date_add(monday, 7) <= new_year).withColumns(
-        {"label": F.col("week_sales") - base, "weight": 1 / (F.abs("last_half_year") + 100)}
+        {
+            "label": F.col("usual_sales") - base,
+            "weight": 1 / (F.col("last_half_year") + _SMALL_SALES),
+        }
     )
     forecast = base
     if training.count() >= _MIN_TRAINING_WEEKS:
@@ -59,13 +67,16 @@ def _weeks_with_levels(warehouse: Warehouse, new_year: date) -> DataFrame:
         .where(F.col("first_sale") < new_year)
         .drop("first_sale")
     )
-    amount, in_order = F.col("week_sales").cast("double"), city.orderBy("week_start_date")
-    levels = {
-        name: F.avg(amount).over(in_order.rowsBetween(-length, -1))
-        for name, length in _LEVELS.items()
-    }
-    gapless = fill_weeks(totals, ["city"], "week_start_date", until=last_monday)
-    return gapless.withColumns(levels).dropna(subset=list(_LEVELS))
+    in_order = city.orderBy("week_start_date")
+    before = {name: in_order.rowsBetween(-length, -1) for name, length in _LEVELS.items()}
+    amount = F.greatest(F.col("week_sales").cast("double"), F.lit(0.0))
+    good_week = F.percentile_approx(amount, 0.75).over(before["last_half_year"])
+    return (
+        fill_weeks(totals, ["city"], "week_start_date", until=last_monday)
+        .withColumn("usual_sales", F.least(amount, good_week * _SPIKE_FACTOR + _SMALL_SALES))
+        .withColumns({name: F.avg("usual_sales").over(frame) for name, frame in before.items()})
+        .dropna(subset=list(_LEVELS))
+    )
 
 
 def _features() -> list[Column]:

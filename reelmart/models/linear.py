@@ -20,9 +20,12 @@ class LinearModel:
     constant: float
 
     @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, features: Sequence[Column]) -> "LinearModel":
+    def fit(
+        cls, estimator: Estimator, rows: DataFrame, features: Sequence[Column]
+    ) -> "LinearModel":
         """Fit the estimator on ``rows``, which must hold its other input columns."""
-        model = estimator.fit(rows.withColumn("features", feature_vector(features)))
+        vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+        model = estimator.fit(rows.withColumn("features", vector))
         weights = model.coefficients.toArray().round(_DECIMALS).tolist()
         return cls(tuple(weights), round(model.intercept, _DECIMALS))
 
@@ -30,8 +33,3 @@ class LinearModel:
         """The weighted sum."""
         terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
         return sum(terms, F.lit(self.constant))
-
-
-def feature_vector(features: Sequence[Column]) -> Column:
-    """The expressions as one MLlib vector."""
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))

@@ -72,10 +72,8 @@ def _histories(bought: DataFrame) -> DataFrame:
 
 def _ranked_lists(training: DataFrame) -> DataFrame:
     """The movies that came ``after`` each movie, by ``place``; after null come all movies."""
-    popularity = training.groupBy("movie_key").agg(
-        (F.count("*") / training.count()).alias("score")
-    )
-    popularity = materialize(popularity)
+    share = (F.count("*") / training.count()).alias("score")
+    popularity = materialize(training.groupBy("movie_key").agg(share))
     followers = (
         lookup(training, popularity, ["movie_key"])
         .select("movie_key", "score", F.posexplode("earlier").alias("between", "after"))
@@ -91,7 +89,7 @@ def _ranked_lists(training: DataFrame) -> DataFrame:
 
 
 def _places_to_read(histories: DataFrame, contexts: DataFrame, n: int) -> DataFrame:
-    """The top ``n`` places of a customer's two lists, and one more for each movie already bought."""
+    """The top ``n`` places of a customer's two lists, and one more per movie already bought."""
     recency = F.col("recency")
     first = F.when(recency == 1, 1).otherwise(recency + n)
     return (

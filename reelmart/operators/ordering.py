@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import join_on_labels
 from reelmart.sources.scratch import materialize
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 
 def with_row_numbers(
@@ -93,19 +93,18 @@ def with_series_columns(
     placed = with_row_numbers(rows, [*by, *order], "_place", start=0)
     place = F.col("_place")
     needed_in = F.sequence(_block(place - ahead, block_rows), _block(place + back, block_rows))
+    blocks = placed.withColumn("_block", F.explode(needed_in))
     series = Window.partitionBy("_block", *by).orderBy("_place")
     added = dict(columns(series)) if columns else {}
-    result = (
-        placed.withColumn("_block", F.explode(needed_in))
-        .withColumns({**added, "_first_seen": F.first("_place").over(series)})
-        .where(F.col("_block") == _block(place, block_rows))
-    )
-    if number is None:
-        return result.select(*rows.columns, *added)
-    starts = _starts_of_continued_groups(placed, by, block_rows)
-    return join_on_labels(result, starts, ["_block", *by], "left").select(
-        *rows.columns, (place - F.coalesce("_start", "_first_seen") + 1).alias(number), *added
-    )
+    if number:
+        # The window reuses the partitioning of this join.
+        continued = _continued_groups(placed, by, block_rows).hint("shuffle_hash")
+        blocks = blocks.join(continued, "_block", "left")
+        began_earlier = F.when(place <= F.col("_end"), F.col("_start"))
+        start = began_earlier.otherwise(F.first(place).over(series))
+        added = {number: place - start + 1, **added}
+    own_rows = blocks.withColumns(added).where(F.col("_block") == _block(place, block_rows))
+    return own_rows.select(*rows.columns, *added)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -127,14 +126,12 @@ def _block(place: Column, block_rows: int) -> Column:
     return F.call_function("div", place, F.lit(block_rows))
 
 
-def _starts_of_continued_groups(placed: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
-    """For each block that opens in the middle of a group, the place where that group began."""
-    first, last = _block(F.min("_place"), block_rows), _block(F.max("_place"), block_rows)
+def _continued_groups(placed: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
+    """For each block that opens in the middle of a group, that group's first and last place."""
+    first, last = _block(F.col("_start"), block_rows), _block(F.col("_end"), block_rows)
     return (
         placed.groupBy(*by)
-        .agg(
-            F.min("_place").alias("_start"),
-            F.when(last > first, F.sequence(first + 1, last)).alias("_blocks"),
-        )
-        .select(*by, "_start", F.explode("_blocks").alias("_block"))
+        .agg(F.min("_place").alias("_start"), F.max("_place").alias("_end"))
+        .where(last > first)
+        .select(F.explode(F.sequence(first + 1, last)).alias("_block"), "_start", "_end")
     )

@@ -1,7 +1,6 @@
 """PageRank on the graph in which items are neighbours if they share a group."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,43 +19,40 @@ def pagerank(items: DataFrame, overlaps: Overlaps, iterations: int, damping: flo
     Scores start even and add up to 1. Items without neighbours give theirs to everyone. They all
     have the same score at every step, so that part is one number and needs no job.
     """
-    with _neighbour_sums(overlaps) as sum_over_neighbours:
-        ones = items.select("item", F.lit(1.0).alias("value"))
-        degrees = materialize(
-            sum_over_neighbours(ones).select("item", F.col("value").cast("long").alias("degree"))
-        )
-        size = max(items.count(), 1)
-        isolated = size - degrees.count()
-        base = 1 / size
-        scores = degrees.select("item", F.lit(base).alias("score"))
-        with repeated_lookup(degrees, "item") as with_degree:
-            for done in range(1, iterations + 1):
-                base = (1 - damping + damping * isolated * base) / size
-                shares = with_degree(scores).selectExpr("item", "score / degree as value")
-                score = F.col("value") * damping + base
-                scores = sum_over_neighbours(shares).select("item", score.alias("score"))
-                if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
-                    scores = materialize(scores)
-    ranked = items.join(degrees.join(scores, "item"), "item", "left")
-    return ranked.fillna({"degree": 0, "score": base})
-
-
-@contextmanager
-def _neighbour_sums(overlaps: Overlaps) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from a ``value`` per ``item`` to the sum of the values of its neighbours."""
+    hops = [materialize(links) for links in _hops(overlaps)]
+    degrees = materialize(_degrees(hops))
+    size = max(items.count(), 1)
+    isolated = size - degrees.count()
+    share = (F.col("weight") / F.col("degree")).alias("weight")
+    hops[0] = lookup(hops[0], degrees, ["item"]).select("item", "other", share)
+
+    base = 1 / size
+    scores = degrees.select("item", F.lit(base).alias("value"))
     with ExitStack() as cached:
-        hops = [
-            cached.enter_context(repeated_lookup(materialize(links), "item"))
-            for links in _hops(overlaps)
-        ]
-
-        def sum_over_neighbours(values: DataFrame) -> DataFrame:
-            for follow_links in hops:
-                arriving = follow_links(values).groupBy(F.col("other").alias("item"))
-                values = arriving.agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
-            return values
-
-        yield sum_over_neighbours
+        steps = [cached.enter_context(repeated_lookup(links, "item")) for links in hops]
+        for done in range(1, iterations + 1):
+            for follow_links in steps:
+                scores = _arriving(follow_links(scores))
+            base = (1 - damping + damping * isolated * base) / size
+            scores = scores.withColumn("value", F.col("value") * damping + base)
+            if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = materialize(scores)
+    connected = degrees.join(scores.withColumnRenamed("value", "score"), "item")
+    return items.join(connected, "item", "left").fillna({"degree": 0, "score": base})
+
+
+def _arriving(sent: DataFrame) -> DataFrame:
+    """The weighted sum of the values that links carry to each item."""
+    total = F.sum(F.col("value") * F.col("weight"))
+    return sent.groupBy(F.col("other").alias("item")).agg(total.alias("value"))
+
+
+def _degrees(hops: list[DataFrame]) -> DataFrame:
+    """An item's number of neighbours is what reaches it when everyone sends 1."""
+    received = _arriving(hops[0].withColumn("value", F.lit(1)))
+    for links in hops[1:]:
+        received = _arriving(lookup(links, received, ["item"]))
+    return received.withColumnRenamed("value", "degree")
 
 
 def _hops(overlaps: Overlaps) -> list[DataFrame]:

@@ -26,13 +26,15 @@ def missing_and_repeated_runs(rows: DataFrame, column: str) -> DataFrame:
 def _notable_numbers(ids: DataFrame) -> DataFrame:
     """The numbers that repeat or lack a neighbour in their block. In a sound table they are few."""
     number = F.col("id")
-    block = Window.partitionBy(F.shiftright(number, _BLOCK_BITS)).orderBy(number)
+    block = Window.partitionBy("block").orderBy(number)
     return (
         ids.groupBy("id")
         .agg((F.count("*") - 1).alias("extra_rows"))
+        .withColumn("block", F.shiftright(number, _BLOCK_BITS))
         .withColumn("opens", ~(number - F.lag(number).over(block)).eqNullSafe(1))
         .withColumn("closes", ~(F.lead(number).over(block) - number).eqNullSafe(1))
         .where("opens or closes or extra_rows > 0")
+        .drop("block")
     )
 
 

@@ -1,5 +1,8 @@
-"""Analyses of customers. The walk-in account alone can hold a large share of all sales, so none
-of them puts a customer's purchases, or all the customers, in one task."""
+"""Analyses of customers.
+
+The walk-in account alone can hold a large share of all sales, so none of them puts one customer's
+purchases, or all the customers, in one task.
+"""
 
 from itertools import combinations
 
@@ -42,7 +45,9 @@ def top_customers_by_city(spark: SparkSession, source: Source, *, n: int = 10) -
         open_warehouse(spark, source)
         .sales(date=["sale_year"], cinema=["city"], customer=["customer_id"])
         .groupBy("city", "sale_year", "customer_id")
-        .agg(sum_or_zero("tickets_sold").alias("tickets_sold"), sales_or_zero().alias("total_sales"))
+        .agg(
+            sum_or_zero("tickets_sold").alias("tickets_sold"), sales_or_zero().alias("total_sales")
+        )
     )
     return top_n_per_group(totals, ["city", "sale_year"], "tickets_sold", n, "customer_rank")
 

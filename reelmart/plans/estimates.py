@@ -89,6 +89,7 @@ def _audience_sketches(sales: DataFrame, by: list[str], precision: int) -> DataF
         sales.where(F.col("customer_key").isNotNull())
         .groupBy(*by)
         .agg(
-            F.count("*").alias("rows"), F.hll_sketch_agg("customer_key", precision).alias("audience")
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("customer_key", precision).alias("audience"),
         )
     )

@@ -50,9 +50,9 @@ def weekly_box_office_chart(spark: SparkSession, source: Source, *, n: int = 10)
         .groupBy("week_start_date", "title")
         .agg(sales_or_zero().alias("week_sales"))
     )
-    many_titles = not is_small(warehouse["movie_dt"].select("title"))
+    large = not is_small(warehouse["movie_dt"].select("title"))
     ranked = rank_within(
-        totals, ["week_start_date"], "week_sales", "chart_rank", dense=True, large_groups=many_titles
+        totals, ["week_start_date"], "week_sales", "chart_rank", dense=True, large_groups=large
     )
     charted = F.col("chart_rank") <= n
     weeks_on_chart = F.count_if(charted).over(Window.partitionBy("title").orderBy("day"))
@@ -73,7 +73,8 @@ def genre_rank_by_age_group(spark: SparkSession, source: Source) -> DataFrame:
         .sales(date=["full_date"], movie=["genre"], customer=["dob"])
         .groupBy(band, "genre")
         .agg(
-            sales_or_zero().alias("total_sales"), F.count_distinct("customer_key").alias("customers")
+            sales_or_zero().alias("total_sales"),
+            F.count_distinct("customer_key").alias("customers"),
         )
     )
     return rank_within(totals, ["age_group"], "total_sales", "genre_rank")

@@ -38,13 +38,13 @@ def run_sql_script(
 
     The tables have their derived columns whether or not the source has been through a load. A
     comment ``-- name: xyz`` names a statement's result; others are numbered. Statements without a
-    result, such as view definitions, just run. Without ``script``, a bundled yearly review runs.
+    result, such as view definitions, just run. Without ``script``, a bundled yearly summary runs.
     Returns the name, statement number, columns and row count of each stored result.
     """
     if script:
         text = Location(spark, script).read_text()
     else:
-        text = (files(__package__) / "yearly_review.sql").read_text(encoding="utf-8")
+        text = (files(__package__) / "yearly_summary.sql").read_text(encoding="utf-8")
     statements = _by_result_name(split_statements(text))
     target = output_folder(spark, target)
     _with_derived_columns(spark, source).create_views()

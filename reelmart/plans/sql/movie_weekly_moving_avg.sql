@@ -11,7 +11,6 @@ with averaged as (
     window recent as (partition by movie_key order by year_week rows 3 preceding)
 )
 select * exclude (exact),
-       exact is not null
-           and row_number() over (partition by movie_key order by exact desc nulls last, year_week) = 1
-           as is_peak
+       exact is not null and row_number() over best_first = 1 as is_peak
 from averaged
+window best_first as (partition by movie_key order by exact desc nulls last, year_week)

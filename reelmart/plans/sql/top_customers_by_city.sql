@@ -1,4 +1,5 @@
-select *, dense_rank() over (partition by city, sale_year order by tickets_sold desc) as customer_rank
+select *,
+       dense_rank() over (partition by city, sale_year order by tickets_sold desc) as customer_rank
 from (
     select city, year(full_date)::int as sale_year, customer_id,
            coalesce(sum(tickets_sold), 0)::bigint as tickets_sold,

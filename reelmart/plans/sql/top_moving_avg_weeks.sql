@@ -4,7 +4,8 @@ from (
     select monday, sum(sum(total_price)) over recent as total,
            nullif(count(sum(total_price)) over recent, 0) as weeks
     from transaction_ft
-         join (select *, date_trunc('week', full_date)::date as monday from date_dt) using (date_key)
+         join (select *, date_trunc('week', full_date)::date as monday from date_dt)
+             using (date_key)
     where year(full_date) = 2018
     group by monday
     window recent as (order by monday rows 3 preceding)

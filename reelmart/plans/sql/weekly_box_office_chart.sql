@@ -1,5 +1,6 @@
 with ranked as (
-    select *, dense_rank() over (partition by week_start_date order by week_sales desc) as chart_rank
+    select *,
+           dense_rank() over (partition by week_start_date order by week_sales desc) as chart_rank
     from (
         select date_trunc('week', full_date)::date as week_start_date, title,
                coalesce(sum(total_price), 0)::decimal(22, 2) as week_sales

@@ -1,4 +1,4 @@
--- A review of the chain's years, in Spark SQL. It runs when no other script is given.
+-- A summary of the chain's years, in Spark SQL. It runs when no other script is given.
 
 create or replace temporary view dated_sales as
 select transaction_ft.*, full_date, year, month, month_name

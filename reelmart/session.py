@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default holds fewer stages than one report suite has, so code would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

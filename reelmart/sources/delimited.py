@@ -6,6 +6,7 @@ escapes and cannot say why it rejects a line, so lines are built and split by co
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,35 +18,53 @@ NULL = "\\N"
 _ESCAPES = {"t": "\t", "n": "\n", "r": "\r"}
 
 
-def encode_line(schema: T.StructType) -> Column:
-    """The columns that ``schema`` names as one line, in its order and without a line end."""
-    fields = (_encode(F.col(field.name), field.dataType) for field in schema)
-    return F.concat_ws("\t", *(F.coalesce(text, F.lit(NULL)) for text in fields))
+@dataclass(frozen=True)
+class LineFormat:
+    """Lines with the fields of ``schema``, of which those in ``required`` may not be null."""
 
+    schema: T.StructType
+    required: Collection[str] = ()
 
-def decode_lines(
-    lines: DataFrame, schema: T.StructType, required: Collection[str] = ()
-) -> DataFrame:
-    """Add the typed fields of ``raw_line`` and a ``reason``, which is null if it is well formed.
+    def encode(self) -> Column:
+        """The columns of the schema as one line, without a line end."""
+        fields = (_encode(F.col(field.name), field.dataType) for field in self.schema)
+        return F.concat_ws("\t", *(F.coalesce(text, F.lit(NULL)) for text in fields))
 
-    The reason is ``field_count`` for a null line or a wrong number of fields, and otherwise the
-    name of the leftmost invalid field. Null is invalid in ``required`` fields. No line raises.
-    """
-    # Exploding a single array keeps Spark from repeating the split for each field in a filter.
-    split = lines.withColumn("_fields", F.explode(F.array(F.split("raw_line", "\t", -1))))
-    texts = {field.name: F.get("_fields", place) for place, field in enumerate(schema)}
-    reason = F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "field_count")
-    for name, text in texts.items():
-        unread = F.col(name).isNull()
-        reason = reason.when(unread if name in required else unread & (text != NULL), name)
-    values = {field.name: _decode(texts[field.name], field.dataType) for field in schema}
-    return split.withColumns(values).withColumn("reason", reason).drop("_fields")
+    def accepts(self, line: Column) -> Column:
+        """Whether the line is well formed; never null.
 
+        One pattern checks the spelling and range of all fields, so sorting lines into good and bad
+        splits none of them. Its groups are atomic, which keeps it linear on any input.
+        """
+        *leading, last = map(self._pattern, self.schema)
+        pattern = "".join(rf"(?>{field}\t)" for field in leading)
+        return line.isNotNull() & line.rlike(rf"\A{pattern}{last}\z")
 
-def write_delimited(rows: DataFrame, path: str, rows_per_file: int) -> None:
-    """Write the rows to a new folder of UTF-8 text files without headers."""
-    lines = rows.select(encode_line(rows.schema))
-    lines.write.option("maxRecordsPerFile", rows_per_file).text(path, lineSep="\n")
+    def decode(self, line: Column) -> dict[str, Column]:
+        """The typed fields of a well-formed line, by name."""
+        texts = F.split(line, "\t", -1)
+        return {
+            field.name: _decode(F.get(texts, place), field.dataType)
+            for place, field in enumerate(self.schema)
+        }
+
+    def first_fault(self, line: Column) -> Column:
+        """``field_count`` for a null or miscounted line, else the leftmost invalid field's name."""
+        texts = F.split(line, "\t", -1)
+        fault = F.when(~F.array_size(texts).eqNullSafe(len(self.schema)), "field_count")
+        for place, field in enumerate(self.schema):
+            valid = F.get(texts, place).rlike(rf"\A{self._pattern(field)}\z")
+            fault = fault.when(~valid, field.name)
+        return fault
+
+    def write(self, rows: DataFrame, path: str, rows_per_file: int) -> None:
+        """Write the rows to a new folder of UTF-8 text files without headers."""
+        lines = rows.select(self.encode())
+        lines.write.option("maxRecordsPerFile", rows_per_file).text(path, lineSep="\n")
+
+    def _pattern(self, field: T.StructField) -> str:
+        null = "" if field.name in self.required else r"|\\N"
+        return f"(?:{_spelling(field.dataType)}{null})"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,36 +72,57 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "raw_line")
 
 
+def _spelling(kind: T.DataType) -> str:
+    """The valid texts of a type. A cast would also take spaces, plus signs and exponents."""
+    match kind:
+        case T.StringType():
+            return r"[^\t]*+"
+        case T.BooleanType():
+            return "[tf]"
+        case T.LongType():
+            return _signed(64)
+        case T.IntegerType():
+            return _signed(32)
+        case T.DecimalType(precision=digits, scale=decimals) if 0 < decimals < digits:
+            return rf"-?0*[0-9]{{1,{digits - decimals}}}(?:\.[0-9]{{1,{decimals}}})?"
+    raise TypeError(f"cannot read {kind.simpleString()} from delimited text")
+
+
+def _signed(bits: int) -> str:
+    return f"{_up_to(2 ** (bits - 1) - 1)}|-{_up_to(2 ** (bits - 1))}"
+
+
+def _up_to(limit: int) -> str:
+    """Numbers up to ``limit``: shorter, as long but lower where they first differ, or equal."""
+    digits = str(limit)
+    lower = (
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lower)}|{digits})"
+
+
 def _encode(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StringType):
-        for letter, character in {"\\": "\\", **_ESCAPES}.items():
-            value = F.replace(value, F.lit(character), F.lit("\\" + letter))
-        return value
-    if isinstance(kind, T.BooleanType):
-        return F.when(value, "t").when(~value, "f")
-    if isinstance(kind, T.DecimalType):
-        return F.regexp_replace(value.cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    match kind:
+        case T.StringType():
+            for letter, character in {"\\": "\\", **_ESCAPES}.items():
+                value = F.replace(value, F.lit(character), F.lit("\\" + letter))
+            return value
+        case T.BooleanType():
+            return F.when(value, "t").when(~value, "f")
+        case T.DecimalType():
+            return F.regexp_replace(value.cast("string"), r"(\.[0-9]+?)0+\z", "$1")
     return value.cast("string")
 
 
 def _decode(text: Column, kind: T.DataType) -> Column:
-    """The field's value, or null if it is null or invalid."""
-    if isinstance(kind, T.StringType):
-        return F.when(~text.contains("\\"), text).when(text != NULL, _unescape(text))
-    if isinstance(kind, T.BooleanType):
-        return F.when(text == "t", True).when(text == "f", False)
-    # A cast alone would also accept spaces, plus signs, exponents and surplus decimals.
-    return F.when(text.rlike(rf"\A{_spelling(kind)}\z"), text.try_cast(kind))
-
-
-def _spelling(kind: T.DataType) -> str:
-    if isinstance(kind, T.DecimalType) and kind.scale:
-        return rf"-?[0-9]+(\.[0-9]{{1,{kind.scale}}})?"
-    if isinstance(kind, (T.IntegralType, T.DecimalType)):
-        return "-?[0-9]+"
-    if isinstance(kind, T.DateType):
-        return "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    raise TypeError(f"cannot read {kind.simpleString()} from delimited text")
+    match kind:
+        case T.StringType():
+            return F.when(~text.contains("\\"), text).when(text != NULL, _unescape(text))
+        case T.BooleanType():
+            return F.when(text != NULL, text == "t")
+    return F.when(text != NULL, text.try_cast(kind))
 
 
 def _unescape(text: Column) -> Column:

@@ -17,6 +17,9 @@ from reelmart.sources.files import Location, OwnFolder
 # A shard appended to this many times is rewritten as one folder.
 MAX_FOLDERS_PER_SHARD = 32
 
+# Any task may write a file to each shard. With more shards, rows are first shuffled by shard.
+_MAX_FILES_PER_TASK = 8
+
 _SHARD = "shard"
 _UNSHARDED = "0"
 
@@ -74,11 +77,11 @@ class SnapshotTable:
         return sorted(map(int, self._head["folders"]))
 
     def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards with stored rows that any of ``rows`` falls in."""
-        if len(self.shards) <= 1:
-            return self.shards
+        """The shards that any of ``rows`` falls in."""
+        if self._head["shard_by"] == _UNSHARDED:
+            return [0]
         found = rows.select(F.expr(self._head["shard_by"])).distinct().collect()
-        return sorted({shard for (shard,) in found}.intersection(self.shards))
+        return sorted(shard for (shard,) in found)
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, of all shards or of some."""
@@ -94,27 +97,17 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, shards: Collection[int] | None = None, **progress) -> None:
         """Commit ``rows`` in place of the whole table, or of some shards, with a progress note."""
-        folder = self._write(rows)
-        before = self._head["folders"]
-        kept = [] if shards is None else set(self.shards).difference(shards)
-        folders = {str(shard): self._folders(shard) for shard in kept}
-        for name in folder.names():
-            folders.setdefault(name.removeprefix(f"{_SHARD}="), []).append(folder.name)
-        head = {
-            **self._head,
-            "version": self.version + 1,
-            "folders": folders,
-            "progress": {**self.progress, **progress},
-        }
-        (self._root / "commits" / f"{head['version']:012d}.json").create_json(head)
-        self._head = head
-        self._remove_own_folders(keep=[*before.values(), *folders.values()])
+        if shards is None:
+            self._commit(self._write(rows, self.shards_of(rows)), self.shards, progress)
+        else:
+            self._commit(self._write(rows, shards), shards, progress)
 
-    def append(self, rows: DataFrame, **progress) -> None:
-        """Commit ``rows`` in addition to the stored ones."""
-        crowded = [s for s in self.shards if len(self._folders(s)) >= MAX_FOLDERS_PER_SHARD]
-        rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
-        self.replace(rows, crowded, **progress)
+    def append(self, rows: DataFrame, shards: Collection[int], **progress) -> None:
+        """Commit ``rows``, which fall in ``shards``, in addition to the stored ones."""
+        crowded = [s for s in shards if len(self._folders(s)) >= MAX_FOLDERS_PER_SHARD]
+        if crowded:
+            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
+        self._commit(self._write(rows, shards), crowded, progress)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Commit ``rows`` in place of those with the same ``key``, which must decide the shard."""
@@ -125,16 +118,30 @@ class SnapshotTable:
     def _folders(self, shard: int) -> list[str]:
         return list(self._head["folders"].get(str(shard), []))
 
-    def _write(self, rows: DataFrame) -> OwnFolder:
-        shard_by = self._head["shard_by"]
-        rows = rows.select(*self.schema.names, F.expr(shard_by).alias(_SHARD))
-        if shard_by != _UNSHARDED:
+    def _write(self, rows: DataFrame, shards: Collection[int]) -> OwnFolder:
+        rows = rows.select(*self.schema.names, F.expr(self._head["shard_by"]).alias(_SHARD))
+        if len(shards) > _MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", _SHARD)
         folder = OwnFolder(self._root, "rows")
         rows.write.parquet(folder.path, partitionBy=_SHARD)
         self._written.append(folder)
         return folder
 
+    def _commit(self, folder: OwnFolder, superseded: Collection[int], progress: dict) -> None:
+        before = self._head["folders"]
+        folders = {str(s): self._folders(s) for s in self.shards if s not in superseded}
+        for name in folder.names():
+            folders.setdefault(name.removeprefix(f"{_SHARD}="), []).append(folder.name)
+        head = {
+            **self._head,
+            "version": self.version + 1,
+            "folders": folders,
+            "progress": {**self.progress, **progress},
+        }
+        (self._root / "commits" / f"{head['version']:012d}.json").create_json(head)
+        self._head = head
+        self._remove_own_folders(keep=[*before.values(), *folders.values()])
+
     def _remove_own_folders(self, keep: list[list[str]]) -> None:
         """Drop what this object wrote and has since replaced twice; readers may be one behind."""
         in_use = {name for names in keep for name in names}

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmart.rules import ROWS_PER_FILE
 from reelmart.schema import SOURCE_SCHEMAS
 from reelmart.session import session_settings
 from reelmart.sources.files import Location
@@ -13,8 +14,8 @@ from reelmart.sources.parquet import stage, table_path
 from reelmart.sources.snapshots import SnapshotTable
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
-# By default a backlog is worked off in at least this many batches, of at most this many files.
-_MIN_BATCHES = 3
+# By default a backlog is worked off in about this many batches, or in more if it has many files.
+_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
 # Running totals have a row per week or per cinema, so a few state stores do on any cluster.
@@ -39,7 +40,7 @@ def follow(
     schema = SOURCE_SCHEMAS[name]
     if files_per_batch is None:
         backlog = len(spark.read.schema(schema).parquet(inbox).inputFiles())
-        files_per_batch = min(max(backlog // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH)
+        files_per_batch = min(max((backlog + 1) // _BATCHES, 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return warehouse.replace(**{name: reader.parquet(inbox, recursiveFileLookup=True)})
 
@@ -52,7 +53,7 @@ def apply_batches(
 ) -> DataFrame:
     """Call ``apply(batch, number)`` for each batch that the table does not hold yet.
 
-    ``apply`` must end by committing to the table with ``batch=number``. Spark offers a batch again
+    ``apply`` must note ``batch=number`` in its commit to the table. Spark offers a batch again
     after a stop between that commit and its own checkpoint, and the number exposes the repeat.
     """
 
@@ -70,7 +71,7 @@ def publish_totals(
     finish: Callable[[DataFrame], DataFrame],
     every: str | None,
 ) -> DataFrame:
-    """Replace the table with ``finish(all running totals)`` after each batch; repeats are harmless."""
+    """Replace the table with ``finish(all totals)`` after each batch, so repeats are harmless."""
 
     def publish(current: DataFrame, number: int) -> None:
         table.replace(finish(current), batch=number)
@@ -97,6 +98,6 @@ def _start(writer: DataStreamWriter, table: SnapshotTable, every: str | None) ->
 def _cut_into_deliveries(rows: DataFrame, target: Location, name: str) -> str:
     inbox = target / "deliveries" / name
     if not inbox.exists():
-        rows_per_file = max(math.ceil(rows.count() / _MIN_BATCHES), 1)
+        rows_per_file = min(math.ceil(rows.count() / _BATCHES), ROWS_PER_FILE)
         stage(rows, target.path, rows_per_file=rows_per_file).move_to(inbox)
     return inbox.path

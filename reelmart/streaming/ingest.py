@@ -47,7 +47,7 @@ def stream_fact_text_ingest(
     def upsert(lines: DataFrame, number: int) -> None:
         rows, malformed = sort_lines(lines)
         if not holds_batch(quarantine, number):
-            quarantine.append(malformed, batch=number)
+            quarantine.append(malformed, quarantine.shards_of(lines), batch=number)
         shards = facts.shards_of(rows)
         versions = facts.read(shards).unionByName(rows.withColumn("versions", F.lit(1)))
         facts.replace(_latest_versions(versions), shards, batch=number)
@@ -75,7 +75,8 @@ def stream_unique_transactions(
     warehouse = follow(spark, source, FACT, target, files_per_batch)
 
     def append_new(batch: DataFrame, number: int) -> None:
-        seen = table.read(table.shards_of(batch)).select("transaction_id")
+        shards = table.shards_of(batch)
+        seen = table.read(shards).select("transaction_id")
         detailed = warehouse.replace(transaction_ft=batch).sales(
             date=["full_date"],
             customer=["customer_id", "gender"],
@@ -83,7 +84,7 @@ def stream_unique_transactions(
             optional=["date", "customer", "cinema"],
         )
         unique = detailed.select(*_DETAILED_SALE.names).distinct()
-        table.append(unique.join(seen, "transaction_id", "left_anti"), batch=number)
+        table.append(unique.join(seen, "transaction_id", "left_anti"), shards, batch=number)
 
     return apply_batches(warehouse.facts, table, append_new, every)
 

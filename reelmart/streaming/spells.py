@@ -4,6 +4,8 @@ Spark's session windows need a watermark or else re-emit every session in each b
 stored spells are the state, so a sale of any age can still extend a spell or join two.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,10 @@ def stream_customer_spells(
         sales = warehouse.replace(transaction_ft=batch).sales(
             where=F.col("customer_key").isNotNull(), date=["full_date"]
         )
-        reach = sales.agg(F.year(F.date_sub(F.min("full_date"), max_gap_days))).first()[0]
-        years = [year for year in table.shards if reach is not None and year >= reach]
+        first, last = sales.agg(F.min("full_date"), F.max("full_date")).first()
+        if first is None:
+            return
+        years = range((first - timedelta(max_gap_days)).year, max([last.year, *table.shards]) + 1)
         pieces = table.read(years).unionByName(_visits(sales))
         table.replace(_joined_up(pieces, max_gap_days), years, batch=number)
 

@@ -156,7 +156,7 @@ def _dimension(spark: SparkSession, table: str, count: int, **values: Column) ->
 def _extents(keys: dict[str, DataFrame]) -> dict[str, Row]:
     """The number of keys and the lowest and highest, for all dimensions in one job."""
     extents = {
-        key: table.agg(F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
+        key: table.agg(F.count("*"), F.min(key), F.max(key)).toDF("size", "low", "high")
         for key, table in keys.items()
     }
     return {extent.key: extent for extent in stack_labelled(extents, "key").collect()}

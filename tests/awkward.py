@@ -172,10 +172,11 @@ def _line(pick) -> str | None:
 
 
 def _change(change_id: int, pick) -> dict:
+    times = [datetime(2025, 3, 9, 2, 30) + timedelta(n) for n in range(25)]
     steady = {"name": "Ob", "dob": None, "address": "3 Way", "gender": "F"}
     return {
         "change_id": change_id,
         "customer_id": pick(KEYS[:15] + UNKNOWN + [-99, 77, 78] + [5] * 10),
-        "changed_at": pick([None, *(datetime(2025, 3, 9, 2, 30) + timedelta(n) for n in range(25))]),
+        "changed_at": pick([None, *times]),
         **pick([steady, _person(pick)]),
     }

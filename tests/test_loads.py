@@ -12,6 +12,7 @@ from reelmart import warehouse as warehouse_module
 from reelmart.loads import accounts, extracts, fact_text, purchases
 from reelmart.loads.dimensions import load_customer_dim
 from reelmart.loads.full import load_warehouse
+from reelmart.loads.placeholders import add_placeholder_members
 from reelmart.loads.resumable import continue_copy
 from reelmart.loads.weekly import refresh_weekly_sales
 from reelmart.plans import audits
@@ -202,6 +203,18 @@ def test_a_repair_keeps_each_sale_with_its_account(spark, awkward, tmp_path):
     assert_same_rows(query(tmp_path, "from customer_dt"), query(awkward, survivors))
 
 
+def test_placeholders_leave_only_dates_unknown(spark, awkward, tmp_path):
+    add_placeholder_members(spark, awkward, str(tmp_path))
+    original = open_warehouse(spark, awkward)
+    completed = open_warehouse(spark, tmp_path).replace(
+        transaction_ft=original.facts, date_dt=original["date_dt"]
+    )
+    dropping = audits.foreign_key_audit(spark, completed).where("orphan_rows > 0")
+    assert rows_of(dropping.select("key_column")) == [("date_key",)]
+    added = [(key, -key, None, None) for key in (404, 2**40)]
+    assert_same_rows(rows_of(completed["showing_dt"]), rows_of(original["showing_dt"]) + added)
+
+
 def test_weekly_sales_take_each_arrival_once(spark, tmp_path):
     source, target = tmp_path / "source", str(tmp_path / "target")
     late = datetime(2020, 5, 5, 12)
@@ -212,7 +225,11 @@ def test_weekly_sales_take_each_arrival_once(spark, tmp_path):
         return {row.year_week: (row.week_sales, row.outcome) for row in weeks}
 
     early = [sale(1, "2018-01-01"), sale(2, "2018-01-08", None), sale(3, "2018-07-01")]
-    assert refresh(*early) == {201801: (10, "kept"), 201802: (None, "kept"), 201826: (10, "inserted")}
+    assert refresh(*early) == {
+        201801: (10, "kept"),
+        201802: (None, "kept"),
+        201826: (10, "inserted"),
+    }
     assert refresh(*early)[201826] == (10, "kept")
     straggler = sale(4, "2018-01-09", "2.50", loaded_at=late)
     assert refresh(straggler, until=late)[201802] == (None, "kept")
@@ -253,7 +270,7 @@ def test_rewriting_one_year_of_the_mart_leaves_the_others(spark, tiny, tmp_path)
 
 def test_a_sample_is_even_and_brings_exactly_its_dimension_rows(spark, sample, tmp_path):
     chosen = rows_of(extracts.sample_warehouse(spark, sample, str(tmp_path)))
-    everything = query(sample, f"select distinct {', '.join(TRANSACTION.names)} from transaction_ft")
+    everything = query(sample, "select distinct * exclude (loaded_at) from transaction_ft")
     assert len(set(chosen)) == len(chosen) and set(chosen) < set(everything)
     years = dict(query(sample, "select date_key, year(full_date) from date_dt"))
     for stratum in (lambda row: 0, lambda row: years.get(row[1]), lambda row: row[4]):

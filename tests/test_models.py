@@ -153,7 +153,8 @@ def purchase_histories(folder):
     histories = """
         select customer_key, list(movie_key order by last) from (
             select customer_key, movie_key, max(transaction_id) as last
-            from transaction_ft join customer_dt using (customer_key) join movie_dt using (movie_key)
+            from transaction_ft join customer_dt using (customer_key)
+                 join movie_dt using (movie_key)
             where is_online group by 1, 2
         ) group by 1
     """
@@ -209,14 +210,16 @@ def test_price_model_equals_least_squares_on_all_rows(spark, request, warehouse)
         prices, design = np.array(rows)[:, 0], np.array(rows)[:, 1:]
         weights, _, rank, _ = np.linalg.lstsq(design, prices)
         figures = [*weights.tolist(), float(np.sqrt(np.mean((prices - design @ weights) ** 2)))]
-        expected.append((city, len(rows), *(figures if len(rows) >= 30 and rank == 5 else [None] * 6)))
+        fitted = len(rows) >= 30 and rank == 5
+        expected.append((city, len(rows), *(figures if fitted else [None] * 6)))
     assert_same_rows(rows_of(fit_ticket_price_model(spark, folder)), expected)
 
 
 def test_effects_that_cannot_be_told_apart_give_nulls(spark, tmp_path):
     days = [date(2017, 12, 1) + timedelta(n) for n in range(60)]
     facts = [
-        sale(n, day, is_online=n % 2 == 1, promotion_key=n % 2 or None) for n, day in enumerate(days)
+        sale(n, day, is_online=n % 2 == 1, promotion_key=n % 2 or None)
+        for n, day in enumerate(days)
     ]
     source = write_warehouse(tmp_path, cinema_dt=[{"cinema_key": 1}], transaction_ft=facts)
     assert rows_of(fit_ticket_price_model(spark, source)) == [(None, 60, *[None] * 6)]

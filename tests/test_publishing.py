@@ -27,7 +27,7 @@ def test_parameters_for_an_unknown_report_are_refused(spark, tiny):
 
 
 def test_semicolons_in_quotes_and_comments_do_not_end_a_statement():
-    statements = ["-- it's; fine\nselect ';', 'a'';', 'b\\';'", 'select `a;b`, ";" /* ;\n */ from t']
+    statements = ["-- it's; fine\nselect ';', 'a'';', 'b\\';'", 'select `a;b`, ";" /* ;\n */, 1']
     assert split_statements(";\n".join(statements) + ";; -- the end;\n") == statements
 
 
@@ -56,7 +56,7 @@ def test_a_script_sees_stored_columns_and_each_result_is_kept(spark, awkward, tm
     assert rows_of(stored(spark, tmp_path, "result_03")) == [("51+", "51+")]
 
 
-def test_the_bundled_review_runs_on_a_source_without_derived_columns(spark, tiny, tmp_path):
+def test_the_bundled_summary_runs_on_a_source_without_derived_columns(spark, tiny, tmp_path):
     assert all(row.row_count for row in run_sql_script(spark, tiny, str(tmp_path)).collect())
     months = stored(spark, tmp_path, "monthly_sales").select("year", "month", "total_sales")
     expected = """

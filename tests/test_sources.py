@@ -1,7 +1,6 @@
 """Text, Parquet, database and versioned tables: nothing is lost, and nothing half-done shows."""
 
 import re
-from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from reelmart import open_warehouse
 from reelmart.loads.database import open_database, write_to_database
 from reelmart.plans.reports import cinema_sales_rank
-from reelmart.schema import FACT, KEY, STAR_TABLES, TEXT, struct
+from reelmart.schema import FACT, INT, KEY, STAR_TABLES, TEXT, struct
 from reelmart.sources import snapshots
-from reelmart.sources.delimited import decode_lines, encode_line
+from reelmart.sources.delimited import LineFormat
 from reelmart.sources.files import Location
 from reelmart.sources.jdbc import Database, embedded_database
 from reelmart.sources.parquet import write_table
@@ -26,33 +25,51 @@ from tests.support import assert_matches_definition, assert_same_rows, files_und
 
 ENTRY = struct(id=KEY, value=TEXT)
 FAR = 2**30
-TRICKY_TEXTS = st.lists(st.text("\\\\tnrN\t\n\r \"'é🎬", max_size=8), min_size=200, max_size=200)
+TRICKY_TEXTS = st.lists(st.text("\\\\tnrN\t\n\r \"'é🎬", max_size=8), min_size=40)
 
 
 def failing(rows):
     return rows.withColumn("value", F.raise_error(F.lit("simulated failure")).cast("string"))
 
 
+def through_text(rows):
+    """Each row's line, whether that is accepted, its fault, and the values read back from it."""
+    layout, line = LineFormat(rows.schema), F.col("line")
+    read_back = [layout.accepts(line), layout.first_fault(line), *layout.decode(line).values()]
+    return rows_of(rows.select(layout.encode().alias("line")).select(line, *read_back))
+
+
 @given(TRICKY_TEXTS)
-@settings(max_examples=5, deadline=None, database=None, suppress_health_check=["large_base_example"])
+@settings(max_examples=8, deadline=None, database=None)
 def test_any_text_survives_encoding_and_decoding(spark, texts):
     rows = frame(spark, list(enumerate([*texts, None, "\\N", "\\" * 20_001 + "t"])), ENTRY)
-    lines = rows.select(encode_line(ENTRY).alias("raw_line"))
-    decoded = rows_of(decode_lines(lines, ENTRY))
-    assert [row[1:] for row in decoded] == [(*row, None) for row in rows_of(rows)]
+    decoded = through_text(rows)
+    assert [row[1:] for row in decoded] == [(True, None, *row) for row in rows_of(rows)]
     assert not any(re.search("[\n\r]", line) for line, *_ in decoded)
 
 
 def test_each_type_has_one_spelling(spark):
     prices = [Decimal(price) for price in ("8.00", "80.50", "-0.05")]
-    rows = frame(
-        spark,
-        [(*prices, False, -3, date(2018, 1, 2), None)],
-        "a decimal(12,2), b decimal(12,2), c decimal(5,2), d boolean, e int, f date, g boolean",
-    )
-    lines = rows.select(encode_line(rows.schema).alias("raw_line"))
-    line = "8.0\t80.5\t-0.05\tf\t-3\t2018-01-02\t\\N"
-    assert rows_of(decode_lines(lines, rows.schema)) == [(line, *rows.first(), None)]
+    schema = "a decimal(12,2), b decimal(12,2), c decimal(5,2), d boolean, e int, f boolean"
+    rows = frame(spark, [(*prices, False, -3, None)], schema)
+    assert through_text(rows) == [("8.0\t80.5\t-0.05\tf\t-3\t\\N", True, None, *rows.first())]
+
+
+@pytest.mark.parametrize("kind, bits", [(INT, 32), (KEY, 64)])
+def test_numbers_are_accepted_exactly_within_their_range(spark, kind, bits):
+    limit = 2 ** (bits - 1)
+    near = [limit + step * 10**power for step in range(-9, 10) for power in range(21)]
+    texts = [f"{sign}{zeros}{abs(n)}" for n in near for sign in ("", "-") for zeros in ("", "000")]
+    lines, layout = frame(spark, zip(texts), "line string"), LineFormat(struct(n=kind))
+    accepted = lines.where(layout.accepts(lines.line)).select(layout.decode(lines.line)["n"])
+    assert rows_of(accepted) == [(int(text),) for text in texts if -limit <= int(text) < limit]
+
+
+def test_many_zero_padded_fields_do_not_stall_the_check(spark):
+    layout = LineFormat(struct(**{f"n{place}": KEY for place in range(12)}))
+    line = F.lit(("0" * 40 + "\t") * 11 + "x")
+    verdict = spark.range(1).select(layout.accepts(line), layout.first_fault(line))
+    assert verdict.first() == (False, "n11")
 
 
 def test_replacing_a_table_keeps_the_old_one_aside(spark, tmp_path):
@@ -123,7 +140,7 @@ def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch
     monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_SHARD", 2)
     table = SnapshotTable(spark, str(tmp_path), ENTRY)
     for number in range(5):
-        table.append(frame(spark, [(number, "x")], ENTRY))
+        table.append(frame(spark, [(number, "x")], ENTRY), shards=[0])
     assert sorted(rows_of(table.read())) == [(number, "x") for number in range(5)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 

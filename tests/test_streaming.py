@@ -46,17 +46,17 @@ def test_shuffled_arrivals_and_a_stop_after_a_commit(
     table = "fact_text_lines" if job is stream_fact_text_ingest else FACT
     arrivals = rows(table)
     random.Random(2).shuffle(arrivals)
-    target, commit = str(tmp_path / "target"), SnapshotTable.replace
+    target, commit = str(tmp_path / "target"), SnapshotTable._commit
 
-    def stop_after_second_batch(self, *args, **progress):
-        commit(self, *args, **progress)
+    def stop_after_second_batch(self, folder, superseded, progress):
+        commit(self, folder, superseded, progress)
         if progress["batch"] == 1:
             raise RuntimeError("simulated stop")
 
     deliver(source, table, arrivals[0::3])
     deliver(source, table, arrivals[1::3])
     with monkeypatch.context() as patch:
-        patch.setattr(SnapshotTable, "replace", stop_after_second_batch)
+        patch.setattr(SnapshotTable, "_commit", stop_after_second_batch)
         for _ in range(2 if job is stream_fact_text_ingest else 1):
             with pytest.raises(StreamingQueryException, match="simulated stop"):
                 job(spark, source, target, files_per_batch=1)

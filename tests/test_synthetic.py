@@ -129,7 +129,8 @@ def test_cinemas_promotions_and_showings(generated):
         query(generated, "select city, state from cinema_dt"), list(domains.CITY_STATES.items())
     )
     cinemas = """
-        select min(hall_capacity), max(hall_capacity), bool_and(cinema_name = 'Cinema ' || cinema_id)
+        select min(hall_capacity), max(hall_capacity),
+               bool_and(cinema_name = 'Cinema ' || cinema_id)
         from cinema_dt
     """
     assert query(generated, cinemas) == [(80, 350, True)]
@@ -138,7 +139,9 @@ def test_cinemas_promotions_and_showings(generated):
     assert_distribution((kind for kind, _ in promotions), domains.PROMOTION_TYPES)
     assert all(off == 0 if kind == "None" else 5 <= off <= 35 for kind, off in promotions)
 
-    showings = query(generated, "select show_date, hour, show_time from showing_dt order by showing_key")
+    showings = query(
+        generated, "select show_date, hour, show_time from showing_dt order by showing_key"
+    )
     assert [row[:2] for row in showings] == [(date(2014, 1, 1), n // 3) for n in range(72)]
     assert {time[3:] for *_, time in showings} == {"00:00", "15:00", "30:00", "45:00"}
 
