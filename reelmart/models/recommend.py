@@ -6,6 +6,8 @@ it trains in one pass. It also gives each movie a ranked list, which lets the ex
 movies be read from the top of two lists instead of scoring every movie for every customer.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from reelmart.warehouse import Source, open_warehouse
 # A movie follows the last this many before it, with weights 1, 1/2, 1/3 and so on.
 _MEMORY = 5
 
+# Weights are added as whole multiples of this fraction. Doubles would add up differently in a
+# retried task, and the sort that follows could then lose or repeat a row.
+_PARTS = math.lcm(*range(1, _MEMORY + 1))
+
 
 def recommend_movies(
     spark: SparkSession, source: Source, *, n: int = 10, hold_out: bool = True
@@ -74,12 +80,13 @@ def _ranked_lists(training: DataFrame) -> DataFrame:
     """The movies that came ``after`` each movie, by ``place``; after null come all movies."""
     share = (F.count("*") / training.count()).alias("score")
     popularity = materialize(training.groupBy("movie_key").agg(share))
+    parts = (_PARTS / (F.col("between") + 1)).cast("long")
     followers = (
         lookup(training, popularity, ["movie_key"])
         .select("movie_key", "score", F.posexplode("earlier").alias("between", "after"))
         .where(F.col("after").isNotNull())
         .groupBy("after", "movie_key")
-        .agg((F.sum(1 / (F.col("between") + 1)) + F.max("score")).alias("score"))
+        .agg((F.sum(parts) / _PARTS + F.max("score")).alias("score"))
     )
     scored = followers.unionByName(popularity, allowMissingColumns=True)
     ranked = with_series_columns(

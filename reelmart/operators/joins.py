@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frequent import frequent_values
-from reelmart.operators.sizing import is_small, reads_little
+from reelmart.operators.sizing import is_small, reads_little, worthwhile_partitions
 from reelmart.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.02
@@ -67,7 +67,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The rows are shuffled once and cached. Results must be stored before the block ends.
     """
     (lanes,) = _plan_lanes(rows, [[key]])
-    placed = lanes.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *lanes.keys)
+    placed = lanes.deal(rows).repartition(worthwhile_partitions(rows), *lanes.keys)
 
     def join(table: DataFrame) -> DataFrame:
         return placed.join(lanes.copy(table).hint("shuffle_hash"), lanes.keys).drop("_lane")

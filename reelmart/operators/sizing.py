@@ -1,7 +1,11 @@
-"""The size check behind every choice between a simple plan and one that spreads the work."""
+"""The size checks behind every choice between a simple plan and one that spreads the work."""
 
 from pyspark.sql import DataFrame
 
+from reelmart.session import shuffle_partitions
+
+_MIN_BYTES_PER_TASK = 128 * 2**10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which starts from file sizes and runs no job."""
@@ -14,8 +18,7 @@ def is_small(rows: DataFrame) -> bool:
     Such a table may be sent to every executor, and none of its groups can overload a task.
     Rows of unknown size are never small.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+    return not rows.isStreaming and estimated_bytes(rows) <= _small_bytes(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -24,6 +27,18 @@ def reads_little(rows: DataFrame) -> bool:
     Spark estimates a join as the product of its sides, so this is the better guess at whether
     balancing is worth a job. It is no bound on the rows themselves, and no ground to broadcast.
     """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(tables.apply(n).computeStats().sizeInBytes()) for n in range(tables.size()))
-    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= _small_bytes(rows)
+
+
+def worthwhile_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the input would not fill them."""
+    return min(shuffle_partitions(rows.sparkSession), _input_bytes(rows) // _MIN_BYTES_PER_TASK + 1)
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))

@@ -1,14 +1,19 @@
 """Analyses of cinemas, their regions and their screenings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.bands import day_period, hall_size
 from reelmart.functions.dates import hour_of, is_weekend
 from reelmart.functions.money import sales_or_zero, sales_sum, sum_or_zero
+from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import rank_within
 from reelmart.operators.series import previous_period
-from reelmart.warehouse import Source, open_warehouse
+from reelmart.plans.reports import sales_by
+from reelmart.warehouse import Source, Warehouse, open_warehouse
 
 # Each level of the chain with the labels that identify one of its areas, from the finest.
 _AREA_LEVELS = {
@@ -17,6 +22,8 @@ _AREA_LEVELS = {
     "state": ["state"],
     "chain": [],
 }
+_AREA_LABELS = _AREA_LEVELS["cinema"]
+_NEW_CUSTOMERS = [f"new_to_{level}" for level in _AREA_LEVELS]
 
 _VOLUMES = ("txn_count", "tickets_sold", "total_sales")
 
@@ -24,12 +31,9 @@ _VOLUMES = ("txn_count", "tickets_sold", "total_sales")
 def cinema_rank_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each city's cinemas in every year, and compare rank and sales with the year before."""
     cinema = ["city", "cinema_name"]
-    totals = (
-        open_warehouse(spark, source)
-        .sales(date=["sale_year"], cinema=cinema)
-        .groupBy(*cinema, "sale_year")
-        .agg(sales_sum().alias("total_sales"))
-    )
+    warehouse = open_warehouse(spark, source)
+    sales = warehouse.sales(date=["sale_year"])
+    totals = sales_by(sales, warehouse["cinema_dt"], *cinema, "sale_year")
     year = F.col("sale_year")
     sales_before = previous_period("total_sales", year, 1, cinema).cast("double")
     return rank_within(totals, ["city", "sale_year"], "total_sales", "cinema_rank").withColumns(
@@ -45,19 +49,17 @@ def regional_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     ``area_level`` tells the labels that a level does not use from labels that are stored as null.
     """
-    labels = _AREA_LEVELS["cinema"]
     areas = [["sale_year", *used] for used in _AREA_LEVELS.values()]
-    level = F.get(F.lit(list(_AREA_LEVELS)), F.bit_count(F.grouping_id()))
+    level = F.bit_count(F.grouping_id())
     return (
-        open_warehouse(spark, source)
-        .sales(date=["sale_year"], cinema=labels)
-        .groupingSets(areas, "sale_year", *labels)
+        _cinema_years(open_warehouse(spark, source))
+        .groupingSets(areas, "sale_year", *_AREA_LABELS)
         .agg(
-            level.alias("area_level"),
-            *_volumes(),
-            F.count_distinct("customer_key").alias("customers"),
+            F.get(F.lit(list(_AREA_LEVELS)), level).alias("area_level"),
+            *_added_volumes(),
+            F.get(F.array(*map(F.sum, _NEW_CUSTOMERS)), level).alias("customers"),
         )
-        .select("sale_year", "area_level", *labels, *_VOLUMES, "customers")
+        .select("sale_year", "area_level", *_AREA_LABELS, *_VOLUMES, "customers")
     )
 
 
@@ -79,11 +81,7 @@ def showing_period_cube(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*_volumes())
     )
     # Subtotals come from the few finest cells, so that the facts are not multiplied by eight.
-    return (
-        cells.cube(*axes)
-        .agg(*(F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in _VOLUMES))
-        .fillna("All", axes)
-    )
+    return cells.cube(*axes).agg(*_added_volumes()).fillna("All", axes)
 
 
 def hall_occupancy(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,6 +111,39 @@ def hall_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _cinema_years(warehouse: Warehouse) -> DataFrame:
+    """Volumes per year and cinema, with customer counts that add up to each level's exact one.
+
+    A distinct count at four levels would shuffle every sale four times. Instead a customer's
+    cinemas of a year are put in order, and only the first in each area counts the customer there.
+    """
+    customer_year = ["sale_year", "customer_key"]
+    in_order = Window.partitionBy(*customer_year).orderBy(*_AREA_LABELS)
+
+    def is_first_in(area: list[str]) -> Column:
+        as_before = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in area)
+        return F.col("customer_key").isNotNull() & ~reduce(and_, as_before)
+
+    firsts = (is_first_in(["sale_year", *used]) for used in _AREA_LEVELS.values())
+    visits = (
+        warehouse.sales(date=["sale_year"], cinema=[])
+        .groupBy(*customer_year, "cinema_key")
+        .agg(*_volumes())
+        .repartition(*customer_year)
+    )
+    return (
+        lookup(visits, warehouse["cinema_dt"].select("cinema_key", *_AREA_LABELS), ["cinema_key"])
+        .withColumns(dict(zip(_NEW_CUSTOMERS, firsts)))
+        .groupBy("sale_year", *_AREA_LABELS)
+        .agg(*_added_volumes(), *(F.count_if(name).alias(name) for name in _NEW_CUSTOMERS))
+    )
+
+
 def _volumes() -> list[Column]:
     totals = F.count("*"), sum_or_zero("tickets_sold"), sales_or_zero()
     return [total.alias(name) for total, name in zip(totals, _VOLUMES)]
+
+
+def _added_volumes() -> list[Column]:
+    totals = F.sum("txn_count"), F.sum("tickets_sold"), sales_sum("total_sales")
+    return [total.alias(name) for total, name in zip(totals, _VOLUMES)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.bands import age_group
 from reelmart.functions.dates import completed_years, iso_year_week
-from reelmart.functions.money import sales_or_zero, sales_sum
+from reelmart.functions.money import sales_or_zero
 from reelmart.functions.text import split_names
 from reelmart.operators.joins import lookup, star_join
 from reelmart.operators.ordering import with_row_numbers
@@ -14,6 +14,7 @@ from reelmart.operators.pagerank import pagerank
 from reelmart.operators.ranking import rank_within
 from reelmart.operators.series import comparable_frame_mean, frame_mean, last_rows, previous_period
 from reelmart.operators.sizing import is_small
+from reelmart.plans.reports import sales_by
 from reelmart.schema import SALES
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse, open_warehouse
@@ -26,11 +27,10 @@ def movie_weekly_moving_avg(spark: SparkSession, source: Source, *, weeks: int =
     frame = last_rows(movie, weeks)
     whole_run = movie.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     peak_week = F.min(F.when(F.col("exact") == F.col("peak"), F.col("year_week"))).over(whole_run)
+    warehouse = open_warehouse(spark, source)
     return (
-        open_warehouse(spark, source)
-        .sales(date=[year_week], movie=[])
-        .groupBy("movie_key", "year_week")
-        .agg(sales_sum().alias("week_sales"))
+        sales_by(warehouse.sales(date=[year_week]), warehouse["movie_dt"], "movie_key", "year_week")
+        .withColumnRenamed("total_sales", "week_sales")
         .withColumn(f"ma_{weeks}week", frame_mean("week_sales", frame))
         .withColumn("exact", comparable_frame_mean("week_sales", frame))
         .withColumn("peak", F.max("exact").over(whole_run))
@@ -45,10 +45,9 @@ def weekly_box_office_chart(spark: SparkSession, source: Source, *, n: int = 10)
     Last week's rank is given even if it was outside the chart.
     """
     warehouse = open_warehouse(spark, source)
-    totals = (
-        warehouse.sales(date=["week_start_date"], movie=["title"])
-        .groupBy("week_start_date", "title")
-        .agg(sales_or_zero().alias("week_sales"))
+    sales = warehouse.sales(date=["week_start_date"])
+    totals = sales_by(sales, warehouse["movie_dt"], "week_start_date", "title").select(
+        "week_start_date", "title", F.zeroifnull("total_sales").alias("week_sales")
     )
     large = not is_small(warehouse["movie_dt"].select("title"))
     ranked = rank_within(

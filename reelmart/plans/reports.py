@@ -15,17 +15,15 @@ from reelmart.functions.money import sales_sum
 from reelmart.operators.ranking import in_report_order, rank_within, top_k, top_n_per_group
 from reelmart.operators.series import comparable_frame_mean, frame_mean, last_rows, moving_average
 from reelmart.operators.sizing import is_small
+from reelmart.operators.totals import total_by_labels
 from reelmart.warehouse import Source, Warehouse, Years, open_warehouse
 
 
 def cinema_sales_rank(spark: SparkSession, source: Source, *, year: int = 2018) -> DataFrame:
     """Rank each city's cinemas by their sales in one calendar year."""
-    totals = (
-        open_warehouse(spark, source)
-        .sales(years=(year, year), cinema=["city", "cinema_name"])
-        .groupBy("city", "cinema_name")
-        .agg(sales_sum().alias("total_sales"))
-    )
+    warehouse = open_warehouse(spark, source)
+    sales = warehouse.sales(years=(year, year))
+    totals = sales_by(sales, warehouse["cinema_dt"], "city", "cinema_name")
     ranked = rank_within(totals, ["city"], "total_sales", "cinema_rank")
     return in_report_order(ranked, "city", "cinema_rank", "cinema_name")
 
@@ -36,12 +34,9 @@ def director_movie_rank(spark: SparkSession, source: Source, *, age_below: int =
     The stored age group cannot answer this, since it describes the customer on the load date.
     """
     warehouse = open_warehouse(spark, source)
-    totals = (
-        warehouse.sales(date=["full_date"], customer=["dob"], movie=["director", "title"])
-        .where(completed_years(F.col("full_date"), F.col("dob")) < age_below)
-        .groupBy("director", "title")
-        .agg(sales_sum().alias("total_sales"))
-    )
+    young = completed_years(F.col("full_date"), F.col("dob")) < age_below
+    sales = warehouse.sales(date=["full_date"], customer=["dob"]).where(young)
+    totals = sales_by(sales, warehouse["movie_dt"], "director", "title")
     many_titles = not is_small(warehouse["movie_dt"].select("title"))
     ranked = rank_within(
         totals, ["director"], "total_sales", "movie_rank", large_groups=many_titles
@@ -65,13 +60,10 @@ def top_movies_by_gender(
     genders: Sequence[str] = ("M", "F"),
 ) -> DataFrame:
     """Find each gender's top titles of a year by tickets sold. Ties can give more than ``n``."""
-    totals = (
-        open_warehouse(spark, source)
-        .sales(years=(year, year), customer=["gender"], movie=["title"])
-        .where(F.col("gender").isin(list(genders)))
-        .groupBy("gender", "title")
-        .agg(F.sum("tickets_sold").alias("tickets_sold"))
-    )
+    warehouse = open_warehouse(spark, source)
+    wanted = F.col("gender").isin(list(genders))
+    sales = warehouse.sales(years=(year, year), customer=["gender"]).where(wanted)
+    totals = tickets_by(sales, warehouse["movie_dt"], "gender", "title")
     top = top_n_per_group(totals, ["gender"], "tickets_sold", n, "movie_rank")
     return in_report_order(top, "gender", "movie_rank", "title")
 
@@ -80,12 +72,8 @@ def top_cinemas_by_city(
     spark: SparkSession, source: Source, *, years: Years = (2014, 2018), n: int = 5
 ) -> DataFrame:
     """Find each city's top cinemas by tickets sold. Ties can give more than ``n``."""
-    totals = (
-        open_warehouse(spark, source)
-        .sales(years=years, cinema=["city", "cinema_name"])
-        .groupBy("city", "cinema_name")
-        .agg(F.sum("tickets_sold").alias("tickets_sold"))
-    )
+    warehouse = open_warehouse(spark, source)
+    totals = tickets_by(warehouse.sales(years=years), warehouse["cinema_dt"], "city", "cinema_name")
     top = top_n_per_group(totals, ["city"], "tickets_sold", n, "cinema_rank")
     return in_report_order(top, "city", "cinema_rank", "cinema_name")
 
@@ -133,6 +121,16 @@ def city_peak_moving_avg(
     )
 
 
+def sales_by(sales: DataFrame, dimension: DataFrame, *labels: str) -> DataFrame:
+    """``total_sales`` per combination of labels, which may come from the dimension."""
+    return total_by_labels(sales, dimension, labels, "total_price", "total_sales", sales_sum)
+
+
+def tickets_by(sales: DataFrame, dimension: DataFrame, *labels: str) -> DataFrame:
+    """``tickets_sold`` per combination of labels, which may come from the dimension."""
+    return total_by_labels(sales, dimension, labels, "tickets_sold", "tickets_sold")
+
+
 def weekly_series(
     warehouse: Warehouse, years: Years | None = None, cinema: Sequence[str] = ()
 ) -> DataFrame:
