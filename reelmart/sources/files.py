@@ -49,6 +49,8 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no file {self.path}")
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")

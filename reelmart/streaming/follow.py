@@ -1,6 +1,7 @@
 """Following a table as a stream, and applying each batch to a stored table exactly once."""
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ _MAX_FILES_PER_BATCH = 10_000
 # Running totals have a row per week or per cinema, so a few state stores do on any cluster.
 _STATE_PARTITIONS = 4
 
+# Keeps streams that start side by side from restoring each other's settings.
+_STARTING = threading.Lock()
+
 
 def follow(
     spark: SparkSession, source: Source, name: str, target: str, files_per_batch: int | None
@@ -42,7 +46,7 @@ def follow(
         backlog = len(spark.read.schema(schema).parquet(inbox).inputFiles())
         files_per_batch = min(max((backlog + 1) // _BATCHES, 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return warehouse.replace(**{name: reader.parquet(inbox, recursiveFileLookup=True)})
+    return warehouse.replace(**{name: reader.parquet(inbox).select(*schema.names)})
 
 
 def apply_batches(
@@ -79,7 +83,7 @@ def publish_totals(
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     # A query copies the session's settings when it starts.
     few_stores = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
-    with session_settings(totals.sparkSession, few_stores):
+    with _STARTING, session_settings(totals.sparkSession, few_stores):
         query = _start(writer, table, every)
     query.awaitTermination()
     return table.read()

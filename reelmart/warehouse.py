@@ -130,7 +130,8 @@ def open_warehouse(
 
     def open_table(name: str) -> DataFrame:
         table = read_table(spark, str(source), name, schemas[name])
-        undeclared = set(table.columns) - {*schemas[name].names, YEAR_FOLDER}
-        return table.drop(*undeclared) if undeclared else table
+        # Partition folders move columns to the end, or add their own.
+        wanted = [each for each in (*schemas[name].names, YEAR_FOLDER) if each in table.columns]
+        return table if table.columns == wanted else table.select(*wanted)
 
     return Warehouse(open_table)

@@ -1,6 +1,7 @@
 """Building small warehouses and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -97,7 +98,9 @@ def query(folder: str, sql: str) -> list[tuple]:
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Equal as multisets: doubles to nine digits, everything else exactly."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    actual, expected = Counter(actual), Counter(expected)
+    unmatched = (actual - expected, expected - actual)
+    for got, wanted in zip(*(sorted(rows.elements(), key=_sort_key) for rows in unmatched)):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
@@ -124,9 +127,9 @@ def _spark_type(duckdb_type) -> str:
     return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [repr(value) for value in exact], [value for value in row if isinstance(value, float)]
+def _sort_key(row: tuple) -> list:
+    """Doubles come last, so that their small errors cannot pair up the wrong rows."""
+    return sorted((isinstance(cell, float), n, cell is None, cell) for n, cell in enumerate(row))
 
 
 def _same(got, wanted) -> bool:

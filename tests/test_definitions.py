@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its plain-SQL definition gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmart.catalog import JOBS
@@ -30,10 +32,22 @@ def check(spark, name, folder):
     assert_matches_definition(JOBS[name], result, folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected checks, run side by side: on such small tables one job leaves cores idle."""
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    cases = [(test.callspec.params["warehouse"], test.callspec.params["name"]) for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (warehouse, name): pool.submit(check, spark, name, request.getfixturevalue(warehouse))
+            for warehouse, name in cases
+        }
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("warehouse", ["sample", "awkward", "empty"])
-def test_job_matches_its_definition(spark, request, warehouse, name):
-    check(spark, name, request.getfixturevalue(warehouse))
+def test_job_matches_its_definition(outcomes, warehouse, name):
+    outcomes[warehouse, name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

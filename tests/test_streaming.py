@@ -15,7 +15,7 @@ from reelmart.catalog import TOPICS
 from reelmart.loads.fact_text import QUARANTINE, quarantine_fact_text
 from reelmart.schema import DIMENSION_KEYS, FACT, SOURCE_SCHEMAS
 from reelmart.sources.snapshots import SnapshotTable
-from reelmart.streaming.ingest import stream_fact_text_ingest
+from reelmart.streaming.ingest import stream_fact_text_ingest, stream_unique_transactions
 from reelmart.streaming.spells import stream_customer_spells
 from reelmart.streaming.totals import stream_arrival_monitor, stream_cinema_leaderboard
 from tests.support import assert_matches_definition, calendar, rows_of, sale, write_rows
@@ -104,6 +104,15 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tiny,
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_column_that_only_folder_names_hold_reaches_the_stream(spark, tiny, source):
+    for name in ("customer_dt", "cinema_dt"):
+        open_warehouse(spark, tiny)[name].write.parquet(f"{source}/{name}.parquet")
+    facts = open_warehouse(spark, tiny).facts.selectExpr("*", "transaction_id % 2 as till")
+    facts.write.parquet(f"{source}/{FACT}.parquet", partitionBy=["till", "tickets_sold"])
+    result = stream_unique_transactions(spark, source)
+    assert_matches_definition(stream_unique_transactions, result, tiny)
+
+
 def test_a_running_stream_publishes_what_arrives_later(spark, source, tmp_path):
     def published_after(version):
         commits, deadline = tmp_path / "daily_arrivals" / "commits", time.monotonic() + 60
