@@ -63,6 +63,7 @@ TOPICS = {
         fact_text.import_fact_text,
         fact_text.quarantine_fact_text,
         fact_text.export_fact_text,
+        database.load_database,
         database.database_roundtrip,
         extracts.wide_sales_mart,
         extracts.sample_warehouse,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import bands, dates, text
 from reelmart.rules import AS_OF, NO_DISCOUNT_TYPE
 from reelmart.schema import LOADED_SCHEMAS, PERCENT
-from reelmart.sources.parquet import write_table
+from reelmart.sources.parquet import table_path, write_table
 from reelmart.sources.scratch import output_folder
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
@@ -101,6 +101,14 @@ def prepared(warehouse: Warehouse, as_of: date = AS_OF) -> Warehouse:
     return Warehouse(open_table)
 
 
+def open_prepared(spark: SparkSession, source: Source) -> Warehouse:
+    """The star with its derived columns: as stored if it has been loaded, else derived now."""
+    if not isinstance(source, Warehouse):
+        if "year_week" in spark.read.parquet(table_path(source, "date_dt")).columns:
+            return open_warehouse(spark, source, LOADED_SCHEMAS)
+    return prepared(open_warehouse(spark, source))
+
+
 def build_date_dim(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the calendar with the month, weekday and ISO-week attributes of each day."""
     return _load(spark, source, target, "date_dt")

@@ -84,8 +84,13 @@ def import_fact_text(
     """
     target = output_folder(spark, target)
     require_no_facts(spark, target)
-    tables = dict(zip((FACT, QUARANTINE), sort_lines(_delivery(spark, source, files))))
-    return run_together(spark, lambda name: write_table(tables[name], target, name), tables)[FACT]
+    lines = _delivery(spark, source, files)
+    tables = dict(zip((FACT, QUARANTINE), sort_lines(lines)))
+    stored = run_together(spark, lambda name: write_table(tables[name], target, name), tables)
+    received, kept = lines.count(), stored[FACT].count() + stored[QUARANTINE].count()
+    if kept != received:
+        raise RuntimeError(f"{received} lines were delivered, but {kept} are stored")
+    return stored[FACT]
 
 
 def quarantine_fact_text(

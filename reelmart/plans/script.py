@@ -7,13 +7,12 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.loads.dimensions import prepared
+from reelmart.loads.dimensions import open_prepared
 from reelmart.operators.unions import stack_labelled
-from reelmart.schema import LOADED_SCHEMAS
 from reelmart.sources.files import Location
-from reelmart.sources.parquet import table_path, write_table
+from reelmart.sources.parquet import write_table
 from reelmart.sources.scratch import output_folder
-from reelmart.warehouse import Source, Warehouse, open_warehouse
+from reelmart.warehouse import Source
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
@@ -47,7 +46,7 @@ def run_sql_script(
         text = (files(__package__) / "yearly_summary.sql").read_text(encoding="utf-8")
     statements = _by_result_name(split_statements(text))
     target = output_folder(spark, target)
-    _with_derived_columns(spark, source).create_views()
+    open_prepared(spark, source).create_views()
     spark.sql(_AGE_FUNCTION)
 
     summaries = {}
@@ -90,11 +89,3 @@ def _distinct_names(columns: list[str]) -> list[str]:
         seen[column.lower()] += 1
         names.append(column if seen[column.lower()] == 1 else f"{column}_{seen[column.lower()]}")
     return names
-
-
-def _with_derived_columns(spark: SparkSession, source: Source) -> Warehouse:
-    """A loaded warehouse as it is stored, with its own age groups; any other one prepared."""
-    if not isinstance(source, Warehouse):
-        if "year_week" in spark.read.parquet(table_path(source, "date_dt")).columns:
-            return open_warehouse(spark, source, LOADED_SCHEMAS)
-    return prepared(open_warehouse(spark, source))

@@ -10,5 +10,5 @@ from ids
 where next_id - 1 > id
 union all
 select min(id), max(id), 'repeated', count(*), sum(copies - 1)::bigint
-from (select *, id - row_number() over (order by id) as run from ids where copies > 1)
+from (select *, id::hugeint - row_number() over (order by id) as run from ids where copies > 1)
 group by run

@@ -1,7 +1,8 @@
 """Streams that keep a stored table current as files arrive.
 
 A job works off everything that has arrived and returns the table; run it again with the same
-target to take in what came since. With ``every``, such as ``"1 minute"``, it keeps running.
+target to take in what came since. With ``every``, such as ``"1 minute"``, it keeps running. The
+dimensions stay as they were when it started.
 
 No job has a watermark, because sales arrive years late and must still count. State that the
 calendar bounds lives in Spark's state store. State that grows with the data is the stored table

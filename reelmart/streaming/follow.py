@@ -31,8 +31,8 @@ def follow(
 ) -> Warehouse:
     """The warehouse with the named table as a stream.
 
-    A folder is watched where it is. A single file or a DataFrame is first cut into deliveries
-    under the target. A table that is a stream already, from Kafka for instance, stays as it is.
+    A folder is watched where it is. A single file or a DataFrame is cut into deliveries under the
+    target, once. A table that is a stream already, from Kafka for instance, stays as it is.
     """
     warehouse = open_warehouse(spark, source)
     if warehouse[name].isStreaming:
@@ -90,8 +90,11 @@ def publish_totals(
 
 
 def holds_batch(table: SnapshotTable, number: int) -> bool:
-    """Whether that batch has been committed to the table."""
-    return number <= table.progress.get("batch", -1)
+    """Whether that batch has been committed to the table. Only the last one can come again."""
+    last = table.progress.get("batch", -1)
+    if number < last:
+        raise RuntimeError(f"the stream's checkpoint is behind {table.path}; use a new target")
+    return number == last
 
 
 def _start(writer: DataStreamWriter, table: SnapshotTable, every: str | None) -> StreamingQuery:

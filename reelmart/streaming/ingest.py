@@ -83,7 +83,8 @@ def stream_unique_transactions(
             cinema=["city", "cinema_name"],
             optional=["date", "customer", "cinema"],
         )
-        unique = detailed.select(*_DETAILED_SALE.names).distinct()
+        # Both steps go by the id alone, so they share one shuffle.
+        unique = detailed.select(*_DETAILED_SALE.names).dropDuplicates(["transaction_id"])
         table.append(unique.join(seen, "transaction_id", "left_anti"), shards, batch=number)
 
     return apply_batches(warehouse.facts, table, append_new, every)

@@ -37,6 +37,9 @@ def stream_customer_spells(
     """
     target = output_folder(spark, target)
     table = SnapshotTable(spark, f"{target}/customer_spells", _SPELL, "year(last_date)")
+    gap_so_far = table.progress.get("max_gap_days", max_gap_days)
+    if gap_so_far != max_gap_days:
+        raise ValueError(f"the spells in {table.path} were built with gaps of {gap_so_far} days")
     warehouse = follow(spark, source, FACT, target, files_per_batch)
 
     def extend(batch: DataFrame, number: int) -> None:
@@ -47,8 +50,8 @@ def stream_customer_spells(
         if first is None:
             return
         years = range((first - timedelta(max_gap_days)).year, max([last.year, *table.shards]) + 1)
-        pieces = table.read(years).unionByName(_visits(sales))
-        table.replace(_joined_up(pieces, max_gap_days), years, batch=number)
+        spells = _joined_up(table.read(years).unionByName(_visits(sales)), max_gap_days)
+        table.replace(spells, years, batch=number, max_gap_days=max_gap_days)
 
     return apply_batches(warehouse.facts, table, extend, every)
 

@@ -35,15 +35,15 @@ def generate_warehouse(
     stored row counts, and leaves the tables available to ``spark.sql``.
     """
     require_no_facts(spark, target)
-    generated = {
-        "date_dt": tables.dates(spark, first_day, last_day),
-        "customer_dt": tables.customers(spark, customers, seed, as_of),
-        "movie_dt": tables.movies(spark, movies, seed),
-        "cinema_dt": tables.cinemas(spark, cinemas, seed),
-        "promotion_dt": tables.promotions(spark, promotions, seed),
-        "showing_dt": tables.showings(spark, showings, seed),
+    generators = {
+        "date_dt": lambda: tables.dates(spark, first_day, last_day),
+        "customer_dt": lambda: tables.customers(spark, customers, seed, as_of),
+        "movie_dt": lambda: tables.movies(spark, movies, seed),
+        "cinema_dt": lambda: tables.cinemas(spark, cinemas, seed),
+        "promotion_dt": lambda: tables.promotions(spark, promotions, seed),
+        "showing_dt": lambda: tables.showings(spark, showings, seed),
     }
-    dimensions = store_dimensions(spark, Warehouse.of(generated), target, as_of)
+    dimensions = store_dimensions(spark, Warehouse(lambda name: generators[name]()), target, as_of)
     facts = tables.transactions(spark, dimensions, transactions, seed)
     stored = store_facts(facts, dimensions, target, rows_per_file)
     stored.create_views()

@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelmart import open_warehouse
-from reelmart.loads.database import open_database, write_to_database
-from reelmart.plans.reports import cinema_sales_rank
-from reelmart.schema import FACT, INT, KEY, STAR_TABLES, TEXT, struct
+from reelmart.loads.database import load_database, open_database, write_to_database
+from reelmart.loads.dimensions import build_date_dim
+from reelmart.loads.full import load_warehouse
+from reelmart.plans.reports import cinema_sales_rank, weekly_sales_moving_avg
+from reelmart.schema import FACT, INT, KEY, LOADED_SCHEMAS, PRICE, STAR_TABLES, TEXT, struct
 from reelmart.sources import snapshots
 from reelmart.sources.delimited import LineFormat
 from reelmart.sources.files import Location
@@ -157,6 +159,28 @@ def test_a_database_returns_every_value_and_refuses_a_second_load(spark, awkward
         assert_matches_definition(cinema_sales_rank, cinema_sales_rank(spark, stored), awkward)
 
 
+def test_a_loaded_database_has_the_derived_columns_and_serves_as_a_source(spark, tiny):
+    with embedded_database(spark) as database:
+        assert_matches_definition(load_warehouse, load_database(spark, tiny, database.url), tiny)
+        calendar = database.read(spark, "date_dt", LOADED_SCHEMAS["date_dt"])
+        assert_matches_definition(build_date_dim, calendar, tiny)
+        report = weekly_sales_moving_avg(spark, open_database(spark, database))
+        assert_matches_definition(weekly_sales_moving_avg, report, tiny)
+
+
+def test_a_table_defined_elsewhere_is_read_in_the_declared_types(spark):
+    with embedded_database(spark) as database:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+        for statement in (
+            'create table slots ("id" int, "at" time, "price" double)',
+            "insert into slots values (1, '09:45:00', 8.25)",
+        ):
+            connection.createStatement().executeUpdate(statement)
+        connection.close()
+        slots = database.read(spark, "slots", struct(id=KEY, at=TEXT, price=PRICE, absent=INT))
+        assert rows_of(slots) == [(1, "09:45:00", Decimal("8.25"), None)]
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch):
     save = Database._save
 

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from reelmart import open_warehouse
 from reelmart.catalog import TOPICS
 from reelmart.loads.fact_text import QUARANTINE, quarantine_fact_text
-from reelmart.schema import DIMENSION_KEYS, FACT, SOURCE_SCHEMAS
+from reelmart.schema import DIMENSION_KEYS, FACT, KEY, SOURCE_SCHEMAS, struct
 from reelmart.sources.snapshots import SnapshotTable
 from reelmart.streaming.ingest import stream_fact_text_ingest, stream_unique_transactions
 from reelmart.streaming.spells import stream_customer_spells
@@ -81,6 +81,16 @@ def test_a_late_sale_joins_two_spells_across_new_year(spark, source, tmp_path):
     ]
 
 
+def test_a_restart_that_would_corrupt_the_table_is_refused(spark, source, tmp_path):
+    deliver(source, FACT, [sale(1)])
+    written_earlier = SnapshotTable(spark, str(tmp_path / "customer_spells"), struct(id=KEY))
+    written_earlier.replace(spark.range(1), batch=5, max_gap_days=30)
+    with pytest.raises(ValueError, match="30 days"):
+        stream_customer_spells(spark, source, str(tmp_path), max_gap_days=10)
+    with pytest.raises(StreamingQueryException, match="checkpoint is behind"):
+        stream_customer_spells(spark, source, str(tmp_path))
+
+
 def test_a_refund_takes_a_cinema_off_the_board_of_any_stream(spark, source, tmp_path):
     cinemas = [{"cinema_key": key, "cinema_name": name} for key, name in [(1, "Rex"), (2, "Lux")]]
     write_rows(source / "cinema_dt.parquet", "cinema_dt", cinemas)
@@ -104,12 +114,12 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tiny,
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
-def test_a_column_that_only_folder_names_hold_reaches_the_stream(spark, tiny, source):
-    for name in ("customer_dt", "cinema_dt"):
-        open_warehouse(spark, tiny)[name].write.parquet(f"{source}/{name}.parquet")
+def test_a_column_that_only_folder_names_hold_reaches_the_stream(spark, tiny, tmp_path):
+    for name in ("date_dt", "customer_dt", "cinema_dt"):
+        open_warehouse(spark, tiny)[name].write.parquet(f"{tmp_path}/{name}.parquet")
     facts = open_warehouse(spark, tiny).facts.selectExpr("*", "transaction_id % 2 as till")
-    facts.write.parquet(f"{source}/{FACT}.parquet", partitionBy=["till", "tickets_sold"])
-    result = stream_unique_transactions(spark, source)
+    facts.write.parquet(f"{tmp_path}/{FACT}.parquet", partitionBy=["till", "tickets_sold"])
+    result = stream_unique_transactions(spark, tmp_path)
     assert_matches_definition(stream_unique_transactions, result, tiny)
 
 
