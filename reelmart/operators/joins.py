@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,21 @@ def star_join(
     """Join facts to dimensions, each given under the name of its unique key column.
 
     Facts without a match drop out, unless that key is listed in ``optional``. Small dimensions
-    are joined first, so that their filters thin the facts before any shuffle.
+    that may thin the facts are joined before any shuffle, and those that would widen them after.
     """
     how = {key: "left" if key in optional else "inner" for key in dimensions}
-    large = [key for key, table in dimensions.items() if not is_small(table)]
-    for key, table in dimensions.items():
-        if key not in large:
-            facts = facts.join(F.broadcast(table), key, how[key])
+    small = [key for key, table in dimensions.items() if is_small(table)]
+    large = [key for key in dimensions if key not in small]
+    late = [key for key in small if key in optional or _has_text(dimensions[key])]
+
+    def broadcast_join(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(dimensions[key]), key, how[key])
+
+    facts = reduce(broadcast_join, [key for key in small if key not in late], facts)
     for key, lanes in zip(large, _plan_lanes(facts, [[key] for key in large])):
         joined = lanes.deal(facts).join(lanes.copy(dimensions[key]), lanes.keys, how[key])
         facts = joined.drop("_lane")
-    return facts
+    return reduce(broadcast_join, late, facts)
 
 
 def lookup(
@@ -110,6 +115,10 @@ class _Lanes:
         return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _has_text(table: DataFrame) -> bool:
+    return any(kind == "string" for _, kind in table.dtypes)
+
+
 def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]:
     """Find, for several joins in one pass, the keys with more rows than fit a lane.
 
