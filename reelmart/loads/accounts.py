@@ -63,11 +63,12 @@ def sales_with_customer_history(spark: SparkSession, source: Source) -> DataFram
     The version and its details are null for sales from before the account's first record.
     """
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.sales(date=["full_date"], customer=["customer_id"])
-    versions = customer_versions(warehouse["customer_feed"]).drop("valid_to", "is_current")
-    return as_of_day_join(sales, versions, "customer_id", "full_date", "valid_from").select(
-        "transaction_id", "full_date", "total_price", "customer_id", "version_no", *DETAILS
+    sales = warehouse.sales(date=["full_date"], customer=["customer_id"]).select(
+        "transaction_id", "full_date", "total_price", "customer_id"
     )
+    versions = customer_versions(warehouse["customer_feed"]).drop("valid_to", "is_current")
+    tied = as_of_day_join(sales, versions, "customer_id", "full_date", "valid_from")
+    return tied.select(*sales.columns, "version_no", *DETAILS)
 
 
 def repair_reloaded_customers(

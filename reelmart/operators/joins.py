@@ -41,8 +41,9 @@ def star_join(
 
     facts = reduce(broadcast_join, [key for key in small if key not in late], facts)
     for key, lanes in zip(large, _plan_lanes(facts, [[key] for key in large])):
-        joined = lanes.deal(facts).join(lanes.copy(dimensions[key]), lanes.keys, how[key])
-        facts = joined.drop("_lane")
+        # Only the keys decide the lane, so the scan still skips the columns that nobody needs.
+        dealt = lanes.deal(facts, dimensions)
+        facts = dealt.join(lanes.copy(dimensions[key]), lanes.keys, how[key]).drop("_lane")
     return reduce(broadcast_join, late, facts)
 
 
@@ -62,7 +63,7 @@ def lookup(
     if is_small(table):
         return join(rows, F.broadcast(table), list(keys), how)
     (lanes,) = _plan_lanes(rows, [keys])
-    return join(lanes.deal(rows), lanes.copy(table), lanes.keys, how).drop("_lane")
+    return join(lanes.deal(rows, rows.columns), lanes.copy(table), lanes.keys, how).drop("_lane")
 
 
 @contextmanager
@@ -72,7 +73,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The rows are shuffled once and cached. Results must be stored before the block ends.
     """
     (lanes,) = _plan_lanes(rows, [[key]])
-    placed = lanes.deal(rows).repartition(worthwhile_partitions(rows), *lanes.keys)
+    placed = lanes.deal(rows, rows.columns).repartition(worthwhile_partitions(rows), *lanes.keys)
 
     def join(table: DataFrame) -> DataFrame:
         return placed.join(lanes.copy(table).hint("shuffle_hash"), lanes.keys).drop("_lane")
@@ -101,14 +102,18 @@ class _Lanes:
     is_hot: Column | None = None
     count: int = 1
 
-    def deal(self, rows: DataFrame) -> DataFrame:
+    def deal(self, rows: DataFrame, by: Collection[str]) -> DataFrame:
+        """Give each hot row a lane that is the same on a retry.
+
+        The lane follows the columns ``by`` and the partition number, which parts identical rows.
+        """
         if self.is_hot is None:
             return rows
-        # The partition number is the same on a retry, and unlike a hash it parts identical rows.
-        lane = F.when(self.is_hot, F.spark_partition_id() % self.count).otherwise(0)
-        return rows.withColumn("_lane", lane)
+        lane = F.pmod(F.hash(F.spark_partition_id(), *by), self.count)
+        return rows.withColumn("_lane", F.when(self.is_hot, lane).otherwise(0))
 
     def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of hot keys in every lane."""
         if self.is_hot is None:
             return table
         last = F.when(self.is_hot, self.count - 1).otherwise(0)

@@ -35,23 +35,27 @@ def rank_within(
 
 
 def top_n_per_group(
-    rows: DataFrame, by: Sequence[str], measure: str, n: int, name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    measure: str,
+    n: int,
+    name: str,
+    *,
+    large_groups: bool = False,
 ) -> DataFrame:
     """The rows with each group's ``n`` highest distinct values, ties kept, and their dense rank.
 
-    Spark cuts every partition to its own top ``n`` before the shuffle, so groups may have any
-    size. It does so only up to a limit on ``n``; beyond that all rows are ranked in bands.
+    Spark cuts every partition to its own top ``n`` before the shuffle, up to a limit on ``n``.
+    That leaves few rows unless a great many tie. With ``large_groups``, or beyond the limit, what
+    is left is ranked in a way that spreads those too.
     """
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rank_within(rows, by, measure, name, dense=True, large_groups=True)
-        return ranked.where(F.col(name) <= n)
-    highest_first = Window.partitionBy(*by).orderBy(F.desc_nulls_first(measure))
-    # The filter has to see the bare rank, so the cast comes after it.
-    return (
-        rows.withColumn(name, F.dense_rank().over(highest_first))
-        .where(F.col(name) <= n)
-        .withColumn(name, F.col(name).cast("long"))
-    )
+    limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if n <= limit and not large_groups:
+        return _cut(rows, by, measure, n, name)
+    parted = rows.withColumn("_part", F.spark_partition_id())
+    candidates = _cut(parted, [*by, "_part"], measure, n, name).select(*rows.columns)
+    ranked = rank_within(candidates, by, measure, name, dense=True, large_groups=True)
+    return ranked.where(F.col(name) <= n)
 
 
 def top_k(rows: DataFrame, measure: str, k: int, tie_break: str) -> DataFrame:
@@ -85,6 +89,16 @@ def in_report_order(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, columns))
 
 
+def _cut(rows: DataFrame, by: Sequence[str], measure: str, n: int, name: str) -> DataFrame:
+    highest_first = Window.partitionBy(*by).orderBy(F.desc_nulls_first(measure))
+    # Spark cuts early only if the filter sees the bare rank, so the cast comes after it.
+    return (
+        rows.withColumn(name, F.dense_rank().over(highest_first))
+        .where(F.col(name) <= n)
+        .withColumn(name, F.col(name).cast("long"))
+    )
+
+
 def _magnitude_band(value: Column) -> Column:
     value = value.cast("double")
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)

@@ -17,6 +17,7 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import with_series_columns
 from reelmart.operators.ranking import top_n_per_group, with_standings
 from reelmart.operators.series import frame_mean, last_rows
+from reelmart.operators.sizing import is_small
 from reelmart.schema import SALES
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, open_warehouse
@@ -41,15 +42,18 @@ def customer_spend_rank(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_customers_by_city(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
     """Find the accounts that bought the most tickets in each city and year, with all ties."""
+    warehouse = open_warehouse(spark, source)
     totals = (
-        open_warehouse(spark, source)
-        .sales(date=["sale_year"], cinema=["city"], customer=["customer_id"])
+        warehouse.sales(date=["sale_year"], cinema=["city"], customer=["customer_id"])
         .groupBy("city", "sale_year", "customer_id")
         .agg(
             sum_or_zero("tickets_sold").alias("tickets_sold"), sales_or_zero().alias("total_sales")
         )
     )
-    return top_n_per_group(totals, ["city", "sale_year"], "tickets_sold", n, "customer_rank")
+    large = not is_small(warehouse["customer_dt"].select("customer_id"))
+    return top_n_per_group(
+        totals, ["city", "sale_year"], "tickets_sold", n, "customer_rank", large_groups=large
+    )
 
 
 def customer_moving_avg_spend(

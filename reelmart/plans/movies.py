@@ -14,7 +14,7 @@ from reelmart.operators.pagerank import pagerank
 from reelmart.operators.ranking import rank_within
 from reelmart.operators.series import comparable_frame_mean, frame_mean, last_rows, previous_period
 from reelmart.operators.sizing import is_small
-from reelmart.plans.reports import sales_by
+from reelmart.plans.reports import has_many_titles, sales_by
 from reelmart.schema import SALES
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse, open_warehouse
@@ -49,7 +49,7 @@ def weekly_box_office_chart(spark: SparkSession, source: Source, *, n: int = 10)
     totals = sales_by(sales, warehouse["movie_dt"], "week_start_date", "title").select(
         "week_start_date", "title", F.zeroifnull("total_sales").alias("week_sales")
     )
-    large = not is_small(warehouse["movie_dt"].select("title"))
+    large = has_many_titles(warehouse)
     ranked = rank_within(
         totals, ["week_start_date"], "week_sales", "chart_rank", dense=True, large_groups=large
     )

@@ -37,10 +37,8 @@ def director_movie_rank(spark: SparkSession, source: Source, *, age_below: int =
     young = completed_years(F.col("full_date"), F.col("dob")) < age_below
     sales = warehouse.sales(date=["full_date"], customer=["dob"]).where(young)
     totals = sales_by(sales, warehouse["movie_dt"], "director", "title")
-    many_titles = not is_small(warehouse["movie_dt"].select("title"))
-    ranked = rank_within(
-        totals, ["director"], "total_sales", "movie_rank", large_groups=many_titles
-    )
+    large = has_many_titles(warehouse)
+    ranked = rank_within(totals, ["director"], "total_sales", "movie_rank", large_groups=large)
     return in_report_order(ranked, "director", "movie_rank", "title")
 
 
@@ -64,7 +62,8 @@ def top_movies_by_gender(
     wanted = F.col("gender").isin(list(genders))
     sales = warehouse.sales(years=(year, year), customer=["gender"]).where(wanted)
     totals = tickets_by(sales, warehouse["movie_dt"], "gender", "title")
-    top = top_n_per_group(totals, ["gender"], "tickets_sold", n, "movie_rank")
+    large = has_many_titles(warehouse)
+    top = top_n_per_group(totals, ["gender"], "tickets_sold", n, "movie_rank", large_groups=large)
     return in_report_order(top, "gender", "movie_rank", "title")
 
 
@@ -121,6 +120,11 @@ def city_peak_moving_avg(
     )
 
 
+def has_many_titles(warehouse: Warehouse) -> bool:
+    """Whether a group of titles could be too large to rank in one task."""
+    return not is_small(warehouse["movie_dt"].select("title"))
+
+
 def sales_by(sales: DataFrame, dimension: DataFrame, *labels: str) -> DataFrame:
     """``total_sales`` per combination of labels, which may come from the dimension."""
     return total_by_labels(sales, dimension, labels, "total_price", "total_sales", sales_sum)

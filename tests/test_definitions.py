@@ -15,7 +15,8 @@ DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 SIZE_DEPENDENT = """
     director_movie_rank top_movies_by_gender load_transaction_fact wide_sales_mart
     upsert_customer_dim repair_reloaded_customers customer_spend_rank weekly_box_office_chart
-    cast_sales_rank movies_bought_together sales_with_customer_history
+    cast_sales_rank movies_bought_together sales_with_customer_history top_customers_by_city
+    regional_sales_rollup
 """.split()
 
 # Jobs that handle times of day, or values that overflow or fail to parse.

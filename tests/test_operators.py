@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelmart import open_warehouse
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.joins import lookup, star_join
 from reelmart.operators.ordering import latest_per_key, with_row_numbers, with_series_columns
@@ -47,6 +48,12 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_result(spark, as_if
     assert_same(spread, plain)
 
 
+def test_spreading_reads_no_further_fact_columns(spark, as_if_large, sample):
+    genders = open_warehouse(spark, sample).sales(customer=["gender"]).select("gender")
+    plan = physical_plan(genders)
+    assert "_lane" in plan and "ReadSchema: struct<customer_key:bigint>" in plan
+
+
 def test_a_table_is_broadcast_only_within_the_size_limit(spark):
     facts, table = spark.range(10**6), spark.range(1000).withColumn("label", F.lit("x"))
     assert "BroadcastHashJoin" in physical_plan(star_join(facts, {"id": table}))
@@ -113,6 +120,13 @@ def test_a_top_list_longer_than_spark_can_cut_early_is_still_right(spark, scores
         assert_same(top_n_per_group(scores, ["team"], "value", 4, "r"), expected)
 
 
+def test_a_mass_tie_at_the_top_is_kept_whole_and_spread(spark, as_if_large):
+    rows = spark.range(0, 60_000, 1, 32).selectExpr("id", "if(id % 2 = 0, 9, -id) as value")
+    top = top_n_per_group(rows, [], "value", 2, "place", large_groups=True)
+    assert dict(rows_of(top.groupBy("place").count())) == {1: 30_000, 2: 1}
+    assert largest_task_share(top) < 0.3
+
+
 def test_latest_rows_are_picked_before_the_shuffle(scores):
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(scores, ["team"], ["n"]))
 
