@@ -14,7 +14,7 @@ _OTHER_STATEMENT = re.compile(r"\{(\w+)/(\w+)\}")
 
 def sql_definition(job: Callable) -> str | None:
     """The statement that defines the job's result, or None if SQL cannot state it."""
-    package = job.__module__.split(".")[1]
+    package = job.__module__.removeprefix("reelmart.").partition(".")[0]
     return _statement(package, job.__name__) if _file(package, job.__name__).is_file() else None
 
 

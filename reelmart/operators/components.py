@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import Iterations
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     one, other = edges.columns
-    edges = materialize(
+    steps = Iterations()
+    edges = steps.materialize(
         edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .where("high != low")
         .distinct()
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.materialize(_small_star(steps.materialize(_large_star(edges))))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -41,7 +42,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one edge downwards, and tie its other lower neighbours to the lowest."""
-    edges = materialize(edges)
     surplus = F.col("low") != F.col("lowest")
     return (
         lookup(edges, _lowest_neighbours(edges, "high"), ["high"])

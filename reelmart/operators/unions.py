@@ -1,13 +1,17 @@
 """Stacking several DataFrames into one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, with columns matched by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stack_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all parts, with each part's name in a new first column."""
-    labelled = (part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())

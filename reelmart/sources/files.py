@@ -24,6 +24,16 @@ class Location:
         """The last part of the path."""
         return posixpath.basename(self.path)
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this."""
+        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
+
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the files it reads."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)

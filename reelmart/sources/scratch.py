@@ -30,8 +30,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of executors. Unlike a checkpoint it is columnar and has a known
     size, so later steps prune columns and choose joins on facts. It goes when the application ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(scratch_root(spark), "reelmart-step")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return Iterations().materialize(rows)
+
+
+class Iterations:
+    """The stored steps of a loop, each of which is computed from the one before it alone."""
+
+    def __init__(self):
+        self._previous: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next step like :func:`materialize`, and remove the previous one."""
+        spark = rows.sparkSession
+        folder = OwnFolder(scratch_root(spark), "reelmart-step")
+        rows.write.parquet(folder.path)
+        folder.remove_at_exit()
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
