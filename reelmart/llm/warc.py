@@ -30,6 +30,11 @@ _FIELDS = (rb"(?im)^WARC-Record-ID: *(.*?)\r$", rb"(?im)^WARC-Target-URI: *(.*?)
 _HEADER_BYTES = 2**11
 _READ_BYTES = 2**20
 _MEMBER_BYTES = 2**23
+# Hadoop would refuse to read a local file that no longer matches the checksum file beside it.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def write_warc(
@@ -64,15 +69,15 @@ def hash_records(spark: SparkSession, folder: str, *, split_bytes: int = 2**26)
     It has the ``file`` within the folder, the ``offset``, ``length`` and ``sha256`` of the stored
     bytes, and the ``record_id`` and ``url`` if they can be read. Files are cut wherever a gzip
     member or a plain record begins, trusting no stated length. So damage never stops the reading
-    or spreads, and every byte belongs to exactly one row. An empty file is one empty row.
+    or spreads, and every byte belongs to exactly one row. An empty file has none.
 
     Spark reads files of up to ``split_bytes``. Larger ones are split over tasks, which stream
     their part through PyArrow's file systems: local, HDFS, S3 and Google Cloud Storage.
     """
     root = Location(spark, folder).qualified
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    ).withColumn("file", F.substring("path", len(root) + 2, 2**20))
+    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = reader.load(folder, "binaryFile", **_WITHOUT_CHECKSUMS)
+    files = files.withColumn("file", F.substring("path", len(root) + 2, 2**20))
     length = F.col("length")
     whole = files.where(length <= split_bytes).withColumn("begin", F.lit(0).cast("long"))
     parts = (
