@@ -3,25 +3,24 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import sales_or_zero
-from reelmart.models.linear import LinearModel
-from reelmart.operators.series import fill_weeks
+from reelmart.models.linear import fit_linear
+from reelmart.operators.series import fill_weeks, last_rows
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
-# Trailing means that describe a city's level, with their lengths in weeks.
-_LEVELS = {"last_week": 1, "last_month": 4, "last_quarter": 13, "last_half_year": 26}
+_LEVELS = ("last_month", "last_week", "recent_median", "last_quarter", "last_half_year")
 _SEASONAL_WAVES = (1, 2, 3)
-_MIN_TRAINING_WEEKS = 200
 
-# One bulk booking or misdated delivery would dominate the fit and inflate months of forecasts.
-# So the model sees a week as at most this many times a good recent week, plus a small amount.
-_SPIKE_FACTOR = 3
-_SMALL_SALES = 100
+# The prior, which is last month's mean alone, weighs like this many weeks of the whole chain.
+_PRIOR_WEEKS = 3
+# Errors count in proportion to their size, except below about this share of the city's level.
+_SMALL_ERROR = 0.1
+# A first empty week after so many with sales is a closing, and the reverse a reopening.
+_SETTLED_WEEKS = 8
 
 
 def forecast_city_weekly_sales(
@@ -29,31 +28,34 @@ def forecast_city_weekly_sales(
 ) -> DataFrame:
     """Forecast each city's sales one week ahead, for the full weeks of a year kept out of training.
 
-    One regression over all cities corrects last month's mean by the city's other trailing means
-    and by yearly waves. It is fitted on weeks that end before ``test_year``, and a forecast sees
-    only the weeks before its own. With too little history, last month's mean is the forecast.
+    One regression over all cities, on absolute errors, corrects last month's mean by the city's
+    other trailing levels and by yearly waves. The levels start anew when a city closes or reopens.
+    It is fitted on weeks that end before ``test_year``, and a forecast sees only the weeks before
+    its own. The shorter the history, the closer the forecast stays to last month's mean.
     """
     new_year = date(test_year, 1, 1)
-    weeks = materialize(_weeks_with_levels(open_warehouse(spark, source), new_year))
-    monday, base, features = F.col("week_start_date"), F.col("last_month"), _features()
-
-    # The variance of sales grows with their level, so large cities are weighted down.
-    training = weeks.where(F.date_add(monday, 7) <= new_year).withColumns(
-        {
-            "label": F.col("usual_sales") - base,
-            "weight": 1 / (F.col("last_half_year") + _SMALL_SALES),
-        }
+    weeks = materialize(_with_levels(_city_weeks(open_warehouse(spark, source), new_year)))
+    monday, features, level = F.col("week_start_date"), _features(), F.greatest(*_LEVELS)
+    # A week is one observation of the chain, in which cities count by their usual sales.
+    chain = F.sum("last_half_year").over(Window.partitionBy(monday))
+    training = weeks.where((F.date_add(monday, 7) <= new_year) & (F.col("last_half_year") > 0))
+    training = materialize(training.withColumn("weight", F.col("last_half_year") / chain))
+
+    def smoothed_absolute_error(forecast: Column) -> tuple[Column, Column]:
+        error = forecast - F.col("amount")
+        curvature = F.col("weight") / F.hypot(error / level, F.lit(_SMALL_ERROR)) / (level * level)
+        return curvature * error, curvature
+
+    prior = [1, *[0] * (len(features) - 1)]
+    forecast = fit_linear(
+        training, features, smoothed_absolute_error, prior=prior, firmness=_PRIOR_WEEKS
     )
-    forecast = base
-    if training.count() >= _MIN_TRAINING_WEEKS:
-        regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-        forecast = base + LinearModel.fit(regression, training, features).apply(features)
     return weeks.where(monday >= new_year).select(
         "city", monday, "week_sales", F.greatest(forecast, F.lit(0.0)).alias("forecast_sales")
     )
 
 
-def _weeks_with_levels(warehouse: Warehouse, new_year: date) -> DataFrame:
+def _city_weeks(warehouse: Warehouse, new_year: date) -> DataFrame:
     """The weeks of the cities that sold before the test year, up to its last full week."""
     latest_start = new_year.replace(month=12, day=25)
     last_monday = latest_start - timedelta(latest_start.weekday())
@@ -67,14 +69,33 @@ def _weeks_with_levels(warehouse: Warehouse, new_year: date) -> DataFrame:
         .where(F.col("first_sale") < new_year)
         .drop("first_sale")
     )
-    in_order = city.orderBy("week_start_date")
-    before = {name: in_order.rowsBetween(-length, -1) for name, length in _LEVELS.items()}
-    amount = F.greatest(F.col("week_sales").cast("double"), F.lit(0.0))
-    good_week = F.percentile_approx(amount, 0.75).over(before["last_half_year"])
+    return fill_weeks(totals, ["city"], "week_start_date", until=last_monday)
+
+
+def _with_levels(weeks: DataFrame) -> DataFrame:
+    """Add the ``amount`` sold and, to all but a city's first week, its levels up to the week before.
+
+    The longer levels come from quartiles, so that one bulk booking cannot inflate them for months.
+    """
+    in_order = Window.partitionBy("city").orderBy("week_start_date")
+    is_open = F.col("amount") > 0
+    open_weeks = F.count_if(is_open).over(in_order.rowsBetween(-_SETTLED_WEEKS, -1))
+    in_spell = Window.partitionBy("city", "spell").orderBy("week_start_date")
+
+    def last(length: int, aggregate: Column) -> Column:
+        return aggregate.over(last_rows(in_spell, length))
+
+    def usual(length: int) -> Column:
+        quartiles = last(length, F.percentile("amount", [0.25, 0.5, 0.75]))
+        return (quartiles[0] + quartiles[1] + quartiles[2]) / 3
+
+    levels = last(4, F.avg("amount")), F.col("amount"), last(5, F.percentile("amount", 0.5))
     return (
-        fill_weeks(totals, ["city"], "week_start_date", until=last_monday)
-        .withColumn("usual_sales", F.least(amount, good_week * _SPIKE_FACTOR + _SMALL_SALES))
-        .withColumns({name: F.avg("usual_sales").over(frame) for name, frame in before.items()})
+        weeks.withColumn("amount", F.greatest(F.col("week_sales").cast("double"), F.lit(0.0)))
+        .withColumn("turns", open_weeks == F.when(is_open, 0).otherwise(_SETTLED_WEEKS))
+        .withColumn("spell", F.count_if("turns").over(in_order))
+        .withColumns(dict(zip(_LEVELS, (*levels, usual(13), usual(26)), strict=True)))
+        .withColumns({name: F.lag(name).over(in_order) for name in _LEVELS})
         .dropna(subset=list(_LEVELS))
     )
 

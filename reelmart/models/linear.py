@@ -1,35 +1,57 @@
-"""Fitting MLlib's linear models on column expressions, and applying them as one."""
+"""Linear models on column expressions, pulled towards a prior and fitted by Newton steps.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Each step is one aggregation. The prior makes the fit well defined for any number of rows, so the
+same method serves a handful of examples and billions, and without any it gives the prior itself.
+"""
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partial sums arrive in any order. Dropping the last digits makes a refit repeat exactly.
 _DECIMALS = 7
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """A weight per feature and a constant."""
-
-    weights: tuple[float, ...]
-    constant: float
-
-    @classmethod
-    def fit(
-        cls, estimator: Estimator, rows: DataFrame, features: Sequence[Column]
-    ) -> "LinearModel":
-        """Fit the estimator on ``rows``, which must hold its other input columns."""
-        vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-        model = estimator.fit(rows.withColumn("features", vector))
-        weights = model.coefficients.toArray().round(_DECIMALS).tolist()
-        return cls(tuple(weights), round(model.intercept, _DECIMALS))
-
-    def apply(self, features: Sequence[Column]) -> Column:
-        """The weighted sum."""
-        terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
-        return sum(terms, F.lit(self.constant))
+_MAX_STEPS = 25
+# Longer steps can overshoot while the fit is still far off.
+_LONGEST_STEP = 2.0
+
+
+def fit_linear(
+    rows: DataFrame,
+    features: Sequence[Column],
+    loss: Callable[[Column], tuple[Column, Column]],
+    *,
+    prior: Sequence[float],
+    firmness: float,
+    tolerance: float = 0.02,
+) -> Column:
+    """The weighted sum of the features that minimises the loss plus a ridge around ``prior``.
+
+    ``loss`` gives a row's slope and curvature at a prediction. The fit ends with the first step
+    that changes no weight by ``tolerance``.
+    """
+    size = len(features)
+    inputs = rows.withColumns({f"_x{n}": x.cast("double") for n, x in enumerate(features)})
+    sums = [f"sum(_slope * _x{n})" for n in range(size)]
+    sums += [f"sum(_curve * _x{a} * _x{b})" for a, b in combinations_with_replacement(range(size), 2)]
+    weights = np.array(prior, float)
+    for _ in range(_MAX_STEPS):
+        slope, curve = loss(_weighted_sum([F.col(f"_x{n}") for n in range(size)], weights))
+        found = inputs.withColumns({"_slope": slope, "_curve": curve}).selectExpr(*sums).first()
+        totals = np.array([total or 0.0 for total in found])
+        upper = np.zeros((size, size))
+        upper[np.triu_indices(size)] = totals[size:]
+        curvature = upper + np.triu(upper, 1).T + firmness * np.eye(size)
+        step = np.linalg.solve(curvature, totals[:size] + firmness * (weights - prior))
+        length = np.abs(step).max()
+        weights = (weights - step / max(length / _LONGEST_STEP, 1)).round(_DECIMALS)
+        if length < tolerance:
+            break
+    return _weighted_sum(features, weights)
+
+
+def _weighted_sum(features: Sequence[Column], weights: np.ndarray) -> Column:
+    terms = (feature * weight for feature, weight in zip(features, weights.tolist(), strict=True))
+    return sum(terms, F.lit(0.0))

@@ -5,26 +5,23 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.models.linear import LinearModel
+from reelmart.models.linear import fit_linear
 from reelmart.rules import SEED
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
 Point = Sequence[float]
 
-# With fewer returners or leavers than this to learn from, recency alone gives the score.
-_MIN_EXAMPLES = 10
-
 
 def predict_customer_return(spark: SparkSession, source: Source, *, year: int = 2026) -> DataFrame:
     """Score the chance that each customer of the year before ``year`` buys again in it.
 
     A logistic regression learns the same question one year earlier, from recency, frequency and
-    tenure, so no sale of ``year`` affects a score. ``returned`` says what then happened.
+    tenure, so no sale of ``year`` affects a score. ``returned`` says what then happened. The
+    fewer the examples, the closer it stays to a prior in which the chance falls with recency.
     """
     customers = materialize(
         _per_customer(
@@ -36,6 +33,7 @@ def predict_customer_return(spark: SparkSession, source: Source, *, year: int =
     examples = customers.select("then.*").where("last_year > 0")
     recency, purchases = F.col("recency_days"), F.col("purchases")
     features = [
+        F.lit(1),
         recency / 365,
         F.log(recency),
         F.log(purchases),
@@ -43,15 +41,18 @@ def predict_customer_return(spark: SparkSession, source: Source, *, year: int =
         F.log("tenure_days"),
         F.log("last_year") * recency / 365,
     ]
-    outcomes = examples.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    log_odds = 1 - 2 * recency / 365
-    if min(outcomes) >= _MIN_EXAMPLES:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3)
-        labelled = examples.withColumn("label", F.col("returned").cast("double"))
-        log_odds = LinearModel.fit(logistic, labelled, features).apply(features)
-    score = (1 / (1 + F.exp(-log_odds))).alias("return_score")
+
+    def chance(log_odds: Column) -> Column:
+        return 1 / (1 + F.exp(-log_odds))
+
+    def log_loss(log_odds: Column) -> tuple[Column, Column]:
+        expected = chance(log_odds)
+        return expected - F.col("returned").cast("double"), expected * (1 - expected)
+
+    prior = [1, -2, *[0] * (len(features) - 2)]
+    score = chance(fit_linear(examples, features, log_loss, prior=prior, firmness=1))
     current = customers.select("customer_key", "now.*").where("last_year > 0")
-    return current.select("customer_key", purchases, recency, "returned", score)
+    return current.select("customer_key", purchases, recency, "returned", score.alias("return_score"))
 
 
 def segment_customers(

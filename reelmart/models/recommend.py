@@ -17,23 +17,19 @@ from reelmart.plans.movies import online_audiences
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, open_warehouse
 
-# A movie follows the last this many before it, with weights 1, 1/2, 1/3 and so on.
-_MEMORY = 5
-
-# Weights are added as whole multiples of this fraction. Doubles would add up differently in a
-# retried task, and the sort that follows could then lose or repeat a row.
-_PARTS = math.lcm(*range(1, _MEMORY + 1))
-
 
 def recommend_movies(
-    spark: SparkSession, source: Source, *, n: int = 10, hold_out: bool = True
+    spark: SparkSession, source: Source, *, n: int = 10, memory: int = 5, hold_out: bool = True
 ) -> DataFrame:
     """Recommend to each online customer ``n`` movies they have not bought.
 
+    A movie counts as following the last ``memory`` before it, with weights 1, 1/2, 1/3 and so on.
     With ``hold_out``, the latest movie of every customer with three or more is treated as not yet
     bought, so the lists can be judged by whether they contain it.
     """
-    histories = _histories(online_audiences(open_warehouse(spark, source)))
+    if not 2 <= memory <= 16:
+        raise ValueError("memory must be 2 to 16 purchases")
+    histories = _histories(online_audiences(open_warehouse(spark, source)), memory)
     is_latest = F.col("recency") == 1
     held_out = is_latest & F.col("earlier")[1].isNotNull() & F.lit(hold_out)
     training = histories.where(~held_out)
@@ -42,7 +38,7 @@ def recommend_movies(
 
     offered = lookup(
         _places_to_read(histories, contexts, n),
-        _ranked_lists(training),
+        _ranked_lists(training, memory),
         ["after", "place"],
         nulls_match=True,
     )
@@ -58,11 +54,11 @@ def recommend_movies(
     )
 
 
-def _histories(bought: DataFrame) -> DataFrame:
+def _histories(bought: DataFrame, memory: int) -> DataFrame:
     """Each purchase with its ``recency``, 1 for the latest, and the movies just ``earlier``."""
 
     def movies_before(latest_first: WindowSpec) -> dict:
-        steps = range(1, _MEMORY + 1)
+        steps = range(1, memory + 1)
         return {"earlier": F.array(*(F.lead("movie_key", n).over(latest_first) for n in steps))}
 
     histories = with_series_columns(
@@ -70,23 +66,26 @@ def _histories(bought: DataFrame) -> DataFrame:
         ["customer_key"],
         ["age"],
         movies_before,
-        ahead=_MEMORY,
+        ahead=memory,
         number="recency",
     )
     return materialize(histories.drop("age"))
 
 
-def _ranked_lists(training: DataFrame) -> DataFrame:
+def _ranked_lists(training: DataFrame, memory: int) -> DataFrame:
     """The movies that came ``after`` each movie, by ``place``; after null come all movies."""
     share = (F.count("*") / training.count()).alias("score")
     popularity = materialize(training.groupBy("movie_key").agg(share))
-    parts = (_PARTS / (F.col("between") + 1)).cast("long")
+    # Weights are added as whole multiples of one fraction. Doubles would add up differently in a
+    # retried task, and the sort that follows could then lose or repeat a row.
+    whole = math.lcm(*range(1, memory + 1))
+    parts = (whole / (F.col("between") + 1)).cast("long")
     followers = (
         lookup(training, popularity, ["movie_key"])
         .select("movie_key", "score", F.posexplode("earlier").alias("between", "after"))
         .where(F.col("after").isNotNull())
         .groupBy("after", "movie_key")
-        .agg((F.sum(parts) / _PARTS + F.max("score")).alias("score"))
+        .agg((F.sum(parts) / whole + F.max("score")).alias("score"))
     )
     scored = followers.unionByName(popularity, allowMissingColumns=True)
     ranked = with_series_columns(

@@ -15,6 +15,7 @@ from reelmart.models.forecast import forecast_city_weekly_sales
 from reelmart.models.loyalty import predict_customer_return, segment_customers
 from reelmart.models.prices import fit_ticket_price_model
 from reelmart.models.recommend import recommend_movies
+from reelmart.schema import PRICE
 from tests.support import assert_same_rows, query, rows_of, sale, write_warehouse
 
 PURCHASES = """
@@ -70,6 +71,31 @@ def test_forecasts_cover_the_year_and_beat_repeating_last_week(spark, request, w
         assert error <= 0.85 * float(naive)
 
 
+@pytest.mark.parametrize(
+    "kept, price",
+    [
+        ("full_date not between '2025-07-01' and '2025-12-31'", "total_price"),
+        ("full_date not between '2026-03-01' and '2026-08-31'", "total_price"),
+        ("full_date >= '2022-04-01' and is_largest", "total_price"),
+        ("true", "total_price * if(full_date in ('2025-12-01', '2026-03-02'), 5000, 1)"),
+    ],
+    ids=["closed before", "closed during", "one young city", "bulk bookings"],
+)
+def test_forecasts_beat_repeating_last_week_on_uneven_histories(spark, data_dir, kept, price):
+    warehouse = open_warehouse(spark, data_dir / "sf0.1")
+    sales = warehouse.sales(date=["full_date", "week_start_date"], cinema=["city"])
+    largest = sales.agg(F.mode("city")).first()[0]
+    sales = sales.withColumn("is_largest", F.col("city") == largest).where(kept)
+    sales = sales.withColumn("total_price", F.expr(price).cast(PRICE))
+    weeks = rows_of(sales.groupBy("city", "week_start_date").sum("total_price"))
+    week_before = Counter({(city, day + timedelta(7)): total or 0 for city, day, total in weeks})
+    changed = warehouse.replace(transaction_ft=sales.select(*warehouse.facts.columns))
+    rows = rows_of(forecast_city_weekly_sales(spark, changed))
+    error = sum(abs(float(actual) - forecast) for *_, actual, forecast in rows)
+    naive = sum(abs(actual - week_before[city, day]) for city, day, actual, _ in rows)
+    assert error <= 0.95 * float(naive)
+
+
 def test_a_forecast_does_not_depend_on_its_own_week_or_later(spark, sample):
     monday = date(2026, 1, 5)
     full, cut = (
@@ -107,6 +133,20 @@ def test_return_scores_rank_at_least_as_well_as_recency(spark, request, warehous
         assert area_under_curve(scored.return_score, scored.returned) >= baseline - 0.02
 
 
+def test_even_three_examples_move_the_return_scores(spark, tmp_path):
+    def score(*examples):
+        facts = [(9, "2025-06-01"), *examples]
+        source = write_warehouse(
+            tmp_path,
+            customer_dt=[{"customer_key": key} for key in range(10)],
+            transaction_ft=[sale(n, day, customer_key=key) for n, (key, day) in enumerate(facts)],
+        )
+        return predict_customer_return(spark, source).where("customer_key = 9").first().return_score
+
+    came, came_back = ([(key, day) for key in range(3)] for day in ("2024-06-01", "2025-02-01"))
+    assert 0 < score(*came) < score() < score(*came, *came_back) < 1
+
+
 def test_return_scores_do_not_depend_on_the_year_they_predict(spark, sample):
     sources = sample, only_sales_before(spark, sample, date(2026, 1, 1))
     full, cut = (predict_customer_return(spark, source).drop("returned") for source in sources)
@@ -162,20 +202,25 @@ def purchase_histories(folder):
     return training, {key: movies.pop() for key, movies in training.items() if len(movies) >= 3}
 
 
-@pytest.mark.parametrize("warehouse", ["sample", "awkward"])
-def test_recommendations_are_the_best_unseen_movies_and_beat_popularity(spark, request, warehouse):
+@pytest.mark.parametrize("warehouse, memory", [("sample", 5), ("awkward", 5), ("tiny", 3)])
+def test_recommendations_are_the_best_unseen_movies_and_beat_popularity(
+    spark, request, warehouse, memory
+):
+    if warehouse == "tiny":
+        request.getfixturevalue("as_if_large")
     folder = request.getfixturevalue(warehouse)
     training, held_out = purchase_histories(folder)
     audience = Counter(movie for movies in training.values() for movie in movies)
     share = {movie: size / audience.total() for movie, size in audience.items()}
     followed = defaultdict(Counter)
     for movies in training.values():
-        for step in range(1, 6):
+        for step in range(1, memory + 1):
             for earlier, later in zip(movies, movies[step:]):
                 followed[earlier][later] += 1 / step
 
     lists = defaultdict(dict)
-    for customer, rank, movie, score in sorted(rows_of(recommend_movies(spark, folder))):
+    recommended = recommend_movies(spark, folder, memory=memory)
+    for customer, rank, movie, score in sorted(rows_of(recommended)):
         lists[customer][movie] = score
         assert rank == len(lists[customer])
     assert set(lists) <= set(training)
