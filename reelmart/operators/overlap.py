@@ -1,10 +1,12 @@
 """Which items share groups: movies their customers, actors their casts.
 
 Pairing up the members of a group costs its size squared, which one giant group makes hopeless.
-So the largest groups are never expanded. Each item instead gets a *signature*, a bit per giant
-group it is in. Items of one signature are interchangeable as far as those groups go, and two
-signatures share as many giant groups as bits. Only the ordinary groups are paired, in tiles of
-bounded size. Nothing is capped or sampled: every overlap is counted in exactly one of the ways.
+So only ordinary groups are paired item by item. Items that are in exactly the same giant groups
+form a *kind*, and are interchangeable as far as those groups go. Kinds are compared instead, in
+tiles of bounded size, and the comparisons are reduced before anything is shuffled or stored.
+
+Nothing is capped or sampled. In the worst case, many giant groups that overlap at random, every
+item is its own kind, and the comparisons take time quadratic in the groups' sizes.
 """
 
 from dataclasses import dataclass
@@ -13,15 +15,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.operators.ordering import with_row_numbers
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 GIANT_FROM = 500
 
-_SIGNATURE_BITS = 63
+_MASK_BITS = 63
 _TILE_MEMBERS = 500
 
 
+@dataclass(frozen=True)
+class Giants:
+    """The giant groups, numbered from the largest.
+
+    ``members`` gives each ``item`` in any of them its ``kind``, named after its lowest item.
+    ``strips`` lists each ``group`` with its kinds, as ``item``, and their ``signature``: a bit
+    ``mask`` for the first 63 groups and a sorted list of the ``further`` ones.
+    """
+
+    members: DataFrame
+    strips: DataFrame
+
+    def meetings(self, values: DataFrame | None = None) -> DataFrame:
+        """Each ``kind`` with every ``other`` that it meets, itself too, and how many are ``shared``.
+
+        Given ``values`` (kind, value), a row also has the other's ``value``. A pair appears only in
+        its first common group, so the rows need no shuffle to become distinct.
+        """
+        others = self.strips
+        if values is not None:
+            others = others.join(values.withColumnRenamed("kind", "item"), "item")
+        mask, further = _common_groups()
+        first = F.when(mask != 0, F.bit_count(mask.bitwiseXOR(mask - 1)) - 1).otherwise(further[0])
+        return (
+            _tiles(self.strips, others)
+            .where(F.col("group") == first)
+            .withColumns({"kind": F.col("item"), "shared": _shared_giants()})
+        )
+
+    def totals_met(self, values: DataFrame) -> DataFrame:
+        """Per ``item``, the sum of ``value`` over all members it meets, itself included.
+
+        ``values`` has a row of ``kind`` and ``value`` for each member.
+        """
+        total = F.sum("value").alias("value")
+        met = self.meetings(values.groupBy("kind").agg(total)).groupBy("kind").agg(total)
+        return lookup(self.members, met, ["kind"]).select("item", "value")
+
+
 @dataclass(frozen=True)
 class Overlaps:
     """The overlaps among items, split by the size of the groups they come from."""
@@ -29,48 +71,32 @@ class Overlaps:
     # ``item < other`` that meet in an ordinary group: how many ``ordinary`` and ``giant`` groups
     # they share.
     pairs: DataFrame
-    # The ``signature`` of each ``item`` in a giant group; None if there is no such group.
-    signatures: DataFrame | None
-
-    def signature_pairs(self) -> DataFrame:
-        """Each ``signature`` with every ``other_signature`` it meets, itself too, and how often."""
-        distinct = self.signatures.select(F.col("signature").alias("item")).distinct()
-        bits = distinct.withColumn(
-            "group", F.explode(F.sequence(F.lit(0), F.lit(_SIGNATURE_BITS - 1)))
-        )
-        members = materialize(bits.where(F.getbit("item", "group") == 1))
-        return (
-            both_ways(_pair_up(members.withColumn("signature", F.lit(0))).select("item", "other"))
-            .unionByName(distinct.withColumn("other", F.col("item")))
-            .select(
-                F.col("item").alias("signature"),
-                F.col("other").alias("other_signature"),
-                _common_bits("item", "other").alias("shared"),
-            )
-        )
+    giants: Giants | None
 
 
 def find_overlaps(members: DataFrame, giant_from: int = GIANT_FROM) -> Overlaps:
     """The overlaps in a stored table of distinct, whole-numbered ``group`` and ``item`` pairs."""
-    largest = (
-        members.groupBy("group")
-        .count()
-        .where(F.col("count") >= giant_from)
-        .orderBy(F.desc("count"), "group")
-        .limit(_SIGNATURE_BITS)
+    large = materialize(members.groupBy("group").count().where(F.col("count") >= giant_from))
+    no_giants = _signature(F.lit(0).cast("long"), F.array().cast("array<long>"))
+    if large.isEmpty():
+        return Overlaps(_pair_up(members.withColumn("signature", no_giants)), None)
+
+    numbers = with_row_numbers(large, [F.desc("count"), "group"], "number").drop("count")
+    members, number = materialize(lookup(members, numbers, ["group"], "left")), F.col("number")
+    in_giants = members.where(number.isNotNull())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+    mask = F.bit_or(F.when(number < _MASK_BITS, bit).otherwise(0))
+    further = F.sort_array(F.collect_list(F.when(number >= _MASK_BITS, number)))
+    signatures = materialize(in_giants.groupBy("item").agg(_signature(mask, further)))
+    kinds = materialize(signatures.groupBy("signature").agg(F.min("item").alias("kind")))
+    examples = lookup(in_giants, kinds.withColumnRenamed("kind", "item"), ["item"])
+    giants = Giants(
+        materialize(lookup(signatures, kinds, ["signature"]).select("item", "kind")),
+        materialize(_in_strips(examples.select(number.alias("group"), "item", "signature"), 1)),
     )
-    giants = [row["group"] for row in largest.collect()]
-    if not giants:
-        return Overlaps(_pair_up(members.withColumn("signature", F.lit(0))), None)
-
-    in_giant = F.col("group").isin(giants)
-    place = (F.array_position(F.lit(giants), F.col("group")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    signatures = materialize(
-        members.where(in_giant).groupBy("item").agg(F.bit_or(bit).alias("signature"))
-    )
-    ordinary = lookup(members.where(~in_giant), signatures, ["item"], "left")
-    return Overlaps(_pair_up(materialize(ordinary.fillna({"signature": 0}))), signatures)
+    ordinary = lookup(members.where(number.isNull()).drop("number"), signatures, ["item"], "left")
+    ordinary = ordinary.withColumn("signature", F.coalesce("signature", no_giants))
+    return Overlaps(_pair_up(materialize(ordinary)), giants)
 
 
 def top_partners(overlaps: Overlaps, k: int, min_shared: int) -> DataFrame:
@@ -81,23 +107,20 @@ def top_partners(overlaps: Overlaps, k: int, min_shared: int) -> DataFrame:
     shared = (F.col("ordinary") + F.col("giant")).alias("shared")
     enough = F.col("shared") >= min_shared
     best = _best(both_ways(overlaps.pairs.select("item", "other", shared).where(enough)), "item", k)
-    if overlaps.signatures is None:
+    if overlaps.giants is None:
         return best
 
-    # Through giant groups alone, only the lowest items of a signature can be anyone's best. One
+    # Through giant groups alone, only the lowest items of the best kinds can be anyone's best. One
     # more than k is kept throughout, because an item may find itself among them.
-    lowest = overlaps.signatures.select(
-        F.col("signature").alias("other_signature"), F.col("item").alias("other")
-    )
-    lowest = _best(lowest.withColumn("shared", F.lit(0)), "other_signature", k + 1)
-    offered = overlaps.signature_pairs().where(enough).join(
-        lowest.select("other_signature", "other"), "other_signature"
-    )
-    per_signature = _best(offered, "signature", k + 1).select("signature", "other", "shared")
-    through_giants = lookup(overlaps.signatures, materialize(per_signature), ["signature"])
+    members = overlaps.giants.members
+    met = overlaps.giants.meetings().select("kind", "other", "shared").where(enough)
+    best_kinds = _best(met, "kind", k + 1).select("kind", F.col("other").alias("of_kind"), "shared")
+    lowest = _best(members.toDF("other", "of_kind").withColumn("shared", F.lit(0)), "of_kind", k + 1)
+    offered = lookup(materialize(best_kinds), lowest.select("of_kind", "other"), ["of_kind"])
+    per_kind = materialize(_best(offered, "kind", k + 1).select("kind", "other", "shared"))
     candidates = (
         best.drop("rank")
-        .unionByName(through_giants.where("item != other").drop("signature"))
+        .unionByName(lookup(members, per_kind, ["kind"]).where("item != other").drop("kind"))
         .groupBy("item", "other")
         .agg(F.max("shared").alias("shared"))
     )
@@ -116,36 +139,52 @@ def _best(pairs: DataFrame, per: str, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _common_bits(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other))).cast("long")
+def _signature(mask: Column, further: Column) -> Column:
+    return F.struct(mask.alias("mask"), further.alias("further")).alias("signature")
+
+
+def _common_groups() -> tuple[Column, Column]:
+    """The two parts of the signature of the giant groups that hold both sides of a pair."""
+    own, other = F.col("signature"), F.col("other_signature")
+    listed = F.array_intersect(own["further"], other["further"])
+    further = F.when(F.size(own["further"]) > 0, listed).otherwise(own["further"])
+    return own["mask"].bitwiseAND(other["mask"]), further
+
+
+def _shared_giants() -> Column:
+    mask, further = _common_groups()
+    return (F.bit_count(mask) + F.size(further)).cast("long")
 
 
 def _pair_up(members: DataFrame) -> DataFrame:
-    """Count the groups of each pair. A group is cut into strips; each two of them form a tile."""
+    """Count the groups of each pair."""
+    strips = _in_strips(members, 2)
+    return (
+        _tiles(strips, strips)
+        .where("item < other")
+        .groupBy("item", "other")
+        .agg(F.count("*").alias("ordinary"), F.max(_shared_giants()).alias("giant"))
+    )
+
+
+def _in_strips(members: DataFrame, least: int) -> DataFrame:
+    """Cut each group of at least ``least`` into ``strips``, and give each member its ``own``."""
     strips = (
         members.groupBy("group")
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= least)
         .select("group", F.ceil(F.col("count") / _TILE_MEMBERS).alias("strips"))
     )
-    sided = lookup(members, strips, ["group"]).select(
-        "group",
-        F.pmod(F.xxhash64("item"), "strips").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("facing"),
-        "item",
-        "signature",
-    )
+    return lookup(members, strips, ["group"]).withColumn("own", F.pmod(F.xxhash64("item"), "strips"))
+
+
+def _tiles(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each ``item`` beside each ``other`` of its group. A task gets two strips at a time."""
+    facing = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    left = members.withColumn("column", facing).withColumnRenamed("own", "row")
+    mirrored = {"own": "column", "item": "other", "signature": "other_signature"}
+    right = others.withColumn("row", facing).withColumnsRenamed(mirrored).drop("strips")
     tile = ["group", "row", "column"]
     # A fixed partition count, because Spark would size the tasks by their input, not their output.
     tasks = shuffle_partitions(members.sparkSession)
-    left = sided.toDF("group", "row", "column", "item", "signature").repartition(tasks, *tile)
-    right = sided.toDF("group", "column", "row", "other", "other_signature")
-    return (
-        left.join(right.hint("shuffle_hash"), tile)
-        .where("item < other")
-        .groupBy("item", "other")
-        .agg(
-            F.count("*").alias("ordinary"),
-            F.max(_common_bits("signature", "other_signature")).alias("giant"),
-        )
-    )
+    return left.repartition(tasks, *tile).join(right.hint("shuffle_hash"), tile)

@@ -1,83 +1,52 @@
 """PageRank on the graph in which items are neighbours if they share a group."""
 
-from contextlib import ExitStack
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup, repeated_lookup
-from reelmart.operators.overlap import Overlaps, both_ways
-from reelmart.sources.scratch import materialize
+from reelmart.operators.overlap import Giants, Overlaps, both_ways
+from reelmart.sources.scratch import Iterations, materialize
 
 # Scores are stored this often, which bounds both the plan and what a lost executor costs.
 _ITERATIONS_PER_SAVE = 5
 
 
 def pagerank(items: DataFrame, overlaps: Overlaps, iterations: int, damping: float) -> DataFrame:
-    """Add ``degree`` and ``score`` to stored ``items``, whose ``item`` column must be positive.
+    """Add ``degree`` and ``score`` to a stored table of each ``item``.
 
     Scores start even and add up to 1. Items without neighbours give theirs to everyone. They all
-    have the same score at every step, so that part is one number and needs no job.
+    have the same score at every step, so that part is one number and needs no job. Links are stored
+    only for neighbours who share no giant group. Within those, totals pass from kind to kind.
     """
-    hops = [materialize(links) for links in _hops(overlaps)]
-    degrees = materialize(_degrees(hops))
+    giants = overlaps.giants
+    links = materialize(both_ways(overlaps.pairs.where("giant = 0").select("item", "other")))
+    # An item's number of neighbours is what reaches it when everyone sends 1.
+    ones = (rows.withColumn("value", F.lit(1)) for rows in (links, items))
+    degrees = materialize(_arriving(*ones, giants).withColumnRenamed("value", "degree"))
     size = max(items.count(), 1)
     isolated = size - degrees.count()
-    share = (F.col("weight") / F.col("degree")).alias("weight")
-    hops[0] = lookup(hops[0], degrees, ["item"]).select("item", "other", share)
 
-    base = 1 / size
-    scores = degrees.select("item", F.lit(base).alias("value"))
-    with ExitStack() as cached:
-        steps = [cached.enter_context(repeated_lookup(links, "item")) for links in hops]
+    base, saved = 1 / size, Iterations()
+    scores = degrees.select("item", F.lit(base).alias("score"))
+    share = F.col("score") / F.col("degree")
+    with repeated_lookup(lookup(links, degrees, ["item"]), "item") as follow_links:
         for done in range(1, iterations + 1):
-            for follow_links in steps:
-                scores = _arriving(follow_links(scores))
+            senders = follow_links(scores), scores.join(degrees, "item")
+            arrived = _arriving(*(rows.withColumn("value", share) for rows in senders), giants)
             base = (1 - damping + damping * isolated * base) / size
-            scores = scores.withColumn("value", F.col("value") * damping + base)
-            if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
-                scores = materialize(scores)
-    connected = degrees.join(scores.withColumnRenamed("value", "score"), "item")
+            scores = arrived.select("item", (F.col("value") * damping + base).alias("score"))
+            # With giants, an iteration reads the scores in three places.
+            if giants or done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = saved.materialize(scores)
+    connected = degrees.join(scores, "item")
     return items.join(connected, "item", "left").fillna({"degree": 0, "score": base})
 
 
-def _arriving(sent: DataFrame) -> DataFrame:
-    """The weighted sum of the values that links carry to each item."""
-    total = F.sum(F.col("value") * F.col("weight"))
-    return sent.groupBy(F.col("other").alias("item")).agg(total.alias("value"))
-
-
-def _degrees(hops: list[DataFrame]) -> DataFrame:
-    """An item's number of neighbours is what reaches it when everyone sends 1."""
-    received = _arriving(hops[0].withColumn("value", F.lit(1)))
-    for links in hops[1:]:
-        received = _arriving(lookup(links, received, ["item"]))
-    return received.withColumnRenamed("value", "degree")
-
-
-def _hops(overlaps: Overlaps) -> list[DataFrame]:
-    """Links from ``item`` to ``other`` that, followed in turn, reach each neighbour exactly once.
-
-    Members of giant groups are not linked to each other. They report to a hub for each signature
-    they meet, which passes the total on to its own members, less what each reported itself.
-    """
-    direct = _links(both_ways(overlaps.pairs.where("giant = 0")), "item", "other")
-    members = overlaps.signatures
-    if members is None:
-        return [direct]
-    direct = materialize(direct)
-    met = lookup(members, materialize(overlaps.signature_pairs()), ["signature"])
-    to_hubs = _links(met, "item", -F.col("other_signature"))
-    own_report = _links(members, "item", "item", weight=-1)
-    from_hubs = _links(members, -F.col("signature"), "item")
-    everyone = direct.select("item").union(members.select("item")).distinct()
-    return [
-        direct.union(to_hubs).union(own_report),
-        from_hubs.union(_links(everyone, "item", "item")),
-    ]
-
-
-def _links(
-    rows: DataFrame, source: str | Column, target: str | Column, weight: int = 1
-) -> DataFrame:
-    return rows.select(source, target, F.lit(weight)).toDF("item", "other", "weight")
+def _arriving(links: DataFrame, senders: DataFrame, giants: Giants | None) -> DataFrame:
+    """Per item, the sum of its neighbours' ``value``, which both tables give for each ``item``."""
+    received = links.select(F.col("other").alias("item"), "value")
+    if giants:
+        members = giants.members.join(senders, "item")
+        own = members.select("item", -F.col("value"))
+        received = received.union(giants.totals_met(members)).union(own)
+    return received.groupBy("item").agg(F.sum("value").alias("value"))

@@ -149,8 +149,10 @@ def movies_bought_together(
     """
     bought = online_audiences(open_warehouse(spark, source))
     members = materialize(bought.select("customer_key", "movie_key").toDF("group", "item"))
+    # A movie with fewer customers than that can share too few with any other.
+    audience = materialize(members.groupBy("item").count().where(F.col("count") >= min_shared))
+    members = materialize(lookup(members, audience.select("item"), ["item"]))
     partners = materialize(top_partners(find_overlaps(members, giant_from), k, min_shared))
-    audience = members.groupBy("item").count()
     sizes = {"item": audience.toDF("item", "size"), "other": audience.toDF("other", "other_size")}
     either = F.col("size") + F.col("other_size") - F.col("shared")
     return star_join(partners, sizes).select(

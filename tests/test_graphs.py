@@ -1,8 +1,8 @@
 """Components, overlaps and PageRank against brute force."""
 
 import random
-from collections import defaultdict
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     frame,
+    physical_plan,
     query,
     rows_of,
     write_warehouse,
@@ -49,15 +50,37 @@ def test_centrality_matches_brute_force(spark, sample):
 
 
 @pytest.mark.parametrize("warehouse", ["awkward", "empty"])
-def test_centrality_with_odd_casts_and_with_none(spark, request, warehouse):
+def test_centrality_with_odd_casts_and_with_none(spark, as_if_large, request, warehouse):
     folder = request.getfixturevalue(warehouse)
     result = cast_network_rank(spark, folder, iterations=3)
     assert_same_rows(rows_of(result), brute_force_centrality(folder, 3))
 
 
-def test_centrality_is_the_same_when_overlapping_casts_count_as_giant(spark, tmp_path):
-    chance = random.Random(8)
-    casts = [chance.sample(range(60), chance.choice([1, 2, 3, 25])) for _ in range(30)]
+def overlapping_groups(giants):
+    """That many groups of 12 and twenty small ones, drawn from 60 items."""
+    chance = random.Random(giants)
+    return [chance.sample(range(60), size) for size in [12] * giants + [1, 2, 3, 3] * 5]
+
+
+@pytest.mark.parametrize("giants", [4, 20, 70])
+def test_partners_match_brute_force_among_overlapping_giants(spark, giants):
+    groups = overlapping_groups(giants)
+    shared = Counter(pair for group in groups for pair in permutations(group, 2))
+    expected = []
+    for item in range(60):
+        partners = sorted((-n, other) for (one, other), n in shared.items() if one == item and n > 1)
+        expected += [(item, other, -n, rank) for rank, (n, other) in enumerate(partners[:3], 1)]
+    rows = [(number, item) for number, group in enumerate(groups) for item in group]
+    overlaps = overlap.find_overlaps(frame(spark, rows, "group long, item long"), giant_from=10)
+    assert_same_rows(rows_of(overlap.top_partners(overlaps, k=3, min_shared=2)), expected)
+    meetings = overlaps.giants.meetings().select("kind", "other")
+    assert "Aggregate" not in physical_plan(meetings)
+    assert max(Counter(rows_of(meetings)).values()) == 1
+
+
+@pytest.mark.parametrize("giants", [4, 20, 70])
+def test_centrality_is_the_same_when_overlapping_casts_count_as_giant(spark, tmp_path, giants):
+    casts = overlapping_groups(giants)
     movies = [
         {"movie_key": key, "movie_cast": ", ".join(f"Actor {n}" for n in cast)}
         for key, cast in enumerate([*casts, casts[0], [99]])
