@@ -13,9 +13,24 @@ from reelmart import open_warehouse
 from reelmart.plans.audits import fact_rule_audit, foreign_key_audit
 from reelmart.plans.suite import run_report_suite
 from reelmart.schema import DIMENSION_KEYS
-from reelmart.synthetic import domains, generate, tables
+from reelmart.synthetic import generate, tables
 from tests.support import assert_matches_definition, assert_same_rows, files_under, query, rows_of
 
+# The values that a generated warehouse is meant to have, spelled out apart from the generator's.
+GENRES = "Action Comedy Drama Sci-Fi Horror Romance Thriller Animation".split()
+COUNTRIES = "USA UK France India Korea Japan Canada Egypt".split()
+LANGUAGES = "English Spanish French Arabic Hindi Korean Japanese".split()
+STARS = [f"Star {letter}" for letter in "ABCDE"]
+RELEASE_RANGE = date(2000, 1, 1), date(2026, 12, 31)
+BROWSERS = "Chrome Safari Firefox Edge Opera Brave".split()
+ONLINE_PAYMENTS = "Card ApplePay GooglePay PayPal".split()
+TICKET_SHARES = {1: 55, 2: 25, 3: 10, 4: 6, 5: 3, 6: 1}
+PROMOTION_TYPES = "None Student Weekend Holiday Member BOGO".split()
+PLACES = """
+    New York NY, Los Angeles CA, Chicago IL, Houston TX, Phoenix AZ, Philadelphia PA,
+    San Antonio TX, San Diego CA, Dallas TX, San Jose CA, Austin TX, Jacksonville FL
+"""
+
 
 def assert_distribution(values, weights):
     """Only the weighted values occur, each within five deviations plus ten of its expectation."""
@@ -59,17 +74,18 @@ def test_movies(spark, empty):
     columns = generate.generate_movie_dim(spark, empty, rows=40_000).toArrow().to_pydict()
     assert columns["movie_key"] == columns["movie_id"] == list(range(1, 40_001))
     assert_distribution(
-        zip(columns["genre"], columns["country"]), product(domains.GENRES, domains.COUNTRIES)
+        zip(columns["genre"], columns["country"]), product(GENRES, COUNTRIES)
     )
     assert_distribution(
-        zip(columns["star"], columns["language"]), product(domains.STARS, domains.LANGUAGES)
+        zip(columns["star"], columns["language"]), product(STARS, LANGUAGES)
     )
     assert_distribution(columns["director"], [f"Director {n + 1}" for n in range(400)])
     assert_distribution((len(cast.split(", ")) for cast in columns["movie_cast"]), range(2, 7))
     assert_distribution(
-        (day.year for day in columns["release_date"]), years_of_days(*domains.RELEASE_RANGE)
+        (day.year for day in columns["release_date"]), years_of_days(*RELEASE_RANGE)
     )
     assert all(re.fullmatch(r"[A-Z][a-z]+ [A-Z][a-z]+", title) for title in columns["title"])
+    assert len(set(columns["title"])) > 39_900
 
 
 def test_transactions_over_dimensions_whose_keys_have_holes(spark, awkward):
@@ -86,11 +102,11 @@ def test_transactions_over_dimensions_whose_keys_have_holes(spark, awkward):
         product(set(columns["movie_key"]), set(columns["cinema_key"])),
     )
 
-    online = dict.fromkeys(product([True], domains.BROWSERS, domains.ONLINE_PAYMENTS), 0.45 / 24)
+    online = dict.fromkeys(product([True], BROWSERS, ONLINE_PAYMENTS), 0.45 / 24)
     offline = {(False, None, "Cash"): 0.275, (False, None, "Card"): 0.275}
     channels = zip(columns["is_online"], columns["browser"], columns["paymethod"])
     assert_distribution(channels, online | offline)
-    assert_distribution(columns["tickets_sold"], domains.TICKET_SHARES)
+    assert_distribution(columns["tickets_sold"], TICKET_SHARES)
 
     prices = [float(total) / n for total, n in zip(columns["total_price"], columns["tickets_sold"])]
     assert min(prices) == 6 and max(prices) <= 30
@@ -125,9 +141,8 @@ def test_transactions_need_keys_to_draw_from(spark, empty):
 
 
 def test_cinemas_promotions_and_showings(generated):
-    assert_distribution(
-        query(generated, "select city, state from cinema_dt"), list(domains.CITY_STATES.items())
-    )
+    places = [tuple(place.strip().rsplit(" ", 1)) for place in PLACES.split(",")]
+    assert_distribution(query(generated, "select city, state from cinema_dt"), places)
     cinemas = """
         select min(hall_capacity), max(hall_capacity),
                bool_and(cinema_name = 'Cinema ' || cinema_id)
@@ -136,7 +151,7 @@ def test_cinemas_promotions_and_showings(generated):
     assert query(generated, cinemas) == [(80, 350, True)]
 
     promotions = query(generated, "select promotion_type, discount from promotion_dt")
-    assert_distribution((kind for kind, _ in promotions), domains.PROMOTION_TYPES)
+    assert_distribution((kind for kind, _ in promotions), PROMOTION_TYPES)
     assert all(off == 0 if kind == "None" else 5 <= off <= 35 for kind, off in promotions)
 
     showings = query(
