@@ -2,14 +2,17 @@
 
 from reelmart.loads import (
     accounts,
+    compaction,
     database,
     dimensions,
     extracts,
     fact_text,
     full,
+    members,
     placeholders,
     purchases,
     resumable,
+    update,
     weekly,
 )
 from reelmart.models import forecast, loyalty, prices, recommend
@@ -69,6 +72,9 @@ TOPICS = {
         extracts.sample_warehouse,
     ),
     "Upkeep": (
+        update.update_warehouse,
+        members.extend_date_dim,
+        members.add_dimension_members,
         fact_text.preview_fact_corrections,
         fact_text.merge_fact_corrections,
         accounts.upsert_customer_dim,
@@ -77,6 +83,7 @@ TOPICS = {
         accounts.repair_reloaded_customers,
         placeholders.add_placeholder_members,
         weekly.refresh_weekly_sales,
+        compaction.compact_fact_table,
     ),
     "Audits": (
         audits.table_row_counts,

@@ -6,7 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from reelmart.catalog import JOBS, TOPICS
 from reelmart.loads.database import open_database
 from reelmart.session import build_session
-from reelmart.sources.jdbc import Database
+from reelmart.sources.jdbc import CONNECTIONS, Database
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
@@ -25,8 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.pop("job")]
     output, show = arguments.pop("output"), arguments.pop("show")
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
+    connections = arguments.pop("source_connections")
     if arguments.get("source", "").startswith("jdbc:"):
-        arguments["source"] = open_database(spark, Database.from_environment(arguments["source"]))
+        database = Database.from_environment(arguments["source"], connections=connections)
+        arguments["source"] = open_database(spark, database)
     try:
         result = job(spark, **arguments)
         if output:
@@ -81,13 +83,14 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     options = command.add_argument_group("running")
     options.add_argument("--output", help="save the result to this new Parquet folder")
     options.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+    options.add_argument("--source-connections", type=int, default=CONNECTIONS, metavar="N")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
     options.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
 
 def _how_to_read(annotation) -> dict:
     if get_origin(annotation) is UnionType:
-        (annotation,) = set(get_args(annotation)) - {NoneType}
+        annotation = get_args(annotation)[0]
     kind, parts = get_origin(annotation) or annotation, get_args(annotation)
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}

@@ -1,46 +1,46 @@
 """Keeping the customer dimension right: merging the feed, dating its versions, undoing reloads."""
 
-from pyspark.sql import DataFrame, Row, SparkSession, WindowSpec
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.functions.money import sales_or_zero
+from reelmart.loads.dimensions import prepare_customers
 from reelmart.loads.full import require_no_facts
+from reelmart.loads.maintained import maintained_dimension, with_next_keys
 from reelmart.operators.asof import as_of_day_join
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers, with_series_columns
-from reelmart.schema import FACT, SOURCE_SCHEMAS
+from reelmart.plans.audits import require_same_totals
+from reelmart.rules import AS_OF
+from reelmart.schema import FACT, KEY
 from reelmart.sources.parquet import write_table
 from reelmart.sources.scratch import materialize, output_folder
-from reelmart.sources.snapshots import SnapshotTable, key_ranges
 from reelmart.warehouse import Source, open_warehouse
 
 DETAILS = ("name", "dob", "address", "gender")
 HISTORY = "customer_history"
 REJECTED = "rejected_customer_records"
 
-_CUSTOMER = SOURCE_SCHEMAS["customer_dt"]
-
 
 def upsert_customer_dim(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Merge the customer feed into the customer dimension, in one commit.
 
-    A new target starts from the source's customers. An account's latest record overwrites the
-    details of all its rows, and new accounts get the next keys in the order of their ids. Records
-    without an account go to ``rejected_customer_records``. ``outcome`` says what this merge did to
-    a row and is not stored.
+    A target without customers starts from the source's. An account's latest record overwrites the
+    details of all its rows, and new accounts get the next keys in the order of their ids. In a
+    loaded warehouse, records are first prepared as the load prepares customers. Records without an
+    account go to ``rejected_customer_records``. ``outcome`` says what this merge did to a row and
+    is not stored.
     """
     target = output_folder(spark, target)
     warehouse = open_warehouse(spark, source)
-    table = SnapshotTable(spark, f"{target}/customer_dt", _CUSTOMER, key_ranges("customer_key"))
-    if not table.version:
-        table.replace(warehouse["customer_dt"])
-
+    table = maintained_dimension(spark, target, "customer_dt", warehouse)
     feed = warehouse["customer_feed"]
     has_account = F.col("customer_id").isNotNull()
     write_table(feed.where(~has_account), target, REJECTED)
-    changes = materialize(_changed_rows(table.read(), feed.where(has_account)))
+    changes = materialize(_changed_rows(table.read(), feed.where(has_account), as_of))
     table.upsert(changes, "customer_key")
     outcomes = changes.select("customer_key", "outcome")
     return table.read().join(outcomes, "customer_key", "left").fillna({"outcome": "kept"})
@@ -60,15 +60,20 @@ def customer_dim_history(
 def sales_with_customer_history(spark: SparkSession, source: Source) -> DataFrame:
     """Tie each sale to the version of its customer's details that held at the end of that day.
 
-    The version and its details are null for sales from before the account's first record.
+    Until an account's first record in the feed, and for accounts without any, that is version 0:
+    the details stored in the dimension.
     """
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.sales(date=["full_date"], customer=["customer_id"]).select(
-        "transaction_id", "full_date", "total_price", "customer_id"
-    )
+    version = ["version_no", *DETAILS]
+    stored = F.struct(F.lit(0).cast("long").alias("version_no"), *DETAILS).alias("stored")
+    sale = ["transaction_id", "full_date", "total_price", "customer_id"]
+    sales = warehouse.sales(date=["full_date"], customer=["customer_id", stored])
     versions = customer_versions(warehouse["customer_feed"]).drop("valid_to", "is_current")
-    tied = as_of_day_join(sales, versions, "customer_id", "full_date", "valid_from")
-    return tied.select(*sales.columns, "version_no", *DETAILS)
+    tied = as_of_day_join(
+        materialize(sales.select(*sale, "stored")), versions, "customer_id", "full_date", "valid_from"
+    )
+    held = F.when(F.isnull("version_no"), F.col("stored")).otherwise(F.struct(*version))
+    return tied.withColumn("held", held).select(*sale, "held.*")
 
 
 def repair_reloaded_customers(
@@ -95,10 +100,7 @@ def repair_reloaded_customers(
     write_table(_rekeyed(fates.where("survives"), customers), target, "customer_dt")
     repointed = lookup(facts, fates.select("customer_key", "new_key"), ["customer_key"], "left")
     stored = write_table(_rekeyed(repointed, facts), target, FACT)
-
-    before, after = _control_totals(facts), _control_totals(stored)
-    if before != after:
-        raise RuntimeError(f"the repair changed the fact table from {before} to {after}")
+    require_same_totals(facts, stored)
 
     carried = facts.groupBy("customer_key").agg(F.count("*").alias("fact_rows"))
     return (
@@ -123,11 +125,10 @@ def customer_versions(feed: DataFrame) -> DataFrame:
     def closes(account: WindowSpec) -> dict:
         return {"valid_to": F.lead("changed_at").over(account)}
 
-    compared = with_series_columns(records, ["customer_id"], ["changed_at"], differs, back=1)
-    openers = compared.where("opens_version")
-    versions = with_series_columns(
-        openers, ["customer_id"], ["changed_at"], closes, ahead=1, number="version_no"
-    )
+    series = ["customer_id"], ["changed_at"]
+    compared = with_series_columns(records, *series, differs, back=1, like=dated)
+    openers = materialize(compared.where("opens_version"))
+    versions = with_series_columns(openers, *series, closes, ahead=1, number="version_no")
     return versions.select(
         "customer_id",
         "version_no",
@@ -138,26 +139,20 @@ def customer_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _changed_rows(stored: DataFrame, feed: DataFrame) -> DataFrame:
+def _changed_rows(stored: DataFrame, feed: DataFrame, as_of: date) -> DataFrame:
     """The dimension rows that the feed updates or inserts, with their ``outcome``."""
     latest = latest_per_key(feed, ["customer_id"], ["changed_at", "change_id"])
-    latest = materialize(latest.select("customer_id", *DETAILS))
+    if "age_group" in stored.columns:
+        latest = prepare_customers(latest.withColumn("customer_key", F.lit(None).cast(KEY)), as_of)
+    latest = materialize(latest.select(*stored.drop("customer_key").columns))
 
     before = stored.select("customer_key", "customer_id", F.struct(*DETAILS).alias("before"))
     updated = lookup(before, latest, ["customer_id"]).where(F.struct(*DETAILS) != F.col("before"))
-
-    unseen = latest.join(stored.select("customer_id").distinct(), "customer_id", "left_anti")
-    last_key = stored.agg(F.max("customer_key")).first()[0] or 0
-    inserted = with_row_numbers(unseen, ["customer_id"], "customer_key", start=last_key + 1)
-
-    return updated.select(*_CUSTOMER.names, F.lit("updated").alias("outcome")).unionByName(
-        inserted.select(*_CUSTOMER.names, F.lit("inserted").alias("outcome"))
+    inserted = with_next_keys(latest, stored, "customer_id")
+    return updated.select(*stored.columns, F.lit("updated").alias("outcome")).unionByName(
+        inserted.select(*stored.columns, F.lit("inserted").alias("outcome"))
     )
 
 
 def _rekeyed(rows: DataFrame, original: DataFrame) -> DataFrame:
     return rows.withColumn("customer_key", F.col("new_key")).select(*original.columns)
-
-
-def _control_totals(facts: DataFrame) -> Row:
-    return facts.agg(F.count("*").alias("rows"), sales_or_zero().alias("sales")).first()

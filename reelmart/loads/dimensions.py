@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import bands, dates, text
 from reelmart.rules import AS_OF, NO_DISCOUNT_TYPE
-from reelmart.schema import LOADED_SCHEMAS, PERCENT
-from reelmart.sources.parquet import table_path, write_table
+from reelmart.schema import DIMENSION_KEYS, LOADED_SCHEMAS, PERCENT
+from reelmart.sources.parquet import read_table, write_table
 from reelmart.sources.scratch import output_folder
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
@@ -84,8 +84,8 @@ def prepare_showings(showings: DataFrame) -> DataFrame:
     return _with_columns(showings, "showing_dt", hour=hour, period=bands.day_period(hour))
 
 
-def prepared(warehouse: Warehouse, as_of: date = AS_OF) -> Warehouse:
-    """The warehouse with each dimension as a load would store it."""
+def prepare(name: str, rows: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Rows of the named dimension as a load would store them."""
     steps = {
         "date_dt": prepare_dates,
         "customer_dt": lambda customers: prepare_customers(customers, as_of),
@@ -94,19 +94,37 @@ def prepared(warehouse: Warehouse, as_of: date = AS_OF) -> Warehouse:
         "promotion_dt": prepare_promotions,
         "showing_dt": prepare_showings,
     }
+    return steps[name](rows)
+
+
+def prepared(warehouse: Warehouse, as_of: date = AS_OF) -> Warehouse:
+    """The warehouse with each dimension as a load would store it."""
 
     def open_table(name: str) -> DataFrame:
-        return steps[name](warehouse[name]) if name in steps else warehouse[name]
+        return prepare(name, warehouse[name], as_of) if name in DIMENSION_KEYS else warehouse[name]
 
     return Warehouse(open_table)
 
 
-def open_prepared(spark: SparkSession, source: Source) -> Warehouse:
-    """The star with its derived columns: as stored if it has been loaded, else derived now."""
-    if not isinstance(source, Warehouse):
-        if "year_week" in spark.read.parquet(table_path(source, "date_dt")).columns:
-            return open_warehouse(spark, source, LOADED_SCHEMAS)
-    return prepared(open_warehouse(spark, source))
+def has_derived_columns(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the stored dimension has all the columns that a load gives it."""
+    return set(LOADED_SCHEMAS[name].names) <= set(read_table(spark, folder, name).columns)
+
+
+def open_prepared(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Warehouse:
+    """The star with its derived columns: as stored where a table has them, else derived now."""
+    derived_now = prepared(open_warehouse(spark, source), as_of)
+    if isinstance(source, Warehouse):
+        return derived_now
+    stored = open_warehouse(spark, source, LOADED_SCHEMAS)
+
+    def open_table(name: str) -> DataFrame:
+        # Movies have no derived column to tell by, and preparing them again changes nothing.
+        can_tell = name in DIMENSION_KEYS and name != "movie_dt"
+        loaded = can_tell and has_derived_columns(spark, source, name)
+        return stored[name] if loaded else derived_now[name]
+
+    return Warehouse(open_table)
 
 
 def build_date_dim(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.loads.full import require_no_facts
+from reelmart.loads.maintained import maintained_facts
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers
 from reelmart.rules import ROWS_PER_FILE
 from reelmart.schema import FACT, TRANSACTION
 from reelmart.session import run_together
 from reelmart.sources.delimited import LineFormat, read_lines
-from reelmart.sources.parquet import write_table
+from reelmart.sources.parquet import is_stored, write_table
 from reelmart.sources.scratch import materialize, output_folder
-from reelmart.sources.snapshots import SnapshotTable, key_ranges
 from reelmart.warehouse import Source, open_warehouse
 
 QUARANTINE = "malformed_lines"
@@ -102,12 +102,16 @@ def quarantine_fact_text(
 
 
 def preview_fact_corrections(
-    spark: SparkSession, source: Source, *, files: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """List each stored value that merging the bulk text would change, with old and new as text."""
+    """List each stored value that merging the bulk text would change, with old and new as text.
+
+    It takes the arguments of the merge and writes nothing to ``target``.
+    """
     rows, _ = sort_lines(_delivery(spark, source, files))
     new = materialize(latest_per_key(rows, ["transaction_id"], ["line_id"]))
-    facts = open_warehouse(spark, source).facts.select(*TRANSACTION.names)
+    holder = target if target and is_stored(spark, target, FACT) else source
+    facts = open_warehouse(spark, holder).facts.select(*TRANSACTION.names)
     values = TRANSACTION.names[1:]
     sent = new.select("transaction_id", F.struct(*values).alias("new"))
     changes = (
@@ -131,26 +135,27 @@ def merge_fact_corrections(
 ) -> DataFrame:
     """Merge bulk text with new and corrected transactions into a fact table without repeats.
 
-    A new target starts from the source's facts. The last well-formed line of a transaction
-    replaces or adds its row, all in one commit that rewrites only the id ranges concerned.
-    ``outcome`` says what this merge did to a row and is not stored.
+    A target without a fact table starts from the source's. The last well-formed line of a
+    transaction replaces or adds its row, all in one commit. New transactions are appended, and an
+    id range is rewritten only if a value in it changes. ``outcome`` says what this merge did to a
+    row and is not stored.
     """
     target = output_folder(spark, target)
-    table = SnapshotTable(spark, f"{target}/{FACT}", TRANSACTION, key_ranges("transaction_id"))
-    if not table.version:
-        table.replace(open_warehouse(spark, source).facts.select(*TRANSACTION.names).distinct())
-
+    table = maintained_facts(spark, target, source)
     rows, malformed = sort_lines(_delivery(spark, source, files))
     write_table(malformed, target, QUARANTINE)
-    known = table.read().select("transaction_id", F.lit("replaced").alias("outcome"))
-    corrections = materialize(
-        latest_per_key(rows, ["transaction_id"], ["line_id"])
-        .join(known, "transaction_id", "left")
-        .fillna({"outcome": "inserted"})
-    )
-    table.upsert(corrections, "transaction_id")
-    outcomes = corrections.select("transaction_id", "outcome")
-    return table.read().join(outcomes, "transaction_id", "left").fillna({"outcome": "kept"})
+    sent = materialize(latest_per_key(rows, ["transaction_id"], ["line_id"]))
+    values = F.struct(*TRANSACTION.names)
+    known = table.matching(sent, "transaction_id")
+    known = materialize(known.select("transaction_id", "purchase_id", values.alias("before")))
+    changes = sent.join(known, "transaction_id", "left").where(~values.eqNullSafe(F.col("before")))
+    changes = materialize(changes)
+    table.exchange(changes.where("before is not null"), changes, ["transaction_id"])
+
+    outcome = F.when(F.isnull("before"), "inserted").otherwise("replaced").alias("outcome")
+    outcomes = sent.join(known, "transaction_id", "left").select("transaction_id", outcome)
+    merged = table.read().select(*TRANSACTION.names)
+    return merged.join(outcomes, "transaction_id", "left").fillna({"outcome": "kept"})
 
 
 def _delivery(spark: SparkSession, source: Source, files: str | None) -> DataFrame:

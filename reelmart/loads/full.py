@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.loads.dimensions import prepared
+from reelmart.loads.dimensions import open_prepared, prepared
 from reelmart.plans.audits import table_row_counts
 from reelmart.rules import AS_OF, ROWS_PER_FILE
 from reelmart.schema import DIMENSION_KEYS, FACT, YEAR_FOLDER
 from reelmart.session import run_together
-from reelmart.sources.parquet import has_rows, table_path, write_table
+from reelmart.sources.parquet import has_rows, is_stored, table_path, write_table
 from reelmart.sources.scratch import output_folder
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
@@ -41,6 +41,28 @@ def load_warehouse(
     return table_row_counts(spark, stored)
 
 
+def load_missing_tables(
+    spark: SparkSession, source: Source, target: str, as_of: date = AS_OF
+) -> None:
+    """Load from the source those tables of the star that the target lacks, the fact last."""
+    load_missing_dimensions(spark, source, target, as_of)
+    if not is_stored(spark, target, FACT):
+        store_facts(open_warehouse(spark, source).facts, open_warehouse(spark, target), target)
+
+
+def load_missing_dimensions(
+    spark: SparkSession, source: Source, target: str, as_of: date = AS_OF
+) -> None:
+    """Load the dimensions that the source has and the target lacks."""
+    ready = open_prepared(spark, source, as_of)
+
+    def load(name: str) -> None:
+        if not is_stored(spark, target, name) and name in ready:
+            write_table(ready[name], target, name)
+
+    run_together(spark, load, DIMENSION_KEYS)
+
+
 def require_no_facts(spark: SparkSession, target: str) -> None:
     """Fail if the target's fact table has rows. A missing or empty one passes."""
     if has_rows(spark, target, FACT):
@@ -65,7 +87,13 @@ def store_facts(
     Each sale year gets a folder, which lets reports skip the other years. Rows without a known
     date get one too. Every task writes its own rows, so the facts are not shuffled.
     """
+    dated = with_year_folder(facts, dimensions)
+    stored = write_table(dated, target, FACT, partition_by=YEAR_FOLDER, rows_per_file=rows_per_file)
+    return dimensions.replace(transaction_ft=stored)
+
+
+def with_year_folder(facts: DataFrame, dimensions: Warehouse) -> DataFrame:
+    """Add the year of the sale date, which is null if the calendar does not know the key."""
     year = F.year("full_date").alias(YEAR_FOLDER)
     dated = dimensions.replace(transaction_ft=facts).sales(date=[year], optional=["date"])
-    stored = write_table(dated, target, FACT, partition_by=YEAR_FOLDER, rows_per_file=rows_per_file)
-    return dimensions.replace(transaction_ft=stored.select(*facts.columns, YEAR_FOLDER))
+    return dated.select(*facts.columns, YEAR_FOLDER)

@@ -3,39 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.loads.full import load_missing_tables
+from reelmart.loads.maintained import maintained_dimension
+from reelmart.operators.joins import not_among
+from reelmart.operators.ordering import with_row_numbers
 from reelmart.plans.audits import key_uses
 from reelmart.session import run_together
 from reelmart.sources.parquet import write_table
 from reelmart.sources.scratch import output_folder
 from reelmart.warehouse import Source, open_warehouse
 
-# The calendar is not among them: a day without a date is of no use to a report.
-_DIMENSIONS = ("customer", "movie", "cinema", "promotion", "showing")
-
 
 def add_placeholder_members(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Store the dimensions with a placeholder row for every unknown key that the facts carry.
+    """Add a placeholder row to the dimensions for every unknown key that the facts carry.
 
-    Reports on them show those sales under null labels instead of dropping them. A placeholder's
-    business id is its negated key, and it has no other values. ``placeholders`` lists each with
-    the rows and sales that it recovers. Unknown dates get none.
+    A new target is first loaded from the source. Reports on it then show those sales under null
+    labels instead of dropping them. A placeholder has a negative business id that no other row of
+    its dimension has, and no other values. Unknown dates get none, because a day without a date is
+    of no use to a report. ``placeholders`` lists this run's, with the rows and sales they recover.
     """
     target = output_folder(spark, target)
-    warehouse = open_warehouse(spark, source)
+    load_missing_tables(spark, source, target)
+    warehouse = open_warehouse(spark, target)
     orphans = key_uses(warehouse).where(
         "not stored and key_value is not null and key_column != 'date_key'"
     )
     placeholders = write_table(orphans.drop("stored"), target, "placeholders")
+    needed = dict(placeholders.groupBy("key_column").count().collect())
 
-    def complete(name: str) -> None:
-        key = F.col("key_value")
-        added = placeholders.where(F.col("key_column") == f"{name}_key").select(
-            key.alias(f"{name}_key"), (-key).alias(f"{name}_id")
-        )
-        rows = warehouse[f"{name}_dt"].unionByName(added, allowMissingColumns=True)
-        write_table(rows, target, f"{name}_dt")
+    def complete(key: str) -> None:
+        name = key.removesuffix("_key")
+        table = maintained_dimension(spark, target, f"{name}_dt", warehouse)
+        keys = placeholders.where(F.col("key_column") == key).select(F.col("key_value").alias(key))
+        ids = _unused_negative_ids(table.read().select(f"{name}_id"), needed[key])
+        table.append(with_row_numbers(keys, [key], "place").join(ids, "place"), table.shards_of(keys))
 
-    run_together(spark, complete, _DIMENSIONS)
+    run_together(spark, complete, needed)
     return placeholders
+
+
+def _unused_negative_ids(ids: DataFrame, count: int) -> DataFrame:
+    """At least ``count`` ids from -1 downwards that are not among ``ids``, numbered by ``place``."""
+    (name,) = ids.columns
+    taken = ids.where(F.col(name) < 0)
+    candidates = ids.sparkSession.range(-count - taken.count(), 0).toDF(name)
+    return with_row_numbers(not_among(candidates, taken), [F.desc(name)], "place")

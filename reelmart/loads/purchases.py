@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.money import ticket_total
 from reelmart.loads.full import require_no_facts, store_facts
-from reelmart.operators.joins import star_join
+from reelmart.loads.maintained import maintained_facts
+from reelmart.operators.joins import among, not_among, star_join
 from reelmart.operators.ordering import with_row_numbers
 from reelmart.rules import FIRST_TRANSACTION_ID
 from reelmart.schema import DIMENSION_KEYS, TRANSACTION
-from reelmart.sources.parquet import write_table
-from reelmart.sources.scratch import output_folder
+from reelmart.sources.parquet import is_stored, read_table, write_table
+from reelmart.sources.scratch import materialize, output_folder
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
 REJECTED = "rejected_purchases"
@@ -42,24 +43,31 @@ def load_transaction_fact(
     target = output_folder(spark, target)
     require_no_facts(spark, target)
     warehouse = open_warehouse(spark, source)
-    purchases = warehouse["purchase_feed"]
-    rejected = F.col("reason").isNotNull()
-    # Rejects sort last, so one stored pass both numbers the rest and feeds the two tables.
-    resolved = with_row_numbers(
-        resolve_purchases(purchases, warehouse).distinct(),
-        [rejected, "purchase_id"],
-        "transaction_id",
-        start=first_id,
-    )
-    write_table(resolved.where(rejected).select(*purchases.columns, "reason"), target, REJECTED)
-    accepted = (
-        resolved.where(~rejected)
-        .withColumn("browser", F.when(F.col("is_online"), F.col("browser")))
-        .select("purchase_id", *TRANSACTION.names)
-    )
+    accepted, rejected = _sort_purchases(warehouse["purchase_feed"], warehouse, first_id)
+    write_table(rejected, target, REJECTED)
     return store_facts(accepted, warehouse, target).facts
 
 
+def append_purchases(spark: SparkSession, source: Source, target: str) -> None:
+    """Add to the target's facts the purchases that they lack, numbered on from the last.
+
+    Those rejected by earlier runs are tried again along with the feed. A fact row keeps its
+    ``purchase_id``, and that is what stops a purchase from loading twice.
+    """
+    table = maintained_facts(spark, target, source)
+    offered = open_warehouse(spark, source)["purchase_feed"]
+    if is_stored(spark, target, REJECTED):
+        waiting = read_table(spark, target, REJECTED, offered.schema)
+        offered = offered.unionByName(not_among(waiting, offered.select("purchase_id")))
+    loaded = materialize(among(table.read().select("purchase_id"), offered.select("purchase_id")))
+    last_id = table.read().agg(F.max("transaction_id")).first()[0]
+    first_id = FIRST_TRANSACTION_ID if last_id is None else last_id + 1
+    dimensions = open_warehouse(spark, target)
+    accepted, rejected = _sort_purchases(not_among(offered, loaded), dimensions, first_id)
+    table.append(accepted)
+    write_table(rejected, target, REJECTED)
+
+
 def resolve_purchases(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the six keys, ``total_price`` and the ``reason`` for rejecting the purchase, if any.
 
@@ -78,6 +86,26 @@ def resolve_purchases(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _sort_purchases(
+    purchases: DataFrame, warehouse: Warehouse, first_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered fact rows of the sound purchases, and the others with their reason."""
+    rejected = F.col("reason").isNotNull()
+    # Rejects sort last, so one stored pass both numbers the rest and feeds the two tables.
+    resolved = with_row_numbers(
+        resolve_purchases(purchases, warehouse).distinct(),
+        [rejected, "purchase_id"],
+        "transaction_id",
+        start=first_id,
+    )
+    accepted = (
+        resolved.where(~rejected)
+        .withColumn("browser", F.when(F.col("is_online"), F.col("browser")))
+        .select("purchase_id", *TRANSACTION.names)
+    )
+    return accepted, resolved.where(rejected).select(*purchases.columns, "reason")
+
+
 def _first_fault() -> Column:
     faults = {}
     for column, (table, _) in _LOOKUPS.items():

@@ -5,12 +5,12 @@ entry naming that folder commits it, and the folder then moves into the table. A
 entry leaves nothing visible; after a stop behind it, the restart only finishes the move.
 """
 
-import hashlib
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.sizing import input_files_signature
 from reelmart.plans.audits import table_checksums
 from reelmart.schema import DIMENSION_KEYS, FACT, STAR_TABLES
 from reelmart.sources.files import Location
@@ -89,8 +89,7 @@ def _planned_cuts(warehouse: Warehouse, root: Location, fact_batches: int) -> li
     Batches are id ranges of about equal size. Ids grow with time, so the filter of a batch lets
     the scan skip most of the other batches' files.
     """
-    files = sorted(path for name in STAR_TABLES for path in warehouse[name].inputFiles())
-    source_digest = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    source_digest = [list(input_files_signature(warehouse[name])) for name in STAR_TABLES]
     record = root / "_journal" / "plan.json"
     if not record.exists():
         if root.names():

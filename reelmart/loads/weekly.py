@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import iso_year_week
 from reelmart.functions.money import sales_sum
 from reelmart.operators.joins import join_on_labels
+from reelmart.operators.totals import content_digest
 from reelmart.schema import COUNT, DATE, INT, MOMENT, SALES, TEXT, struct
 from reelmart.sources.scratch import output_folder
 from reelmart.sources.snapshots import SnapshotTable
@@ -31,6 +32,9 @@ def refresh_weekly_sales(
     A new target first gets the facts loaded before ``first_load_before``. Then come those loaded
     before ``until``, by default all; give it if rows with the latest load time may still be on
     their way. A late fact goes to the week of its sale. ``outcome`` says what the increment did.
+
+    Facts without a load time belong to the first load. If others turn up later, as after a merge,
+    no increment can be told from them, and the job fails.
     """
     table = SnapshotTable(spark, f"{output_folder(spark, target)}/weekly_sales", WEEKLY_SALES)
     warehouse = open_warehouse(spark, source)
@@ -55,19 +59,21 @@ def apply_arrivals(table: SnapshotTable, warehouse: Warehouse, until: datetime |
     loaded_at = F.col("loaded_at")
     since = datetime.fromisoformat(table.progress["loaded_before"]) if table.version else None
     pending = loaded_at >= _moment(since) if since else F.lit(True)
+    untimed = content_digest(warehouse.facts.where(loaded_at.isNull()))
+    if table.version and untimed[0] and untimed != table.progress.get("untimed"):
+        raise ValueError(f"facts without loaded_at are new to {table.path}; use a new target")
     if until is None:
         latest = warehouse.facts.where(pending).agg(F.max(loaded_at)).first()[0]
         until = latest and latest + timedelta(microseconds=1)
     if until is None or (since and until <= since):
         return
-    # Generated facts have no load time; they belong to the first load.
     arrived = pending & (loaded_at.isNull() | (loaded_at < _moment(until)))
     increment = (
         warehouse.sales(where=arrived, date=["week_start_date"], cinema=["city"])
         .groupBy("city", "week_start_date")
         .agg(F.count("*").alias("txn_count"), sales_sum().alias("week_sales"))
     )
-    table.replace(_add_up(table.read(), increment), loaded_before=until.isoformat())
+    table.replace(_add_up(table.read(), increment), loaded_before=until.isoformat(), untimed=untimed)
 
 
 def _moment(time: datetime) -> Column:

@@ -15,7 +15,8 @@ def as_of_day_join(
 
     Rows without such a version get nulls. A join on the key alone would compare all of a busy
     key's rows with all its versions. Instead both sides are reduced to one row per key and day,
-    which the calendar bounds, and versions are carried forward along those days.
+    which the calendar bounds, and versions are carried forward along those days. ``rows`` are
+    read more than once, so store them first if they are costly.
     """
     details = [name for name in versions.columns if name != key]
     dated = versions.withColumn(day, F.col(valid_from).cast("date"))

@@ -85,6 +85,21 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns. Few keys spare them a shuffle."""
+    return rows.join(_broadcast_or_distinct(keys), keys.columns, "left_semi")
+
+
+def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`among` leaves out."""
+    return rows.join(_broadcast_or_distinct(keys), keys.columns, "left_anti")
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that a sample shows to overload a task, or None if there are none."""
+    return _plan_lanes(rows, [keys])[0].is_hot
+
+
 def join_on_labels(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -120,6 +135,10 @@ class _Lanes:
         return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _broadcast_or_distinct(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if is_small(keys) else keys.distinct()
+
+
 def _has_text(table: DataFrame) -> bool:
     return any(kind == "string" for _, kind in table.dtypes)
 

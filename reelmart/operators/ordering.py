@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_on_labels
+from reelmart.operators.joins import has_hot_key, join_on_labels
 from reelmart.sources.scratch import materialize
 
 BLOCK_ROWS = 20_000
@@ -80,6 +80,7 @@ def with_series_columns(
     back: int = 0,
     ahead: int = 0,
     number: str | None = None,
+    like: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add window columns that look at most ``back`` and ``ahead`` rows along each group.
@@ -87,9 +88,33 @@ def with_series_columns(
     ``columns`` receives the ordered window and returns the new columns by name. ``number`` names
     a further column that counts each group's rows from 1. ``order`` must have no ties in a group.
 
-    Rows near the edge of a block are lent to its neighbour, so the result equals that of a plain
-    window while no task gets more than a block of any group.
+    Ordinary groups get a plain window. Those that a sample shows to be hot are cut into blocks of
+    ``block_rows``, with the same result. If ``rows`` are costly to compute twice, ``like`` names
+    cheaper ones to sample, whose groups have about the same shares.
     """
+    if not by:
+        return _in_blocks(rows, by, order, columns, back, ahead, number, block_rows)
+    series = Window.partitionBy(*by).orderBy(*order)
+    added = {number: F.row_number().over(series).cast("long")} if number else {}
+    added |= columns(series) if columns else {}
+    is_hot = has_hot_key(rows if like is None else like, by)
+    if is_hot is None:
+        return rows.withColumns(added)
+    hot = _in_blocks(rows.where(is_hot), by, order, columns, back, ahead, number, block_rows)
+    return rows.where(~is_hot).withColumns(added).unionByName(hot)
+
+
+def _in_blocks(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    columns: Callable[[WindowSpec], Mapping[str, Column]] | None,
+    back: int,
+    ahead: int,
+    number: str | None,
+    block_rows: int,
+) -> DataFrame:
+    """Rows near the edge of a block are lent to its neighbour, so no task needs a whole group."""
     placed = with_row_numbers(rows, [*by, *order], "_place", start=0)
     place = F.col("_place")
     needed_in = F.sequence(_block(place - ahead, block_rows), _block(place + back, block_rows))

@@ -35,6 +35,12 @@ def worthwhile_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), _input_bytes(rows) // _MIN_BYTES_PER_TASK + 1)
 
 
+def input_files_signature(rows: DataFrame) -> tuple[int, int]:
+    """The number of files behind the rows and a hash of their paths, which stay in the JVM."""
+    files = rows._jdf.inputFiles()
+    return len(files), rows.sparkSession._jvm.org.apache.commons.lang3.ArrayUtils.hashCode(files)
+
+
 def _small_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -1,4 +1,4 @@
-"""Totals by the labels of a dimension, without joining every row to it."""
+"""Totals by the labels of a dimension, and totals that show whether rows have changed."""
 
 from collections.abc import Callable, Sequence
 
@@ -24,3 +24,9 @@ def total_by_labels(
     own = [column for column in by if column not in dimension.columns]
     per_key = rows.groupBy(key, *own).agg(add_up(measure).alias(name))
     return per_key.join(dimension, key).groupBy(*by).agg(add_up(name).alias(name))
+
+
+def content_digest(rows: DataFrame) -> list[int]:
+    """The number of rows and the sum of their hashes, which no order or layout affects."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return [int(total or 0) for total in rows.agg(F.count("*"), F.sum(row_hash)).first()]

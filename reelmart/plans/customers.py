@@ -63,12 +63,9 @@ def customer_moving_avg_spend(
 
     Purchases are in order of date and transaction id, and a replayed transaction counts once.
     """
-    bought = (
-        open_warehouse(spark, source)
-        .sales(where=F.col("customer_key").isNotNull(), date=["full_date"])
-        .select("transaction_id", "customer_key", "full_date", "total_price")
-        .distinct()
-    )
+    warehouse = open_warehouse(spark, source)
+    sales = warehouse.sales(where=F.col("customer_key").isNotNull(), date=["full_date"])
+    bought = sales.select("transaction_id", "customer_key", "full_date", "total_price").distinct()
 
     def looking_back(history: WindowSpec) -> dict:
         return {
@@ -83,6 +80,7 @@ def customer_moving_avg_spend(
         looking_back,
         back=max(purchases - 1, 1),
         number="purchase_no",
+        like=sales,
     ).drop("total_price")
 
 

@@ -20,9 +20,20 @@ select year, description, count(*) as txn_count, sum(total_price) as total_sales
 from dated_sales join promotion_dt using (promotion_key)
 group by year, description;
 
+-- Totalling before each join leaves a busy account or a hit movie few rows to bring to it.
 -- name: genres_of_young_adults
-select year, genre, sum(total_price) as total_sales,
-       rank() over (partition by year order by sum(total_price) desc) as genre_rank
-from dated_sales join customer_dt using (customer_key) join movie_dt using (movie_key)
-where extract(year from age(full_date, dob)) between 18 and 29
+with visits as (
+    select customer_key, full_date, year, movie_key, sum(total_price) as sales
+    from dated_sales
+    group by customer_key, full_date, year, movie_key
+),
+young_movie_sales as (
+    select year, movie_key, sum(sales) as sales
+    from visits join customer_dt using (customer_key)
+    where extract(year from age(full_date, dob)) between 18 and 29
+    group by year, movie_key
+)
+select year, genre, sum(sales) as total_sales,
+       rank() over (partition by year order by sum(sales) desc) as genre_rank
+from young_movie_sales join movie_dt using (movie_key)
 group by year, genre;

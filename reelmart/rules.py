@@ -7,6 +7,10 @@ CALENDAR_START = date(2014, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 AS_OF = CALENDAR_END
 
+# The days that upkeep extends the calendar to by default.
+EXTENDED_START = date(2010, 1, 1)
+EXTENDED_END = date(2030, 12, 31)
+
 # Lowest and highest value of a regular sale, both included.
 UNIT_PRICE_RANGE = (6, 30)
 TICKETS_RANGE = (1, 6)

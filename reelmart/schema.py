@@ -4,6 +4,8 @@ A ``*_key`` is a surrogate key, unique in its dimension. A ``*_id`` is a busines
 stored several times. Every field is nullable, and no key in the fact is sure to resolve.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = T.LongType()
@@ -24,6 +26,14 @@ def struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns in its order and types, with null for those that the rows lack."""
+    given = {name: F.col(name) for name in rows.columns}
+    return rows.select(
+        *(given.get(one.name, F.lit(None)).cast(one.dataType).alias(one.name) for one in schema)
+    )
+
+
 def _without(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([field for field in schema if field.name not in names])
 

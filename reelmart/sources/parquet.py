@@ -2,27 +2,54 @@
 
 Writing never deletes. Content that gets replaced moves to ``<folder>/_replaced``, where it can be
 restored from or cleared by whoever owns the folder.
+
+Once upkeep has changed a table of the star, it lives on as a :class:`SnapshotTable` in
+``<folder>/<table>``. Reading then opens that one, and writing replaces both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.schema import STAR_TABLES, conformed
 from reelmart.sources.files import Location, OwnFolder
+from reelmart.sources.snapshots import SnapshotTable
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where the table of that name lies in a folder."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+    """Where the plain table of that name lies in a folder."""
+    return f"{committed_path(folder, name)}.parquet"
+
+
+def committed_path(folder: str, name: str) -> str:
+    """Where the table lies once upkeep has changed it."""
+    return f"{str(folder).rstrip('/')}/{name}"
+
 
+def is_committed(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether this is a table of the star that upkeep has taken over."""
+    return name in STAR_TABLES and SnapshotTable.exists(spark, committed_path(folder, name))
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """The table's declared columns, followed by any that its folder names add."""
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+
+def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has the table, be it empty. What a failed write left does not count."""
+    plain = _whole_copy(spark, folder, name)
+    written = plain.names() or (plain.exists() and (plain / "_SUCCESS").exists())
+    return is_committed(spark, folder, name) or bool(written and not (plain / "_temporary").exists())
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The declared columns, or else the stored ones, followed by any that folder names add."""
+    if is_committed(spark, folder, name):
+        rows = SnapshotTable(spark, committed_path(folder, name)).read()
+        return rows if schema is None else conformed(rows, schema)
+    return spark.read.load(_whole_copy(spark, folder, name).path, "parquet", schema)
 
 
 def has_rows(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the table exists and is not empty."""
-    exists = Location(spark, table_path(folder, name)).exists()
+    exists = is_committed(spark, folder, name) or _whole_copy(spark, folder, name).exists()
     return exists and not read_table(spark, folder, name, StructType()).isEmpty()
 
 
@@ -36,17 +63,30 @@ def write_table(
 ) -> DataFrame:
     """Store the rows as a table, in place of any earlier one, and return them as stored."""
     spark = rows.sparkSession
-    table = Location(spark, table_path(folder, name))
-    if table.exists():
+    earlier = _whole_copy(spark, folder, name)
+    if earlier.exists() or is_committed(spark, folder, name):
         staged = stage(rows, folder, partition_by=partition_by, rows_per_file=rows_per_file)
-        _set_aside(table, Location(spark, folder))
-        staged.move_to(table)
+        publish(spark, staged, folder, name)
     else:
-        _write(rows, table, partition_by, rows_per_file)
-    stored = read_table(spark, folder, name, rows.schema)
+        _write(rows, earlier, partition_by, rows_per_file)
+    stored = spark.read.schema(rows.schema).parquet(table_path(folder, name))
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def publish(spark: SparkSession, staged: Location, folder: str, name: str) -> None:
+    """Put staged rows in the table's place. After a stop, jobs read the old rows or the new."""
+    root, table = Location(spark, folder), Location(spark, table_path(folder, name))
+    successor = _successor(spark, folder, name)
+    if successor.exists() and not table.exists():
+        successor.move_to(table)
+    _set_aside(successor, root)
+    staged.move_to(successor)
+    _set_aside(table, root)
+    successor.move_to(table)
+    if is_committed(spark, folder, name):
+        _set_aside(root / name, root)
+
+
 def write_partition(rows: DataFrame, folder: str, name: str, column: str, value: int) -> DataFrame:
     """Store one partition of a table in place of the earlier one, and return the whole table."""
     spark = rows.sparkSession
@@ -70,6 +110,19 @@ def stage(
     return staged
 
 
+def _successor(spark: SparkSession, folder: str, name: str) -> Location:
+    """Where new content waits while the old makes way."""
+    return Location(spark, table_path(folder, f"{name}.next"))
+
+
+def _whole_copy(spark: SparkSession, folder: str, name: str) -> Location:
+    """The plain table, or its successor if a stop came between the two moves."""
+    table = Location(spark, table_path(folder, name))
+    if table.exists() or not (successor := _successor(spark, folder, name)).exists():
+        return table
+    return successor
+
+
 def _set_aside(content: Location, folder: Location) -> None:
     """Move a table, or one of its partitions, out of the way if it exists."""
     if content.exists():

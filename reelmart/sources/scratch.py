@@ -1,11 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.files import Location, OwnFolder
 
+_SHORT_LIVED: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder. Only a session on one machine may fall back on a temporary one."""
@@ -33,6 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Iterations().materialize(rows)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends, as after a stream's batch."""
+    folders = []
+    outer = _SHORT_LIVED.set(folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 class Iterations:
     """The stored steps of a loop, each of which is computed from the one before it alone."""
 
@@ -44,7 +62,10 @@ class Iterations:
         spark = rows.sparkSession
         folder = OwnFolder(scratch_root(spark), "reelmart-step")
         rows.write.parquet(folder.path)
-        folder.remove_at_exit()
+        if (short_lived := _SHORT_LIVED.get()) is None:
+            folder.remove_at_exit()
+        else:
+            short_lived.append(folder)
         if self._previous:
             self._previous.remove()
         self._previous = folder

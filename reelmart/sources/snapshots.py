@@ -6,13 +6,16 @@ the table. The same file records how far the input has been applied, which makes
 A table has one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.joins import among, not_among
+from reelmart.schema import conformed
 from reelmart.sources.files import Location, OwnFolder
+from reelmart.sources.scratch import materialize
 
 # A shard appended to this many times is rewritten as one folder.
 MAX_FOLDERS_PER_SHARD = 32
@@ -37,7 +40,7 @@ class SnapshotTable:
     """A table whose readers see it before a change or after it, never in between.
 
     ``shard_by`` is an SQL expression that gives each row one of a modest number of integers. A
-    change rewrites only the shards it concerns. An existing table opens by its path alone.
+    change rewrites only the shards that lose a row. An existing table opens by its path alone.
     """
 
     def __init__(
@@ -61,6 +64,11 @@ class SnapshotTable:
         self.path = self._root.path
         self.schema = StructType.fromJson(self._head["schema"])
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table has been committed there."""
+        return bool(Location(spark, f"{path}/commits").names())
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -91,8 +99,7 @@ class SnapshotTable:
             for folder in self._folders(shard)
         ]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self._spark.range(1).select(*nulls).limit(0)
+            return conformed(self._spark.range(1).select(), self.schema).limit(0)
         return self._spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, shards: Collection[int] | None = None, **progress) -> None:
@@ -102,26 +109,51 @@ class SnapshotTable:
         else:
             self._commit(self._write(rows, shards), shards, progress)
 
-    def append(self, rows: DataFrame, shards: Collection[int], **progress) -> None:
-        """Commit ``rows``, which fall in ``shards``, in addition to the stored ones."""
-        crowded = [s for s in shards if len(self._folders(s)) >= MAX_FOLDERS_PER_SHARD]
-        if crowded:
-            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
-        self._commit(self._write(rows, shards), crowded, progress)
+    def append(self, rows: DataFrame, shards: Collection[int] | None = None, **progress) -> None:
+        """Commit ``rows`` in addition to the stored ones. Naming their ``shards`` saves a job."""
+        self._add(rows, self.shards_of(rows) if shards is None else shards, progress)
+
+    def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], **progress) -> None:
+        """Commit ``new`` in place of the stored rows ``old``, which ``key`` identifies.
+
+        The other rows of their shards are copied as they lie, without a shuffle if ``old`` is small
+        enough to broadcast. No other file is touched. Both arguments are read more than once.
+        """
+        self._add(new, self.shards_of(new), progress, self.shards_of(old), old.select(*key))
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Commit ``rows`` in place of those with the same ``key``, which must decide the shard."""
-        shards = self.shards_of(rows)
-        untouched = self.read(shards).join(rows.select(key), key, "left_anti")
-        self.replace(untouched.unionByName(rows.select(*self.schema.names)), shards)
+        self.exchange(materialize(self.matching(rows, key).select(key)), rows, [key])
+
+    def matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows that share their ``key``, which must decide the shard, with ``rows``."""
+        return among(self.read(self.shards_of(rows)), rows.select(key))
+
+    def _add(
+        self,
+        rows: DataFrame,
+        shards: Collection[int],
+        progress: dict,
+        thinned: Collection[int] = (),
+        dropped_keys: DataFrame | None = None,
+    ) -> None:
+        crowded = (s for s in shards if len(self._folders(s)) >= MAX_FOLDERS_PER_SHARD)
+        rewritten = {*thinned, *crowded}
+        kept = not_among(self.read(rewritten), dropped_keys) if thinned else self.read(rewritten)
+        self._commit(self._write(rows, shards, kept), rewritten, progress)
 
     def _folders(self, shard: int) -> list[str]:
         return list(self._head["folders"].get(str(shard), []))
 
-    def _write(self, rows: DataFrame, shards: Collection[int]) -> OwnFolder:
-        rows = rows.select(*self.schema.names, F.expr(self._head["shard_by"]).alias(_SHARD))
+    def _write(
+        self, rows: DataFrame, shards: Collection[int], kept: DataFrame | None = None
+    ) -> OwnFolder:
+        columns = [*self.schema.names, F.expr(self._head["shard_by"]).alias(_SHARD)]
+        rows = conformed(rows, self.schema).select(columns)
         if len(shards) > _MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", _SHARD)
+        if kept is not None:
+            rows = rows.union(kept.select(columns))
         folder = OwnFolder(self._root, "rows")
         rows.write.parquet(folder.path, partitionBy=_SHARD)
         self._written.append(folder)

@@ -6,5 +6,6 @@ dimensions stay as they were when it started.
 
 No job has a watermark, because sales arrive years late and must still count. State that the
 calendar bounds lives in Spark's state store. State that grows with the data is the stored table
-itself, of which a batch reads and rewrites only the shards it touches.
+itself. A batch fetches the stored rows that it concerns, appends what is new, and rewrites a shard
+only to take a row out of it.
 """

@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmart.operators.sizing import input_files_signature
+from reelmart.operators.totals import content_digest
 from reelmart.rules import ROWS_PER_FILE
-from reelmart.schema import SOURCE_SCHEMAS
+from reelmart.schema import SOURCE_SCHEMAS, conformed
 from reelmart.session import session_settings
 from reelmart.sources.files import Location
-from reelmart.sources.parquet import stage, table_path
+from reelmart.sources.parquet import is_committed, stage, table_path
+from reelmart.sources.scratch import short_lived_copies
 from reelmart.sources.snapshots import SnapshotTable
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
@@ -19,6 +22,9 @@ from reelmart.warehouse import Source, Warehouse, open_warehouse
 _BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
+# Spark would skip a file dated a week before the newest, such as a delivery that was held back.
+_MAX_FILE_AGE = "36500d"
+
 # Running totals have a row per week or per cinema, so a few state stores do on any cluster.
 _STATE_PARTITIONS = 4
 
@@ -31,22 +37,25 @@ def follow(
 ) -> Warehouse:
     """The warehouse with the named table as a stream.
 
-    A folder is watched where it is. A single file or a DataFrame is cut into deliveries under the
-    target, once. A table that is a stream already, from Kafka for instance, stays as it is.
+    A folder of files is watched where it is. Any other table is cut into deliveries under the
+    target, and each later start delivers the rows that it has gained. A table that is a stream
+    already, from Kafka for instance, stays as it is.
     """
-    warehouse = open_warehouse(spark, source)
+    warehouse, schema = open_warehouse(spark, source), SOURCE_SCHEMAS[name]
     if warehouse[name].isStreaming:
         return warehouse
-    if not isinstance(source, Warehouse) and Location(spark, table_path(source, name)).is_folder():
-        inbox = table_path(source, name)
-    else:
-        inbox = _cut_into_deliveries(warehouse[name], Location(spark, target), name)
-    schema = SOURCE_SCHEMAS[name]
+    in_place = not isinstance(source, Warehouse) and not is_committed(spark, source, name)
+    watched = in_place and Location(spark, table_path(source, name)).is_folder()
+    inbox = Location(spark, table_path(source, name) if watched else f"{target}/deliveries/{name}")
+    _require_same_inbox(inbox, Location(spark, f"{target}/_followed/{name}.json"))
+    if not watched:
+        _deliver_new_rows(conformed(warehouse[name], schema), inbox, target)
     if files_per_batch is None:
-        backlog = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+        backlog, _ = input_files_signature(spark.read.schema(schema).parquet(inbox.path))
         files_per_batch = min(max((backlog + 1) // _BATCHES, 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return warehouse.replace(**{name: reader.parquet(inbox).select(*schema.names)})
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _MAX_FILE_AGE}
+    stream = spark.readStream.schema(schema).options(**options).parquet(inbox.path)
+    return warehouse.replace(**{name: stream.select(*schema.names)})
 
 
 def apply_batches(
@@ -63,7 +72,8 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if not holds_batch(table, number):
-            apply(batch, number)
+            with short_lived_copies():
+                apply(batch, number)
 
     _start(rows.writeStream.foreachBatch(apply_once), table, every).awaitTermination()
     return table.read()
@@ -102,9 +112,29 @@ def _start(writer: DataStreamWriter, table: SnapshotTable, every: str | None) ->
     return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/checkpoint")
 
 
-def _cut_into_deliveries(rows: DataFrame, target: Location, name: str) -> str:
-    inbox = target / "deliveries" / name
-    if not inbox.exists():
-        rows_per_file = min(math.ceil(rows.count() / _BATCHES), ROWS_PER_FILE)
-        stage(rows, target.path, rows_per_file=rows_per_file).move_to(inbox)
-    return inbox.path
+def _require_same_inbox(inbox: Location, record: Location) -> None:
+    """Streams know files by their paths, so a moved or rewritten table would count twice."""
+    earlier_copies = (inbox.parent / "_replaced").names()
+    rewrites = sum(copy.startswith(f"{inbox.name}-") for copy in earlier_copies)
+    identity = {"path": inbox.qualified, "rewrites": rewrites}
+    if not record.exists():
+        record.create_json(identity)
+    first = record.read_json()
+    if first["path"] != identity["path"] or first["rewrites"] < rewrites:
+        raise ValueError(f"{first['path']} has been replaced as the source; use a new target")
+
+
+def _deliver_new_rows(rows: DataFrame, inbox: Location, target: str) -> None:
+    """Add what the inbox lacks. After a stop midway, the next start adds the rest."""
+    if inbox.exists():
+        delivered = rows.sparkSession.read.schema(rows.schema).parquet(inbox.path)
+        if content_digest(delivered) == content_digest(rows):
+            return
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"rows delivered to {inbox.path} have left the source; use a new target")
+        rows = rows.exceptAll(delivered)
+    rows_per_file = min(math.ceil(rows.count() / _BATCHES), ROWS_PER_FILE)
+    staged = stage(rows, target, rows_per_file=rows_per_file)
+    for file in staged.names():
+        (staged / file).move_to(inbox / file)
+    staged.remove()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.loads.fact_text import QUARANTINE, sort_lines
+from reelmart.operators.joins import not_among
 from reelmart.schema import COUNT, DATE, FACT, INT, KEY, PRICE, TEXT, TRANSACTION, struct
-from reelmart.sources.scratch import output_folder
+from reelmart.sources.scratch import materialize, output_folder
 from reelmart.sources.snapshots import SnapshotTable, key_ranges
 from reelmart.streaming.follow import apply_batches, follow, holds_batch
 from reelmart.warehouse import Source
@@ -14,6 +15,7 @@ from reelmart.warehouse import Source
 _VALUES = TRANSACTION[1:]
 _VERSIONED_FACT = StructType([*struct(transaction_id=KEY, line_id=KEY, versions=COUNT), *_VALUES])
 _MALFORMED = struct(line_id=KEY, batch_id=KEY, raw_line=TEXT, reason=TEXT)
+_SALE_COLUMNS = "transaction_id date_key customer_key cinema_key tickets_sold total_price".split()
 _DETAILED_SALE = struct(
     transaction_id=KEY,
     full_date=DATE,
@@ -48,9 +50,10 @@ def stream_fact_text_ingest(
         rows, malformed = sort_lines(lines)
         if not holds_batch(quarantine, number):
             quarantine.append(malformed, quarantine.shards_of(lines), batch=number)
-        shards = facts.shards_of(rows)
-        versions = facts.read(shards).unionByName(rows.withColumn("versions", F.lit(1)))
-        facts.replace(_latest_versions(versions), shards, batch=number)
+        arrived = materialize(_latest_versions(rows.withColumn("versions", F.lit(1))))
+        known = materialize(facts.matching(arrived, "transaction_id"))
+        merged = _latest_versions(known.unionByName(arrived))
+        facts.exchange(known, merged, ["transaction_id"], batch=number)
 
     lines = follow(spark, source, "fact_text_lines", target, files_per_batch)["fact_text_lines"]
     return apply_batches(lines, facts, upsert, every)
@@ -75,17 +78,15 @@ def stream_unique_transactions(
     warehouse = follow(spark, source, FACT, target, files_per_batch)
 
     def append_new(batch: DataFrame, number: int) -> None:
-        shards = table.shards_of(batch)
-        seen = table.read(shards).select("transaction_id")
-        detailed = warehouse.replace(transaction_ft=batch).sales(
+        arrived = materialize(batch.select(*_SALE_COLUMNS).dropDuplicates(["transaction_id"]))
+        replayed = materialize(table.matching(arrived, "transaction_id").select("transaction_id"))
+        detailed = warehouse.replace(transaction_ft=not_among(arrived, replayed)).sales(
             date=["full_date"],
             customer=["customer_id", "gender"],
             cinema=["city", "cinema_name"],
             optional=["date", "customer", "cinema"],
         )
-        # Both steps go by the id alone, so they share one shuffle.
-        unique = detailed.select(*_DETAILED_SALE.names).dropDuplicates(["transaction_id"])
-        table.append(unique.join(seen, "transaction_id", "left_anti"), shards, batch=number)
+        table.append(detailed, table.shards_of(arrived), batch=number)
 
     return apply_batches(warehouse.facts, table, append_new, every)
 

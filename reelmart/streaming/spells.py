@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import sales_or_zero
+from reelmart.operators.joins import among
+from reelmart.operators.unions import stack_labelled
 from reelmart.schema import COUNT, DATE, FACT, KEY, SALES, struct
-from reelmart.sources.scratch import output_folder
+from reelmart.sources.scratch import materialize, output_folder
 from reelmart.sources.snapshots import SnapshotTable
 from reelmart.streaming.follow import apply_batches, follow
 from reelmart.warehouse import Source
@@ -19,6 +21,7 @@ from reelmart.warehouse import Source
 _SPELL = struct(
     customer_key=KEY, first_date=DATE, last_date=DATE, txn_count=COUNT, total_sales=SALES
 )
+_SPELL_KEY = ("customer_key", "first_date")
 
 
 def stream_customer_spells(
@@ -32,8 +35,8 @@ def stream_customer_spells(
 ) -> DataFrame:
     """Track each customer's spells: runs of visits at most ``max_gap_days`` apart.
 
-    Spells are stored by the year they end in. A batch leaves alone the years that ended too long
-    before its earliest sale.
+    Spells are stored by the year they end in. A batch works on those of its own customers, and
+    rewrites a year only if one of its spells changes.
     """
     target = output_folder(spark, target)
     table = SnapshotTable(spark, f"{target}/customer_spells", _SPELL, "year(last_date)")
@@ -46,12 +49,21 @@ def stream_customer_spells(
         sales = warehouse.replace(transaction_ft=batch).sales(
             where=F.col("customer_key").isNotNull(), date=["full_date"]
         )
-        first, last = sales.agg(F.min("full_date"), F.max("full_date")).first()
+        visits = materialize(_visits(sales))
+        first = visits.agg(F.min("first_date")).first()[0]
         if first is None:
             return
-        years = range((first - timedelta(max_gap_days)).year, max([last.year, *table.shards]) + 1)
-        spells = _joined_up(table.read(years).unionByName(_visits(sales)), max_gap_days)
-        table.replace(spells, years, batch=number, max_gap_days=max_gap_days)
+        years = [year for year in table.shards if year >= (first - timedelta(max_gap_days)).year]
+        before = materialize(among(table.read(years), visits.select("customer_key")))
+        after = _joined_up(before.unionByName(visits), max_gap_days).select(*_SPELL.names)
+        changes = materialize(
+            stack_labelled({"old": before, "new": after}, "side")
+            .groupBy(*_SPELL.names)
+            .agg(F.count("*").alias("sides"), F.min("side").alias("side"))
+            .where("sides = 1")
+        )
+        old, new = changes.where("side = 'old'"), changes.where("side = 'new'")
+        table.exchange(old, new, _SPELL_KEY, batch=number, max_gap_days=max_gap_days)
 
     return apply_batches(warehouse.facts, table, extend, every)
 

@@ -5,6 +5,7 @@ from functools import cache, reduce
 from operator import or_
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +45,17 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except KeyError:
+            return False
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def replace(self, **tables: DataFrame) -> "Warehouse":
         """The same warehouse with some tables swapped, such as the fact for a stream."""
         return Warehouse(lambda name: tables[name] if name in tables else self[name])
@@ -98,12 +110,13 @@ class Warehouse:
         """All facts of ``years`` and as few others as the storage lets the scan skip.
 
         Spark cannot turn a filter on the calendar into one on the fact. Year folders are pruned
-        directly. Otherwise each year's span of date keys is pushed to the Parquet statistics,
-        which is right for any key order and effective when the fact is stored as it arrived.
+        directly, but for that of the unknown dates, which the calendar may have gained since the
+        load. Otherwise each year's span of date keys is pushed to the Parquet statistics, which is
+        right for any key order and effective when the fact is stored as it arrived.
         """
-        facts = self[FACT]
+        facts, year = self[FACT], F.col(YEAR_FOLDER)
         if YEAR_FOLDER in facts.columns:
-            return facts.where(F.col(YEAR_FOLDER).between(*years)).drop(YEAR_FOLDER)
+            return facts.where(year.between(*years) | year.isNull()).drop(YEAR_FOLDER)
         if facts.isStreaming or estimated_bytes(facts) < _SKIPPING_PAYS_FROM_BYTES:
             return facts
         days = self._dimension("date", ["sale_year"], years)
@@ -124,7 +137,7 @@ Source = str | PathLike | Warehouse
 def open_warehouse(
     spark: SparkSession, source: Source, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS
 ) -> Warehouse:
-    """The warehouse in a folder of ``<table>.parquet`` tables; one already open passes through."""
+    """The warehouse in a folder, as loads and upkeep left it. One already open passes through."""
     if isinstance(source, Warehouse):
         return source
 

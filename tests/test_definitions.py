@@ -16,13 +16,15 @@ SIZE_DEPENDENT = """
     director_movie_rank top_movies_by_gender load_transaction_fact wide_sales_mart
     upsert_customer_dim repair_reloaded_customers customer_spend_rank weekly_box_office_chart
     cast_sales_rank movies_bought_together sales_with_customer_history top_customers_by_city
-    regional_sales_rollup
+    regional_sales_rollup customer_identity_groups customer_moving_avg_spend label_variant_audit
+    preview_fact_corrections update_warehouse add_placeholder_members stream_unique_transactions
+    stream_fact_text_ingest stream_customer_spells
 """.split()
 
 # Jobs that handle times of day, or values that overflow or fail to parse.
 SETTING_SENSITIVE = """
     build_date_dim refresh_weekly_sales customer_dim_history stream_arrival_monitor
-    load_transaction_fact import_fact_text fact_rule_audit
+    load_transaction_fact import_fact_text fact_rule_audit extend_date_dim
 """.split()
 
 

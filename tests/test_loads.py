@@ -1,5 +1,6 @@
 """What the loads leave in their targets, also after a stop or a second run."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -12,7 +13,6 @@ from reelmart import warehouse as warehouse_module
 from reelmart.loads import accounts, extracts, fact_text, purchases
 from reelmart.loads.dimensions import load_customer_dim
 from reelmart.loads.full import load_warehouse
-from reelmart.loads.placeholders import add_placeholder_members
 from reelmart.loads.resumable import continue_copy
 from reelmart.loads.weekly import refresh_weekly_sales
 from reelmart.plans import audits
@@ -61,7 +61,7 @@ def test_a_second_load_fails_and_changes_nothing(spark, awkward, loaded):
 
 def test_reports_on_a_loaded_warehouse_skip_other_years(spark, loaded):
     report = top_cinemas_by_city(spark, loaded)
-    assert "PartitionFilters: [isnotnull(txn_year" in physical_plan(report)
+    assert re.search(r"PartitionFilters: \[\(+txn_year#\d+ >= 2014", physical_plan(report))
     assert_matches_definition(top_cinemas_by_city, report, loaded)
 
 
@@ -162,7 +162,7 @@ def test_merging_a_delivery_again_changes_no_row(spark, awkward, tmp_path):
     second = rows_of(fact_text.merge_fact_corrections(spark, awkward, str(tmp_path)))
     assert {row[-1] for row in second} == {"kept", "replaced"}
     table = SnapshotTable(spark, str(tmp_path / FACT))
-    assert_same_rows(rows_of(table.read()), [row[:-1] for row in first])
+    assert_same_rows(rows_of(table.read().drop("purchase_id")), [row[:-1] for row in first])
     malformed = stored(spark, tmp_path, fact_text.QUARANTINE)
     assert_matches_definition(fact_text.quarantine_fact_text, malformed, awkward)
 
@@ -203,18 +203,6 @@ def test_a_repair_keeps_each_sale_with_its_account(spark, awkward, tmp_path):
     assert_same_rows(query(tmp_path, "from customer_dt"), query(awkward, survivors))
 
 
-def test_placeholders_leave_only_dates_unknown(spark, awkward, tmp_path):
-    add_placeholder_members(spark, awkward, str(tmp_path))
-    original = open_warehouse(spark, awkward)
-    completed = open_warehouse(spark, tmp_path).replace(
-        transaction_ft=original.facts, date_dt=original["date_dt"]
-    )
-    dropping = audits.foreign_key_audit(spark, completed).where("orphan_rows > 0")
-    assert rows_of(dropping.select("key_column")) == [("date_key",)]
-    added = [(key, -key, None, None) for key in (404, 2**40)]
-    assert_same_rows(rows_of(completed["showing_dt"]), rows_of(original["showing_dt"]) + added)
-
-
 def test_weekly_sales_take_each_arrival_once(spark, tmp_path):
     source, target = tmp_path / "source", str(tmp_path / "target")
     late = datetime(2020, 5, 5, 12)
@@ -240,6 +228,17 @@ def test_weekly_sales_take_each_arrival_once(spark, tmp_path):
     }
 
 
+def test_new_facts_without_a_load_time_stop_the_weekly_refresh(spark, tmp_path):
+    def refresh(*facts):
+        source = write_warehouse(tmp_path, cinema_dt=[{"cinema_key": 1}], transaction_ft=facts)
+        return refresh_weekly_sales(spark, source, str(tmp_path / "target")).first().txn_count
+
+    first_load = [sale(1), sale(2, loaded_at=None)]
+    assert refresh(*first_load) == refresh(*first_load) == 2
+    with pytest.raises(ValueError, match="without loaded_at"):
+        refresh(*first_load, sale(3, loaded_at=None))
+
+
 def test_each_transaction_is_either_clean_or_quarantined(spark, awkward, tmp_path):
     audits.fact_rule_audit(spark, awkward, str(tmp_path))
     clean = stored(spark, tmp_path, audits.CLEAN)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmart import open_warehouse
+from reelmart.operators import ordering
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.joins import lookup, star_join
 from reelmart.operators.ordering import latest_per_key, with_row_numbers, with_series_columns
@@ -76,8 +77,10 @@ def test_row_numbers_have_no_gaps_across_partitions(spark, as_if_large):
     assert sorted(rows_of(numbered)) == [(n, place) for place, n in enumerate(ids, 2**40)]
 
 
-@pytest.mark.parametrize("block_rows", [2, 37])
-def test_series_columns_equal_a_plain_window(as_if_large, scores, block_rows):
+@pytest.mark.parametrize("block_rows, hot", [(2, "true"), (37, "true"), (37, "team <=> 'big'")])
+def test_series_columns_equal_a_plain_window(as_if_large, scores, monkeypatch, block_rows, hot):
+    monkeypatch.setattr(ordering, "has_hot_key", lambda *_: F.expr(hot))
+
     def columns(series):
         return {
             "recent": F.sum("value").over(series.rowsBetween(-5, 0)),
@@ -100,6 +103,12 @@ def test_one_long_series_is_worked_on_by_many_tasks(spark, as_if_large):
     assert largest_task_share(result.where("before = id - 1")) < 0.25
 
 
+def test_ordinary_series_take_one_shuffle_and_no_working_copy(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("id", "id % 5000 as team")
+    plan = physical_plan(with_series_columns(rows, ["team"], ["id"], number="place"))
+    assert plan.count("Exchange") == 1 and "FileScan" not in plan
+
+
 @pytest.mark.parametrize("by", [["team"], []])
 def test_standings_equal_plain_windows(as_if_large, scores, by):
     order = Window.partitionBy(*by).orderBy(F.desc_nulls_first("value"))

@@ -1,6 +1,7 @@
 """Text, Parquet, database and versioned tables: nothing is lost, and nothing half-done shows."""
 
 import re
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,8 +21,8 @@ from reelmart.sources import snapshots
 from reelmart.sources.delimited import LineFormat
 from reelmart.sources.files import Location
 from reelmart.sources.jdbc import Database, embedded_database
-from reelmart.sources.parquet import write_table
-from reelmart.sources.scratch import materialize, scratch_root
+from reelmart.sources.parquet import read_table, write_table
+from reelmart.sources.scratch import Iterations, materialize, scratch_root, short_lived_copies
 from reelmart.sources.snapshots import SnapshotTable, key_ranges
 from tests.support import assert_matches_definition, assert_same_rows, files_under, frame, rows_of
 
@@ -84,6 +85,32 @@ def test_replacing_a_table_keeps_the_old_one_aside(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(aside))) == [(1, "old")]
 
 
+@pytest.mark.parametrize("moves, expected", [(0, "old"), (1, "old"), (2, "new")])
+def test_a_stop_while_replacing_leaves_one_whole_table(spark, tmp_path, monkeypatch, moves, expected):
+    def write(value):
+        return write_table(frame(spark, [(1, value)], ENTRY), str(tmp_path), "t")
+
+    write("old")
+    allowed = [Location.move_to] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Location, "move_to", lambda *places: allowed.pop()(*places))
+        write("new")
+    assert rows_of(read_table(spark, str(tmp_path), "t")) == [(1, expected)]
+    assert rows_of(write("newest")) == [(1, "newest")]
+
+
+def test_short_lived_and_superseded_copies_are_removed(spark):
+    def folder(copy):
+        return Location(spark, copy.inputFiles()[0]).parent
+
+    steps = Iterations()
+    with short_lived_copies():
+        first = folder(steps.materialize(spark.range(3)))
+        second = folder(steps.materialize(spark.range(3)))
+        assert not first.exists() and second.exists()
+    assert not second.exists()
+
+
 def test_working_copies_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert scratch_root(spark).path.removeprefix("file:") in file
@@ -168,6 +195,17 @@ def test_a_loaded_database_has_the_derived_columns_and_serves_as_a_source(spark,
         assert_matches_definition(weekly_sales_moving_avg, report, tiny)
 
 
+def test_one_far_off_id_does_not_unbalance_the_connections(spark):
+    ids = [None, -(2**63), *range(2000), 2**63 - 1]
+    with embedded_database(spark) as database:
+        database = replace(database, connections=5, batch_rows=100)
+        database.fill(frame(spark, zip(ids), "id long"), "entries")
+        placed = database.read(spark, "entries", struct(id=KEY)).select("id", F.spark_partition_id())
+        found, tasks = zip(*rows_of(placed))
+    assert len(found) == len(ids) and set(found) == set(ids)
+    assert set(tasks) == set(range(5)) and max(map(tasks.count, range(5))) <= 600
+
+
 def test_a_table_defined_elsewhere_is_read_in_the_declared_types(spark):
     with embedded_database(spark) as database:
         connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and across stops and restarts."""
 
+import os
 import random
 import threading
 import time
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart import open_warehouse
 from reelmart.catalog import TOPICS
+from reelmart.loads.compaction import compact_fact_table
 from reelmart.loads.fact_text import QUARANTINE, quarantine_fact_text
 from reelmart.schema import DIMENSION_KEYS, FACT, KEY, SOURCE_SCHEMAS, struct
 from reelmart.sources.snapshots import SnapshotTable
@@ -21,9 +23,10 @@ from reelmart.streaming.totals import stream_arrival_monitor, stream_cinema_lead
 from tests.support import assert_matches_definition, calendar, rows_of, sale, write_rows
 
 
-def deliver(source: Path, name: str, rows) -> None:
+def deliver(source: Path, name: str, rows, days_ago: int = 0) -> None:
     inbox = source / f"{name}.parquet"
     write_rows(inbox / "_arriving", name, rows)
+    os.utime(inbox / "_arriving", (time.time() - days_ago * 86_400,) * 2)
     (inbox / "_arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
@@ -35,7 +38,7 @@ def source(tmp_path):
 
 
 @pytest.mark.parametrize("job", TOPICS["Streams"], ids=lambda job: job.__name__)
-def test_shuffled_arrivals_and_a_stop_after_a_commit(
+def test_shuffled_arrivals_a_stop_after_a_commit_and_a_delivery_dated_back(
     spark, awkward, source, tmp_path, monkeypatch, job
 ):
     def rows(name):
@@ -60,7 +63,7 @@ def test_shuffled_arrivals_and_a_stop_after_a_commit(
         for _ in range(2 if job is stream_fact_text_ingest else 1):
             with pytest.raises(StreamingQueryException, match="simulated stop"):
                 job(spark, source, target, files_per_batch=1)
-    deliver(source, table, arrivals[2::3])
+    deliver(source, table, arrivals[2::3], days_ago=10)
     assert_matches_definition(job, job(spark, source, target), awkward)
     if job is stream_fact_text_ingest:
         malformed = SnapshotTable(spark, f"{target}/{QUARANTINE}").read()
@@ -114,6 +117,42 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tiny,
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_single_file_that_grew_is_followed_and_one_that_shrank_is_refused(spark, source, tmp_path):
+    def count(*facts):
+        write_rows(source / f"{FACT}.parquet", FACT, facts)
+        return stream_arrival_monitor(spark, source, str(tmp_path / "target")).first().txn_count
+
+    assert count(sale(1)) == 1
+    assert count(sale(2), sale(1), sale(1)) == 3
+    with pytest.raises(ValueError, match="have left the source"):
+        count(sale(1), sale(1), sale(2, price="11"))
+
+
+def test_a_watched_folder_that_was_rewritten_is_not_counted_twice(spark, source, tmp_path):
+    deliver(source, FACT, [sale(1)])
+    stream_arrival_monitor(spark, source, str(tmp_path / "target"))
+    compact_fact_table(spark, source, str(source))
+    with pytest.raises(ValueError, match="has been replaced"):
+        stream_arrival_monitor(spark, source, str(tmp_path / "target"))
+
+
+@pytest.mark.parametrize(
+    "job", [stream_fact_text_ingest, stream_unique_transactions, stream_customer_spells]
+)
+def test_a_batch_of_only_new_keys_rewrites_no_stored_file(spark, source, tmp_path, job):
+    def files_after(key):
+        line = f"1\t1\t1\t1\t1\t1\t{key}\tCard\tf\t\\N\t1\t8.0"
+        deliver(source, "fact_text_lines", [{"line_id": key, "raw_line": line}])
+        deliver(source, FACT, [sale(key, customer_key=key)])
+        table = job(spark, source, str(tmp_path / "target"))
+        assert table.count() == key
+        return set(table.inputFiles())
+
+    for name in ("customer_dt", "cinema_dt"):
+        write_rows(source / f"{name}.parquet", name, [])
+    assert files_after(1) < files_after(2)
+
+
 def test_a_column_that_only_folder_names_hold_reaches_the_stream(spark, tiny, tmp_path):
     for name in ("date_dt", "customer_dt", "cinema_dt"):
         open_warehouse(spark, tiny)[name].write.parquet(f"{tmp_path}/{name}.parquet")
