@@ -112,11 +112,13 @@ def _unmatched(sides: Column) -> Column:
         # The old nodes of a run come first, so a node's partner is its mirror image.
         return F.filter(run, lambda tag, n: tag["side"] == run[F.size(run) - 1 - n]["side"])
 
-    def nodes(tags: Column, side: int) -> Column:
-        own = F.filter(tags, lambda tag: tag["side"] == side)
-        return F.transform(own, lambda tag: sides[side][tag["at"]])
+    def by_side(tags: Column) -> Column:
+        def nodes(side: int) -> Column:
+            own = F.filter(tags, lambda tag: tag["side"] == side)
+            return F.transform(own, lambda tag: sides[side][tag["at"]])
+
+        return F.struct(nodes(0).alias("old"), nodes(1).alias("new"))
 
     by_hash = F.sort_array(F.flatten(F.transform(sides, tagged)))
     runs = split_before(by_hash, lambda previous, tag: previous["hash"] != tag["hash"])
-    left = F.flatten(F.transform(runs, surplus))
-    return let(left, lambda tags: F.struct(nodes(tags, 0).alias("old"), nodes(tags, 1).alias("new")))
+    return let(F.flatten(F.transform(runs, surplus)), by_side)

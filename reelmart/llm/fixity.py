@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizing import is_small
+from reelmart.operators.joins import among
 from reelmart.operators.unions import union_all
 from reelmart.sources.scratch import materialize
 
@@ -62,10 +62,9 @@ def audit_replicas(trees: Mapping[str, DataFrame]) -> DataFrame:
     opened = nodes.where(F.col("level") == top)
     agreed = (F.count("*") == len(trees)) & (F.min("sha256") == F.max("sha256"))
     for level in reversed(range(top)):
-        branches = opened.groupBy("file", F.col("offset").alias("parent")).agg(agreed.alias("agreed"))
-        disputed = materialize(branches.where("not agreed").drop("agreed"))
-        disputed = F.broadcast(disputed) if is_small(disputed) else disputed
-        opened = nodes.where(F.col("level") == level).join(disputed, ["file", "parent"], "left_semi")
+        branches = opened.groupBy("file", F.col("offset").alias("parent"))
+        disputed = materialize(branches.agg(agreed.alias("agreed")).where("not agreed"))
+        opened = among(nodes.where(F.col("level") == level), disputed.drop("agreed"))
     return _name_problems(materialize(_outvoted(opened, list(trees))))
 
 
@@ -81,7 +80,8 @@ def _outvoted(leaves: DataFrame, replicas: list[str]) -> DataFrame:
         return F.named_struct(F.lit("against"), against, F.lit("holder"), holder)
 
     winner = F.array_min(F.transform(hashes, ballot))["holder"]
-    copies = places.select("*", winner.alias("winner"), F.posexplode("copies").alias("holder", "own"))
+    decided = places.withColumn("winner", winner)
+    copies = decided.select("*", F.posexplode("copies").alias("holder", "own"))
     expected, found = F.col("copies")[F.col("winner")], F.col("own")
     return copies.where(~expected["sha256"].eqNullSafe(found["sha256"])).select(
         F.lit(replicas)[F.col("holder")].alias("replica"),

@@ -25,7 +25,7 @@ _MAX_TEMPLATE_BYTES = 2**25
 # A notice of up to this many words names another licence if even one of them differs.
 _EXACT_WORDS = 15
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_MATCHES = "array<struct<license: string, coverage: double, matched_words: int, start: int, end: int>>"
+_MATCH_FIELDS = "license: string, coverage: double, matched_words: int, start: int, end: int"
 
 
 class Alignment(NamedTuple):
@@ -57,8 +57,9 @@ def with_licenses(
     """
     if sum(len(wording.encode()) for _, wording in templates) > _MAX_TEMPLATE_BYTES:
         raise ValueError("templates are broadcast; scan for at most 32 MiB of them at a time")
-    index = broadcast(docs.sparkSession, _TemplateIndex(templates, min_coverage, winnow_window, band))
-    return with_text_columns(docs, partial(_scan, index), f"licenses {_MATCHES}")
+    index = _TemplateIndex(templates, min_coverage, winnow_window, band)
+    scan = partial(_scan, broadcast(docs.sparkSession, index))
+    return with_text_columns(docs, scan, f"licenses array<struct<{_MATCH_FIELDS}>>")
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:

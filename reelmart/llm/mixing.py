@@ -63,8 +63,9 @@ class Mix:
         spans = F.transform(F.filter("pieces", lambda piece: piece["at"] < wanted), clipped)
         columns = ["shard", "slot", "source", "epoch", "block", "n_words", spans.alias("spans")]
         if docs is not None:
-            text = F.array_join("pieces.text", " ")
-            columns.append(F.call_function("substring_index", text, F.lit(" "), wanted).alias("text"))
+            words = F.array_join("pieces.text", " ")
+            text = F.call_function("substring_index", words, F.lit(" "), wanted)
+            columns.append(text.alias("text"))
         return blocks.select(columns)
 
 
@@ -225,7 +226,7 @@ def _pack(documents: DataFrame, block_words: int, docs: DataFrame | None) -> Dat
         texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
         documents = documents.join(texts, "key")
         all_words = F.regexp_extract_all("text", F.lit(_WORD), 0)
-        pieces = let(all_words, lambda words: F.transform(blocks, lambda block: piece(block, words)))
+        pieces = let(all_words, lambda words: F.transform(blocks, lambda n: piece(n, words)))
     return (
         documents.select("source_no", F.inline(pieces))
         .groupBy("source_no", "block")

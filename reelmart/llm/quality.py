@@ -63,7 +63,11 @@ def fit_quality(
 
 def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, each whole text's chance of being good. Null scores as the empty text."""
-    return with_text_columns(docs, lambda some: [model.chances(text_features(some))], "score double")
+
+    def scores(texts: list[bytes]) -> list[np.ndarray]:
+        return [model.chances(text_features(texts))]
+
+    return with_text_columns(docs, scores, "score double")
 
 
 def text_features(texts: Sequence[bytes]) -> np.ndarray:

@@ -85,7 +85,7 @@ def find_benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
-    """Count and locate every document's secrets. Reruns with one ``ledger`` folder scan what is new."""
+    """Count and locate every document's secrets, scanning only what the ``ledger`` has not seen."""
     docs = read_corpus(spark, source).select("doc_id", "text")
     base = [rule.kind for rule in BASE_RULES]
 

@@ -168,8 +168,8 @@ def _findings(text: Column, rule: Rule) -> Column:
         ends = running_sums(F.zip_with(gaps, sizes, lambda gap, size: gap + size))
         matches = F.zip_with(sizes, ends, lambda size, end: span(end - size, end))
         every = F.zip_with(matches, matched(rule.value_group), finding)
-        long_enough = F.filter(every, lambda one: one["end"] - one["value_start"] >= rule.min_length)
-        return F.when(F.size(sizes) > 0, long_enough)
+        kept = F.filter(every, lambda one: one["end"] - one["value_start"] >= rule.min_length)
+        return F.when(F.size(sizes) > 0, kept)
 
     possible = reduce(or_, map(text.contains, rule.clues), F.lit(not rule.clues))
     return F.when(possible, let(matched(0), located))

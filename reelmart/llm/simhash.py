@@ -24,8 +24,7 @@ from reelmart.llm.arrays import let
 from reelmart.llm.batches import counting, run_starts, runs_of_weight, with_text_columns
 from reelmart.llm.corpus import row_key
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup
-from reelmart.operators.sizing import is_small
+from reelmart.operators.joins import among, lookup
 from reelmart.operators.unions import union_all
 from reelmart.sources.scratch import materialize
 
@@ -57,8 +56,7 @@ def drop_near_duplicates(
     grouped = _with_groups(docs, shingle_words, max_distance, max_shard)
     keepers = materialize(grouped.where("key = keeper").select("key"))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("original"))
-    kept = rows.join(F.broadcast(keepers) if is_small(keepers) else keepers, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("original.*")
+    return among(rows, keepers).dropDuplicates(["key"]).select("original.*")
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -91,17 +89,17 @@ def fingerprint_links(
     )
 
 
-def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int, max_shard: int):
+def _with_groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, max_shard: int
+) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``keeper``."""
     keyed = docs.select(row_key().alias("key"), "text")
     rows = materialize(with_simhash(keyed, shingle_words).drop("text"))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     roots = connected_components(fingerprint_links(distinct, max_distance, max_shard))
-    members = materialize(
-        distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
     keepers = members.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
     keeper_of = lookup(members.drop("first"), keepers, ["root"]).drop("root")
     return lookup(rows, keeper_of, ["fingerprint"])

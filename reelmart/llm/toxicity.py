@@ -28,7 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.additive import sigmoid
-from reelmart.llm.batches import broadcast, limit_batches, run_starts, text_pieces, with_text_columns
+from reelmart.llm.batches import (
+    broadcast,
+    limit_batches,
+    run_starts,
+    text_pieces,
+    with_text_columns,
+)
 from reelmart.llm.corpus import labelled_texts, spare_name
 from reelmart.llm.words import HashSet, Words, scramble
 from reelmart.operators.joins import lookup
@@ -234,7 +240,8 @@ def _with_log_ratio(
             docs = materialize(docs)
         keys = scramble(part["expression"].to_numpy().view(np.uint64))
         order = np.argsort(keys)
-        table = broadcast(docs.sparkSession, (HashSet(keys[order]), part["weight"].to_numpy()[order]))
+        weights = part["weight"].to_numpy()[order]
+        table = broadcast(docs.sparkSession, (HashSet(keys[order]), weights))
         docs = with_text_columns(docs, partial(_weight_per_word, table), f"{share} double")
         docs = docs.withColumn("log_ratio", F.col("log_ratio") + F.col(share)).drop(share)
     return docs

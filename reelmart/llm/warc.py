@@ -106,10 +106,11 @@ def _record(date: str, page_id: str | None, url: str | None, html: str | None) -
     body = (html or "").encode()
     digest = hashlib.sha256(body).hexdigest()
     target = quote(url or "about:blank", safe="%/:?#[]@!$&'()*+,;=")
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{target} {page_id} {digest}")
     header = (
         "WARC/1.1\r\n"
         "WARC-Type: resource\r\n"
-        f"WARC-Record-ID: <{uuid.uuid5(uuid.NAMESPACE_URL, f'{target} {page_id} {digest}').urn}>\r\n"
+        f"WARC-Record-ID: <{record_id.urn}>\r\n"
         f"WARC-Date: {date}\r\n"
         f"WARC-Target-URI: {target}\r\n"
         f"WARC-Block-Digest: sha256:{digest}\r\n"

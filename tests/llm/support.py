@@ -18,7 +18,8 @@ SYLLABLES = {
 def prose(seed: int, words: int = 80, lang: str = "aa") -> str:
     chance = random.Random(seed)
     drawn = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 3))) for _ in range(words))
-    return "".join(word + chance.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in drawn)
+    gaps = [" "] * 20 + [", ", ". "] * 2 + [".\n"]
+    return "".join(word + chance.choice(gaps) for word in drawn)
 
 
 def documents(spark: SparkSession, rows: Iterable) -> DataFrame:

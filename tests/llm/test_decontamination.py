@@ -10,7 +10,11 @@ import pytest
 from reelmart.definitions import sql_definition
 from reelmart.llm import decontamination, words
 from reelmart.llm.corpus import read_corpus
-from reelmart.llm.decontamination import cut_contaminated_spans, drop_contaminated, with_contamination
+from reelmart.llm.decontamination import (
+    cut_contaminated_spans,
+    drop_contaminated,
+    with_contamination,
+)
 from reelmart.llm.queries import find_benchmark_overlap
 from tests.llm.support import by_id, documents, prose
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -70,7 +74,8 @@ def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, benchmark
 def test_a_colliding_hash_is_no_hit(spark, monkeypatch):
     monkeypatch.setattr(words, "scramble", np.zeros_like)
     index = decontamination._WindowSet(pa.table({"item_id": ["1"], "text": ["b c"]}), 10)
-    _, runs, _, _ = decontamination._scan(SimpleNamespace(value=index), [b"a b c d", b"x y b", b"c"])
+    texts = [b"a b c d", b"x y b", b"c"]
+    _, runs, _, _ = decontamination._scan(SimpleNamespace(value=index), texts)
     assert runs == [[(1, 3)], [], []]
 
 
@@ -80,5 +85,6 @@ def test_documents_or_just_their_spans_are_removed(spark, benchmark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 8
     cut = cut_contaminated_spans(docs, benchmark)
     texts = by_id(cut, "text")
-    assert [texts[n] for n in (0, 1, 4, 5, 7)] == ["🎬, ! Then more.", TEXTS[1], "a  item", None, "So: ."]
+    expected = {0: "🎬, ! Then more.", 1: TEXTS[1], 4: "a  item", 5: None, 7: "So: ."}
+    assert {doc_id: texts[doc_id] for doc_id in expected} == expected
     assert by_id(cut, "n_chars")[7] == 5

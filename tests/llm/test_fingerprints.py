@@ -16,6 +16,10 @@ def digest(*parts):
     return hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
 
+def spans(*edges):
+    return [{"start": start, "end": end} for start, end in edges]
+
+
 def compared(spark, pairs):
     texts = frame(spark, pairs, "old string, new string")
     trees = texts.select(*(merkle_tree(F.col(name)).alias(name) for name in texts.columns))
@@ -47,10 +51,10 @@ def test_an_inserted_paragraph_leaves_the_other_sections_alone(spark):
 def test_edits_worked_out_by_hand(spark):
     pairs = [("aa\n🎬b\ncc", "aa\nxyz\ncc\nd"), (None, ""), ("a\nb", "b\na"), ("\n", "")]
     assert compared(spark, pairs) == [
-        (False, 8 / 14, [{"start": 3, "end": 5}], [{"start": 3, "end": 6}, {"start": 10, "end": 11}]),
+        (False, 8 / 14, spans((3, 5)), spans((3, 6), (10, 11))),
         (True, 1.0, [], []),
         (False, 1.0, [], []),
-        (False, 0.0, [{"start": 1, "end": 1}], []),
+        (False, 0.0, spans((1, 1)), []),
     ]
 
 
@@ -71,7 +75,7 @@ def test_descending_finds_what_comparing_all_paragraphs_finds(spark):
 def test_a_text_of_very_many_paragraphs(spark):
     text = "same\n" * 40_000 + "".join(f"{n}\n" for n in range(40_000))
     ((_, _, removed, added),) = compared(spark, [(text + "x", text + "yz")])
-    assert (removed[0]["end"], added) == (len(text) + 1, [{"start": len(text), "end": len(text) + 2}])
+    assert removed + added == spans((len(text), len(text) + 1), (len(text), len(text) + 2))
 
 
 def test_a_missing_tree_compares_as_null(spark):

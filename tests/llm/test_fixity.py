@@ -42,7 +42,8 @@ def test_written_pages_come_back_from_any_gzip_reader(spark, tmp_path):
         fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
         size = int(fields["Content-Length"])
         found.append((fields["WARC-Target-URI"], rest[:size].decode()))
-        assert rest[size : size + 4] == b"\r\n\r\n" and fields["WARC-Date"] == "2026-01-01T00:00:00Z"
+        assert rest[size : size + 4] == b"\r\n\r\n"
+        assert fields["WARC-Date"] == "2026-01-01T00:00:00Z"
         rest = rest[size + 4 :]
     escaped = ("http://b.invalid/%C3%A9%20x%0D%0A", long[2])
     assert len(files) == 2 and found == [pages[0][1:]] * 2 + [("about:blank", ""), escaped]

@@ -31,7 +31,7 @@ def test_permutations_are_complete_and_differ_by_key(spark):
 
 
 def test_targets_worked_out_by_hand(spark, tmp_path):
-    # By code point the weights are B 5, a 2, b 1, é 5, null 2. B, é and then null reach their limit.
+    # By code point the weights are B 5, a 2, b 1, é 5, null 2. B, é and null reach their limit.
     sizes = {"b": 6000, "a": 3000, None: 900, "é": 100, "B": 0}
     rows = [numbered(n, size // 4, source) for n, (source, size) in enumerate([*sizes.items()] * 4)]
     documents(spark, [*rows, (99, None, "aa", "B")]).write.parquet(f"{tmp_path}/documents.parquet")
@@ -53,7 +53,8 @@ def test_blocks_hold_the_words_of_their_spans_and_repeat_only_after_an_epoch(spa
     mix = plan_mix(docs, weights(spark, a=1, b=3), block_words=16, shard_blocks=10)
     blocks = mix.blocks(docs).orderBy("shard", "slot").toArrow().to_pylist()
     assert [(b["shard"], b["slot"]) for b in blocks] == [divmod(n, 10) for n in range(len(blocks))]
-    assert sum(b["n_words"] for b in blocks) == pytest.approx(mix.documents.toPandas()["size"].sum(), 1)
+    all_words = sum(len(row[1].split()) for row in rows + odd)
+    assert sum(block["n_words"] for block in blocks) == pytest.approx(all_words, abs=1)
     uses, epochs = defaultdict(Counter), defaultdict(list)
     for block in blocks:
         places = [(s, s["first_word"] + n) for s in block["spans"] for n in range(s["n_words"])]
@@ -70,7 +71,8 @@ def test_counts_per_shard_vary_like_a_multinomial_and_reruns_agree(spark):
     docs = documents(spark, [numbered(n, 400, "ab"[n % 2]) for n in range(100)])
 
     def planned(rows, seed=0):
-        mix = plan_mix(rows, cyclic_weights(rows, [1, 3]), block_words=4, shard_blocks=50, seed=seed)
+        one_to_three = cyclic_weights(rows, [1, 3])
+        mix = plan_mix(rows, one_to_three, block_words=4, shard_blocks=50, seed=seed)
         return sorted(rows_of(mix.blocks().select("shard", "slot", "source", "spans.doc_id")))
 
     blocks = planned(docs)

@@ -36,7 +36,10 @@ ROW_BY_ROW = {
     "quality": (lambda d: with_quality(d, fit_quality(d, marks(d))), "score"),
     "language": (lambda d: with_language(d, fit_languages(d)), "score lang_pred"),
     "simhash": (with_simhash, "fingerprint"),
-    "trees": (lambda d: with_edits(with_merkle_tree(d), "tree", "tree"), "fingerprint tree likeness"),
+    "trees": (
+        lambda d: with_edits(with_merkle_tree(d), "tree", "tree"),
+        "fingerprint tree likeness",
+    ),
     "licenses": (with_licenses, "licenses"),
     "contamination": (lambda d: with_contamination(d, items(d)), "spans n_hit"),
     "cut_spans": (lambda d: cut_contaminated_spans(d, items(d)), ""),
@@ -67,7 +70,8 @@ def test_every_row_gets_a_result_and_keeps_its_other_columns(spark, name, rows):
 def test_groups_and_mixes_have_a_row_for_every_document(spark, rows):
     docs = with_clashes(spark, rows)
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert_same_rows(rows_of(groups), [(0, 0), (0, 0), (1, 1), (2, 1), (None, 1), (3, 3)][: len(rows)])
+    expected = [(0, 0), (0, 0), (1, 1), (2, 1), (None, 1), (3, 3)] if rows else []
+    assert_same_rows(rows_of(groups), expected)
     mix = plan_mix(docs, cyclic_weights(docs, [1]))
     sizes = [(len((text or "").split()),) for _, text, *_ in rows]
     assert_same_rows(rows_of(mix.documents.select("size")), sizes)

@@ -31,7 +31,7 @@ def corpus(spark, tmp_path):
 
 
 def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, corpus):
-    clashing = {name: F.lit("mine") for name in ("score", "key", "n_hit", "secrets", "size", "_lane")}
+    clashing = dict.fromkeys(["score", "key", "n_hit", "secrets", "size", "_lane"], F.lit("mine"))
     docs = documents(spark, CLEAN + PLANTED).withColumns(clashing)
     expected = {row[0]: row for row in rows_of(docs)}
     dropped = [{20, 21, 22}, {30, 31}, {40}, set()]

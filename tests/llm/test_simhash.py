@@ -42,7 +42,8 @@ def flipped(value, bits):
 
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_of_odd_texts(spark, size):
-    texts = [None, "", " \t", "One", "one  TWO", "É\xa0é a\x0bb\x1cc d", "a b " * 9, prose(1, 40_000)]
+    texts = [None, "", " \t", "One", "one  TWO", "É\xa0é a\x0bb\x1cc d", "a b " * 9]
+    texts.append(prose(1, 40_000))
     found = by_id(simhash.with_simhash(documents(spark, texts), size), "fingerprint")
     assert [value % 2**64 for value in found.values()] == [fingerprint(t, size) for t in texts]
 
