@@ -2,11 +2,12 @@
 
 For class ``c``, with discount ``D``::
 
-    P_c(word | previous) = (count_c(previous word) - D) / count_c(previous) + rest * P_c(word)
-    P_c(word)            = (contexts_c(word) - D) / all contexts_c          + rest * P(word)
+    P_c(word | previous) = (contexts_c(previous word) - D) / count_c(previous) + rest * P_c(word)
+    P_c(word)            = (contexts_c(word) - D) / contexts_c(all words)      + rest * P(word)
 
-``contexts`` are Kneser-Ney continuation counts: the number of different words that a word follows.
-``P`` comes from those of both classes together, and each ``rest`` makes its line add up to one.
+``contexts`` are Kneser-Ney continuation counts: the number of different words that an expression
+follows. Copies of a text add nothing to them. ``P`` comes from those of both classes together, and
+each ``rest`` makes its line add up to one.
 
 A class uses its own count only for *telling* expressions, which are clearly commoner in toxic
 documents. Those too rare or too evenly spread to tell leave their mass to the shared backoff.
@@ -16,13 +17,14 @@ so scoring needs a table of the telling expressions only.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +39,15 @@ from reelmart.llm.batches import (
 )
 from reelmart.llm.corpus import labelled_texts, spare_name
 from reelmart.llm.words import HashSet, Words, scramble
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import star_join
+from reelmart.operators.unions import union_all
 from reelmart.sources.scratch import materialize
 
 # An expression is one number: the 31-bit ids of two words, either of which may be one of these.
 _ANY, _START = 0, 1
 _CLASSES = ("toxic", "ordinary")
+# About 60 MB in each Python worker.
+_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -70,17 +75,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count the words and word pairs of all documents that ``labels`` (doc_id, label) covers.
 
-    An expression is telling if its share of the toxic documents is ``min_lift`` times that of the
-    ordinary ones, with a G statistic of ``min_evidence`` (the default is p = 0.001). Only the two
-    numbers that turn the ratio into a chance are fitted on a sample, of at most
-    ``calibration_documents``. Repeated rows count each time. Without labels every text scores 0.5,
-    and with one class only, every text scores as that class.
+    An expression is telling if, both in documents and in contexts, its rate in the toxic class is
+    ``min_lift`` times that in the ordinary one, with a G statistic of ``min_evidence`` (the default
+    is p = 0.001). Only the two numbers that turn the ratio into a chance are fitted on a sample, of
+    at most ``calibration_documents``. Null texts have no words, and repeated rows count as copies.
+    Without labels every text scores 0.5, and with one class only, every text scores as that class.
     """
-    texts = labelled_texts(docs, labels)
+    texts = labelled_texts(docs, labels).select("text", "label")
     documents = dict(texts.groupBy("label").count().collect())
-    toxic_share = (documents.get(True, 0) + 0.5) / (sum(documents.values()) + 1)
-    counts = _count_expressions(texts, _is_telling(toxic_share, min_evidence, min_lift))
-    model = _log_ratios(materialize(counts), discount)
+    stands_out = partial(_stands_out, min_evidence, min_lift)
+    in_documents = stands_out("documents", documents.get(True, 0), documents.get(False, 0))
+    counts = materialize(_count_expressions(texts, in_documents))
+    words, pairs = counts.where(_previous() == _ANY), counts.where(_previous() != _ANY)
+    model = _log_ratios(words, _count_pair_contexts(texts, pairs), discount, stands_out)
     sample = (
         _with_log_ratio(labelled_texts(docs, labels, calibration_documents), model)
         .groupBy("doc_id", "label")
@@ -91,15 +98,26 @@ def fit_toxicity(
     return _calibrate(model, sample["log_ratio"].to_numpy(), sample["label"].to_numpy())
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, **options: int) -> DataFrame:
+def with_toxicity(
+    docs: DataFrame, model: ToxicityModel, broadcast_weights: int = _BROADCAST_ROWS
+) -> DataFrame:
     """Add each whole text's ``log_ratio`` of the two likelihoods per word, and its ``score``.
 
     The score is the chance of being toxic. Null and wordless texts count as holding nothing
-    telling. A model with more than ``broadcast_weights`` rows is applied in several passes.
+    telling, and equal texts tie. All rows stay, repeats included; columns of these names are
+    replaced. A model with more than ``broadcast_weights`` rows is applied in several passes.
     """
     evidence = F.asinh((F.col("log_ratio") - model.neutral) / model.spread)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * evidence))
-    return _with_log_ratio(docs, model, **options).withColumn("score", score)
+    return _with_log_ratio(docs, model, broadcast_weights).withColumn("score", score)
+
+
+def _previous() -> Column:
+    return F.shiftright("expression", 32)
+
+
+def _word() -> Column:
+    return F.col("expression") % 2**32
 
 
 def _word_ids(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -110,128 +128,156 @@ def _word_ids(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return previous << 32, ids
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, label and expression: how often it occurs, and in how many documents."""
-    for batch in batches:
-        occurring = []
-        for piece in text_pieces(batch["text"]):
-            words = Words(piece)
-            previous, ids = _word_ids(words)
-            both = np.column_stack([ids, previous | ids])
-            occurring += [np.sort(both[a:b], axis=None) for a, b in pairwise(words.first)]
-        marks = batch["label"].to_pylist()
-        for label in set(marks):
-            texts = [keys for keys, mark in zip(occurring, marks) if mark == label]
-            expressions, times = np.unique(np.concatenate(texts), return_counts=True)
-            once_each = np.concatenate([keys[run_starts(keys)] for keys in texts])
-            yield pa.record_batch(
-                {
-                    "expression": expressions,
-                    "label": np.full(len(expressions), label),
-                    "times": times,
-                    "documents": np.unique(once_each, return_counts=True)[1],
-                }
-            )
-
-
-def _is_telling(toxic_share: float, min_evidence: float, min_lift: float) -> Column:
-    toxic, ordinary = F.col("toxic_documents"), F.col("ordinary_documents")
+def _map_by_label(texts: DataFrame, tally: Callable[[pa.Array], dict], columns: str) -> DataFrame:
+    """The ``columns`` that ``tally`` makes of each batch of texts of one class, and the label."""
 
-    def surprise(seen: Column, share: float) -> Column:
-        return seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + ordinary) * share))
+    def each_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in batch["label"].unique():
+                rows = pa.record_batch(tally(batch["text"].filter(pc.equal(batch["label"], label))))
+                yield rows.append_column("label", pa.repeat(label, len(rows)))
 
-    evidence = 2 * (surprise(toxic, toxic_share) + surprise(ordinary, 1 - toxic_share))
-    lifted = toxic / toxic_share >= min_lift * ordinary / (1 - toxic_share)
-    return lifted & (evidence >= min_evidence)
+    limit_batches(texts.sparkSession)
+    return texts.mapInArrow(each_class, f"{columns}, label boolean")
 
 
-def _count_expressions(texts: DataFrame, telling: Column) -> DataFrame:
-    """A row for each word, with ``previous`` as any, and for each telling pair."""
-    limit_batches(texts.sparkSession)
-    counts = (
-        texts.select("text", "label")
-        .mapInArrow(_count_batches, "expression long, label boolean, times long, documents long")
-        .groupBy("expression")
-        .agg(
-            *(
-                F.sum(F.when(own, F.col(count)).otherwise(0)).alias(f"{name}_{count}")
-                for name, own in zip(_CLASSES, (F.col("label"), ~F.col("label")))
-                for count in ("times", "documents")
-            )
-        )
-    )
-    previous, anything = F.shiftright("expression", 32), F.lit(_ANY).cast("long")
-    is_pair = previous != _ANY
-    listed_under = F.when(telling & (previous > _START), F.array(anything, previous))
+def _tally_expressions(texts: pa.Array) -> dict[str, np.ndarray]:
+    """How often each word and pair occurs, and in how many of the texts."""
+    occurring = []
+    for piece in text_pieces(texts):
+        words = Words(piece)
+        previous, ids = _word_ids(words)
+        both = np.column_stack([ids, previous | ids])
+        occurring += [np.sort(both[a:b], axis=None) for a, b in pairwise(words.first)]
+    expressions, times = np.unique(np.concatenate(occurring), return_counts=True)
+    once_each = np.concatenate([keys[run_starts(keys)] for keys in occurring])
+    documents = np.unique(once_each, return_counts=True)[1]
+    return {"expression": expressions, "times": times, "documents": documents}
+
+
+def _tally_contexts(pairs: Broadcast, texts: pa.Array) -> dict[str, np.ndarray]:
+    """The distinct words that each of the given pairs follows."""
+    found = []
+    for piece in text_pieces(texts):
+        previous, ids = _word_ids(Words(piece))
+        at, _ = pairs.value.find(scramble((previous | ids).view(np.uint64)))
+        found.append([previous[at] | ids[at], previous[at - 1]])
+    return dict(zip(("expression", "context"), np.unique(np.hstack(found), axis=1)))
+
+
+def _per_class(name: str, value: Callable[[str], Column]) -> list[Column]:
+    return [value(c).alias(f"{c}_{name}") for c in _CLASSES]
+
+
+def _is_class(c: str) -> Column:
+    return F.col("label") == (c == "toxic")
+
+
+def _count_expressions(texts: DataFrame, stands_out: Column) -> DataFrame:
+    """Each word with its occurrences and contexts, and each pair that ``stands_out``."""
+
+    def added_up(count: str) -> list[Column]:
+        return _per_class(count, lambda c: F.sum(F.when(_is_class(c), F.col(count)).otherwise(0)))
+
+    columns = "expression long, times long, documents long"
+    tallies = _map_by_label(texts, _tally_expressions, columns)
+    counts = tallies.groupBy("expression").agg(*added_up("times"), *added_up("documents"))
+    # Every pair counts towards its last word. Listing some twice saves storing all of them.
+    twice = F.when(stands_out & (_previous() > _START), F.array(_word(), "expression"))
+    is_pair = _previous() != _ANY
     return (
-        counts.withColumn("previous", F.explode(listed_under.otherwise(F.array(anything))))
-        .groupBy("previous", (F.col("expression") % 2**32).alias("word"))
+        counts.withColumn("listed_as", F.explode(twice.otherwise(F.array(_word()))))
+        .groupBy("listed_as")
         .agg(
-            F.max(~is_pair & telling).alias("telling"),
+            F.max(~is_pair & stands_out).alias("stands_out"),
             F.count_if(is_pair).alias("contexts"),
-            *(F.sum(F.when(is_pair, F.col(f"{c}_times"))).alias(f"{c}_times") for c in _CLASSES),
-            *(
-                F.count_if(is_pair & (F.col(f"{c}_times") > 0)).alias(f"{c}_contexts")
-                for c in _CLASSES
-            ),
+            *_per_class("contexts", lambda c: F.count_if(is_pair & (F.col(f"{c}_times") > 0))),
+            *_per_class("times", lambda c: F.sum(F.when(is_pair, F.col(f"{c}_times")))),
         )
+        .withColumnRenamed("listed_as", "expression")
     )
 
 
-def _log_ratios(counts: DataFrame, discount: float) -> ToxicityModel:
+def _count_pair_contexts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The continuation counts of just these pairs, which spares counting all triples."""
+
+    def contexts_of(part: pa.Table) -> DataFrame:
+        keys = np.sort(scramble(part["expression"].to_numpy().view(np.uint64)))
+        tally = partial(_tally_contexts, broadcast(texts.sparkSession, HashSet(keys)))
+        return _map_by_label(texts, tally, "expression long, context long")
+
+    contexts = union_all(map(contexts_of, _parts(pairs.select("expression"), _BROADCAST_ROWS)))
+    counts = _per_class("contexts", lambda c: F.count_if(_is_class(c)))
+    return materialize(contexts.distinct().groupBy("expression").agg(*counts))
+
+
+def _stands_out(
+    min_evidence: float, min_lift: float, count: str, all_toxic: int, all_ordinary: int
+) -> Column:
+    """Whether the toxic class has far more than its share of a count."""
+    toxic, ordinary = (F.col(f"{c}_{count}") for c in _CLASSES)
+    toxic_share = (all_toxic + 0.5) / (all_toxic + all_ordinary + 1)
+
+    def surprise(seen: Column, share: float) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + ordinary) * share))
+
+    evidence = 2 * (surprise(toxic, toxic_share) + surprise(ordinary, 1 - toxic_share))
+    lifted = toxic / toxic_share >= min_lift * ordinary / (1 - toxic_share)
+    return lifted & (evidence >= min_evidence)
+
+
+def _log_ratios(
+    words: DataFrame, pairs: DataFrame, discount: float, stands_out: Callable[..., Column]
+) -> ToxicityModel:
     """Write the log ratio of the two models as weights of words, predecessors and pairs."""
 
     def discounted(name: str) -> Column:
         return F.greatest(F.col(name) - discount, F.lit(0.0))
 
-    def per_class(name: str, value) -> list[Column]:
-        return [value(c).alias(f"{c}_{name}") for c in _CLASSES]
-
-    def weight(expression: Column, chance, less: float = 0.0) -> list[Column]:
+    def weight(key: Column, chance: Callable[[str], Column], less: float = 0) -> list[Column]:
         ratio = F.log(chance("toxic") / chance("ordinary"))
-        return [expression.alias("expression"), (ratio - less).alias("weight")]
+        return [key.alias("expression"), (ratio - less).alias("weight")]
 
-    # Copies of a text add no contexts. A word that only ever follows one other is left to the pair.
-    telling = F.col("telling") & (F.col("toxic_contexts") > 1)
-    own = {c: F.when(telling, discounted(f"{c}_contexts")).otherwise(0.0) for c in _CLASSES}
-    words = counts.where(F.col("previous") == _ANY)
     sums = words.agg(
         F.count("*").alias("words"),
         F.sum("contexts").alias("contexts"),
-        *per_class("contexts", lambda c: F.sum(f"{c}_contexts")),
-        *per_class("own", lambda c: F.sum(own[c])),
+        *_per_class("contexts", lambda c: F.sum(f"{c}_contexts")),
     ).first()
     contexts = {c: sums[f"{c}_contexts"] or 1 for c in _CLASSES}
-    rest = {c: 1 - (sums[f"{c}_own"] or 0) / contexts[c] for c in _CLASSES}
+    in_contexts = stands_out("contexts", *contexts.values())
+    telling = F.col("stands_out") & in_contexts
+    own = {c: F.when(telling, discounted(f"{c}_contexts") / contexts[c]) for c in _CLASSES}
+    owned = words.agg(*(F.sum(own[c]).alias(c) for c in _CLASSES)).first()
+    rest = {c: 1 - (owned[c] or 0) for c in _CLASSES}
     neutral = math.log(rest["toxic"] / rest["ordinary"])
     # What the discount frees is shared evenly by the known words and the unknown one.
     freed = discount * sums["words"] / (sums["words"] + 1)
     shared = (discounted("contexts") + freed) / (sums["contexts"] or 1)
-    word_chance = {c: own[c] / contexts[c] + rest[c] * shared for c in _CLASSES}
-
-    seen = per_class("seen", lambda c: F.greatest(f"{c}_times", F.lit(1)))
-    pairs = counts.where(F.col("previous") != _ANY)
-    pairs = lookup(pairs, words.select(F.col("word").alias("previous"), *seen), ["previous"])
-    pair_chance = per_class("own", lambda c: discounted(f"{c}_times") / F.col(f"{c}_seen"))
-    pairs = materialize(pairs.select("previous", "word", *pair_chance))
-    rests = pairs.groupBy("previous").agg(*per_class("rest", lambda c: 1 - F.sum(f"{c}_own")))
-    pairs = lookup(pairs, words.select("word", *per_class("word", word_chance.get)), ["word"])
+    word_chance = {c: F.zeroifnull(own[c]) + rest[c] * shared for c in _CLASSES}
+
+    seen = _per_class("seen", lambda c: F.greatest(f"{c}_times", F.lit(1)))
+    halves = {
+        "previous": words.select(_word().alias("previous"), *seen),
+        "word": words.select(_word().alias("word"), *_per_class("word", word_chance.get)),
+    }
+    pairs = pairs.where(in_contexts).withColumns({"previous": _previous(), "word": _word()})
+    pair_chance = _per_class("own", lambda c: discounted(f"{c}_contexts") / F.col(f"{c}_seen"))
+    pairs = materialize(star_join(pairs, halves).select("*", *pair_chance))
+    rests = pairs.groupBy("previous").agg(*_per_class("rest", lambda c: 1 - F.sum(f"{c}_own")))
 
     def over_backoff(c: str) -> Column:
         return 1 + F.col(f"{c}_own") / (F.col(f"{c}_rest") * F.col(f"{c}_word"))
 
-    first, second = F.shiftleft("previous", 32), F.col("word")
-    weights = (
-        words.where(telling)
-        .select(weight(second, word_chance.get, less=neutral))
-        .union(rests.select(weight(first, lambda c: F.col(f"{c}_rest"))))
-        .union(pairs.join(rests, "previous").select(weight(first + second, over_backoff)))
-    )
-    return ToxicityModel(materialize(weights), neutral)
+    weights = [
+        words.where(telling).select(weight(_word(), word_chance.get, less=neutral)),
+        rests.select(weight(F.shiftleft("previous", 32), lambda c: F.col(f"{c}_rest"))),
+        pairs.join(rests, "previous").select(weight(F.col("expression"), over_backoff)),
+    ]
+    return ToxicityModel(materialize(union_all(weights)), neutral)
 
 
 def _with_log_ratio(
-    docs: DataFrame, model: ToxicityModel, broadcast_weights: int = 2_000_000
+    docs: DataFrame, model: ToxicityModel, broadcast_weights: int = _BROADCAST_ROWS
 ) -> DataFrame:
     share = spare_name(docs, "share")
     docs = docs.withColumn("log_ratio", F.lit(model.neutral))
