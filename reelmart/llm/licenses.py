@@ -120,15 +120,15 @@ class _TemplateIndex:
 
     def matches(self, text: np.ndarray, hits: list[tuple[int, int]]) -> list[tuple[int, Alignment]]:
         """From a text's word hashes and index hits, the templates in it with their alignments."""
-        shifts = defaultdict(list)
+        offsets_hit = defaultdict(lambda: defaultdict(set))
         for at, place in hits:
             for template, offset in self.postings[self.hashes.places(place)].tolist():
-                shifts[template].append(at - offset)
+                offsets_hit[template][at - offset].add(offset)
         found = [
             (template, alignment)
-            for template, own in shifts.items()
-            for shift in self._candidate_shifts(template, np.sort(own))
-            for alignment in self._alignments(template, text, shift)
+            for template, by_shift in offsets_hit.items()
+            for alignment in self._align_candidates(template, text, by_shift)
+            if alignment.matched >= self.words_needed[template]
         ]
         found.sort(key=lambda one: (-one[1].score, -one[1].matched / len(self.words[one[0]]), one))
         taken, kept = np.zeros(len(text), bool), []
@@ -138,20 +138,25 @@ class _TemplateIndex:
                 kept.append((template, alignment))
         return sorted(kept, key=lambda one: one[1].first)
 
-    def _band(self, template: int) -> int:
-        """Narrow for short templates, so that two occurrences in a row never share a band."""
-        return min(self.band, (len(self.words[template]) - 1) // 2)
-
-    def _candidate_shifts(self, template: int, shifts: np.ndarray) -> list[int]:
-        """The shifts that have enough hits within the band around them."""
-        band = self._band(template)
-        near = shifts.searchsorted(shifts + band, "right") - shifts.searchsorted(shifts - band)
-        return sorted(set(shifts[near >= self.hits_needed[template]].tolist()))
-
-    def _alignments(self, template: int, text: np.ndarray, shift: int) -> Iterator[Alignment]:
-        alignment = align(self.words[template], text, shift, self._band(template))
-        if alignment.matched >= self.words_needed[template]:
-            yield alignment
+    def _align_candidates(
+        self, template: int, text: np.ndarray, by_shift: dict[int, set[int]]
+    ) -> Iterator[Alignment]:
+        """Align once in each band that holds enough of the template's fingerprints, best first."""
+        # Narrow for short templates, so that two occurrences in a row never share a band.
+        band = min(self.band, (len(self.words[template]) - 1) // 2)
+
+        def around(shift: int) -> range:
+            return range(shift - band, shift + band + 1)
+
+        def support(shift: int) -> tuple[int, int, int]:
+            near = set().union(*(by_shift.get(other, ()) for other in around(shift)))
+            return len(near), len(by_shift[shift]), shift
+
+        covered = set()
+        for fingerprints, _, shift in sorted(map(support, by_shift), reverse=True):
+            if fingerprints >= self.hits_needed[template] and shift not in covered:
+                covered.update(around(shift))
+                yield align(self.words[template], text, shift, band)
 
 
 def _scan(shared: Broadcast, texts: list[bytes]) -> list[list]:
