@@ -11,18 +11,20 @@ from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 
-from reelmart.catalog import JOBS, TOPICS
+from reelmart.catalog import TOPICS
 from reelmart.loads.database import open_database
 from reelmart.session import build_session
 from reelmart.sources.jdbc import CONNECTIONS, Database
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
+Topics = Mapping[str, Sequence[Callable]]
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = JOBS[arguments.pop("job")]
+    arguments = vars((parser or build_parser()).parse_args(argv))
+    job = arguments.pop("job")
     output, show = arguments.pop("output"), arguments.pop("show")
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     connections = arguments.pop("source_connections")
@@ -39,27 +41,32 @@ def main(argv: Sequence[str] | None = None) -> None:
         sys.exit(f"{job.__name__}: {problem}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    topics: Topics = TOPICS,
+    program: str = "reelmart",
+    description: str = "Run a job of the cinema ticket-sales warehouse.",
+) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(
-        prog="reelmart",
-        description="Run a job of the cinema ticket-sales warehouse.",
-        epilog="\n\n".join(map(_topic_help, TOPICS)),
+        prog=program,
+        description=description,
+        epilog="\n\n".join(_topic_help(*topic) for topic in topics.items()),
         formatter_class=as_written,
     )
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(metavar="JOB", required=True, help="see below")
+    for job in (job for jobs in topics.values() for job in jobs):
         command = commands.add_parser(
-            name, description=inspect.getdoc(job), formatter_class=as_written
+            job.__name__, description=inspect.getdoc(job), formatter_class=as_written
         )
+        command.set_defaults(job=job)
         _add_job_parameters(command, job)
         _add_run_options(command)
     return parser
 
 
-def _topic_help(topic: str) -> str:
-    lines = (f"  {job.__name__:31}{job.__doc__.splitlines()[0]}" for job in TOPICS[topic])
+def _topic_help(topic: str, jobs: Sequence[Callable]) -> str:
+    lines = (f"  {job.__name__:31}{job.__doc__.splitlines()[0]}" for job in jobs)
     return "\n".join([f"{topic}:", *lines])
 
 

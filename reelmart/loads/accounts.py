@@ -68,10 +68,9 @@ def sales_with_customer_history(spark: SparkSession, source: Source) -> DataFram
     stored = F.struct(F.lit(0).cast("long").alias("version_no"), *DETAILS).alias("stored")
     sale = ["transaction_id", "full_date", "total_price", "customer_id"]
     sales = warehouse.sales(date=["full_date"], customer=["customer_id", stored])
+    sales = materialize(sales.select(*sale, "stored"))
     versions = customer_versions(warehouse["customer_feed"]).drop("valid_to", "is_current")
-    tied = as_of_day_join(
-        materialize(sales.select(*sale, "stored")), versions, "customer_id", "full_date", "valid_from"
-    )
+    tied = as_of_day_join(sales, versions, "customer_id", "full_date", "valid_from")
     held = F.when(F.isnull("version_no"), F.col("stored")).otherwise(F.struct(*version))
     return tied.withColumn("held", held).select(*sale, "held.*")
 

@@ -60,7 +60,8 @@ def _in_parts(dated: DataFrame, part_rows: int) -> DataFrame:
     parts = {year: math.ceil(rows / part_rows) for year, rows in sizes}
     split = (F.when(F.col(YEAR_FOLDER).eqNullSafe(year), n) for year, n in parts.items() if n > 1)
     # The partition number parts the copies of a row, and is the same when a task is retried.
-    part = F.pmod(F.xxhash64("transaction_id", F.spark_partition_id()), F.coalesce(*split, F.lit(1)))
+    draw = F.xxhash64("transaction_id", F.spark_partition_id())
+    part = F.pmod(draw, F.coalesce(*split, F.lit(1)))
     return (
         dated.withColumn("_part", part)
         .repartition(max(sum(parts.values()), 1), YEAR_FOLDER, "_part")

@@ -55,7 +55,8 @@ def maintained_facts(spark: SparkSession, target: str, source: Source) -> Snapsh
         schema = StructType([*MAINTAINED_FACT, *struct(line_id=KEY)])
         holder = target if is_stored(spark, target, FACT) else source
         facts = conformed(open_warehouse(spark, holder, {FACT: schema}).facts, schema)
-        table.replace(latest_per_key(facts, ["transaction_id"], ["line_id"]), table.shards_of(facts))
+        once_each = latest_per_key(facts, ["transaction_id"], ["line_id"])
+        table.replace(once_each, table.shards_of(facts))
     return table
 
 

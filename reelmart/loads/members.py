@@ -40,7 +40,8 @@ def extend_date_dim(
     warehouse = open_warehouse(spark, source)
     if "date_dt" not in warehouse:
         warehouse = warehouse.replace(date_dt=conformed(days.limit(0), SOURCE_SCHEMAS["date_dt"]))
-    table = maintained_dimension(spark, output_folder(spark, target), "date_dt", prepared(warehouse))
+    target = output_folder(spark, target)
+    table = maintained_dimension(spark, target, "date_dt", prepared(warehouse))
     outcome = _add_unseen(table, "date_dt", days)
     return prepare_dates(table.read()).select("*", outcome)
 

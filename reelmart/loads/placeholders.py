@@ -38,14 +38,15 @@ def add_placeholder_members(
         table = maintained_dimension(spark, target, f"{name}_dt", warehouse)
         keys = placeholders.where(F.col("key_column") == key).select(F.col("key_value").alias(key))
         ids = _unused_negative_ids(table.read().select(f"{name}_id"), needed[key])
-        table.append(with_row_numbers(keys, [key], "place").join(ids, "place"), table.shards_of(keys))
+        added = with_row_numbers(keys, [key], "place").join(ids, "place")
+        table.append(added, table.shards_of(keys))
 
     run_together(spark, complete, needed)
     return placeholders
 
 
 def _unused_negative_ids(ids: DataFrame, count: int) -> DataFrame:
-    """At least ``count`` ids from -1 downwards that are not among ``ids``, numbered by ``place``."""
+    """At least ``count`` ids from -1 down that are not among ``ids``, numbered by ``place``."""
     (name,) = ids.columns
     taken = ids.where(F.col(name) < 0)
     candidates = ids.sparkSession.range(-count - taken.count(), 0).toDF(name)

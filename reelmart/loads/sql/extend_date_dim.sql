@@ -5,7 +5,8 @@ with wanted as (
 extended as materialized (
     select date_key, full_date, 'kept' as outcome from date_dt
     union all
-    select (select coalesce(max(date_key), 0) from date_dt) + row_number() over (order by full_date),
+    select (select coalesce(max(date_key), 0) from date_dt)
+               + row_number() over (order by full_date),
            full_date, 'inserted'
     from wanted anti join date_dt using (full_date)
 )

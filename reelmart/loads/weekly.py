@@ -73,7 +73,8 @@ def apply_arrivals(table: SnapshotTable, warehouse: Warehouse, until: datetime |
         .groupBy("city", "week_start_date")
         .agg(F.count("*").alias("txn_count"), sales_sum().alias("week_sales"))
     )
-    table.replace(_add_up(table.read(), increment), loaded_before=until.isoformat(), untimed=untimed)
+    totals = _add_up(table.read(), increment)
+    table.replace(totals, loaded_before=until.isoformat(), untimed=untimed)
 
 
 def _moment(time: datetime) -> Column:

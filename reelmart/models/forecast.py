@@ -73,7 +73,7 @@ def _city_weeks(warehouse: Warehouse, new_year: date) -> DataFrame:
 
 
 def _with_levels(weeks: DataFrame) -> DataFrame:
-    """Add the ``amount`` sold and, to all but a city's first week, its levels up to the week before.
+    """Add the ``amount`` sold and the city's levels up to the week before. Its first week goes.
 
     The longer levels come from quartiles, so that one bulk booking cannot inflate them for months.
     """

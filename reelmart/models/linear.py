@@ -34,8 +34,9 @@ def fit_linear(
     """
     size = len(features)
     inputs = rows.withColumns({f"_x{n}": x.cast("double") for n, x in enumerate(features)})
+    pairs = combinations_with_replacement(range(size), 2)
     sums = [f"sum(_slope * _x{n})" for n in range(size)]
-    sums += [f"sum(_curve * _x{a} * _x{b})" for a, b in combinations_with_replacement(range(size), 2)]
+    sums += [f"sum(_curve * _x{a} * _x{b})" for a, b in pairs]
     weights = np.array(prior, float)
     for _ in range(_MAX_STEPS):
         slope, curve = loss(_weighted_sum([F.col(f"_x{n}") for n in range(size)], weights))

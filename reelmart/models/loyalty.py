@@ -50,9 +50,10 @@ def predict_customer_return(spark: SparkSession, source: Source, *, year: int =
         return expected - F.col("returned").cast("double"), expected * (1 - expected)
 
     prior = [1, -2, *[0] * (len(features) - 2)]
-    score = chance(fit_linear(examples, features, log_loss, prior=prior, firmness=1))
+    log_odds = fit_linear(examples, features, log_loss, prior=prior, firmness=1)
+    score = chance(log_odds).alias("return_score")
     current = customers.select("customer_key", "now.*").where("last_year > 0")
-    return current.select("customer_key", purchases, recency, "returned", score.alias("return_score"))
+    return current.select("customer_key", purchases, recency, "returned", score)
 
 
 def segment_customers(

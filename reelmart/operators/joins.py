@@ -5,6 +5,7 @@ the keys that would overload a task are found from a sample and spread over many
 one row of the table copied to each lane. The sample affects only the balance, never the result.
 """
 
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,13 +24,33 @@ _LANES_PER_PARTITION = 4
 _MAX_LANES = 4096
 
 
+class HotKeys:
+    """The hot values of a table's key columns, each looked for once however many joins need it."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._found: dict[str, _Lanes] = {}
+        self._searching = threading.Lock()
+
+    def lanes(self, keys: Sequence[str]) -> list["_Lanes"]:
+        """How to spread a join on each of the columns. One pass serves all that are new."""
+        with self._searching:
+            new = [key for key in keys if key not in self._found]
+            self._found.update(zip(new, _plan_lanes(self._rows, [[key] for key in new])))
+        return [self._found[key] for key in keys]
+
+
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], optional: Collection[str] = ()
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    optional: Collection[str] = (),
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts to dimensions, each given under the name of its unique key column.
 
     Facts without a match drop out, unless that key is listed in ``optional``. Small dimensions
     that may thin the facts are joined before any shuffle, and those that would widen them after.
+    ``hot_keys`` may be those of a table that the facts were taken from.
     """
     how = {key: "left" if key in optional else "inner" for key in dimensions}
     small = [key for key, table in dimensions.items() if is_small(table)]
@@ -40,7 +61,7 @@ def star_join(
         return rows.join(F.broadcast(dimensions[key]), key, how[key])
 
     facts = reduce(broadcast_join, [key for key in small if key not in late], facts)
-    for key, lanes in zip(large, _plan_lanes(facts, [[key] for key in large])):
+    for key, lanes in zip(large, (hot_keys or HotKeys(facts)).lanes(large)):
         # Only the keys decide the lane, so the scan still skips the columns that nobody needs.
         dealt = lanes.deal(facts, dimensions)
         facts = dealt.join(lanes.copy(dimensions[key]), lanes.keys, how[key]).drop("_lane")

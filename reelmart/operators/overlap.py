@@ -38,7 +38,7 @@ class Giants:
     strips: DataFrame
 
     def meetings(self, values: DataFrame | None = None) -> DataFrame:
-        """Each ``kind`` with every ``other`` that it meets, itself too, and how many are ``shared``.
+        """Each ``kind`` with every ``other`` it meets, itself too, and their ``shared`` groups.
 
         Given ``values`` (kind, value), a row also has the other's ``value``. A pair appears only in
         its first common group, so the rows need no shuffle to become distinct.
@@ -115,7 +115,8 @@ def top_partners(overlaps: Overlaps, k: int, min_shared: int) -> DataFrame:
     members = overlaps.giants.members
     met = overlaps.giants.meetings().select("kind", "other", "shared").where(enough)
     best_kinds = _best(met, "kind", k + 1).select("kind", F.col("other").alias("of_kind"), "shared")
-    lowest = _best(members.toDF("other", "of_kind").withColumn("shared", F.lit(0)), "of_kind", k + 1)
+    tied = members.toDF("other", "of_kind").withColumn("shared", F.lit(0))
+    lowest = _best(tied, "of_kind", k + 1)
     offered = lookup(materialize(best_kinds), lowest.select("of_kind", "other"), ["of_kind"])
     per_kind = materialize(_best(offered, "kind", k + 1).select("kind", "other", "shared"))
     candidates = (
@@ -175,7 +176,8 @@ def _in_strips(members: DataFrame, least: int) -> DataFrame:
         .where(F.col("count") >= least)
         .select("group", F.ceil(F.col("count") / _TILE_MEMBERS).alias("strips"))
     )
-    return lookup(members, strips, ["group"]).withColumn("own", F.pmod(F.xxhash64("item"), "strips"))
+    own = F.pmod(F.xxhash64("item"), "strips")
+    return lookup(members, strips, ["group"]).withColumn("own", own)
 
 
 def _tiles(members: DataFrame, others: DataFrame) -> DataFrame:

@@ -32,9 +32,11 @@ def is_committed(spark: SparkSession, folder: str, name: str) -> bool:
 
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder has the table, be it empty. What a failed write left does not count."""
+    if is_committed(spark, folder, name):
+        return True
     plain = _whole_copy(spark, folder, name)
-    written = plain.names() or (plain.exists() and (plain / "_SUCCESS").exists())
-    return is_committed(spark, folder, name) or bool(written and not (plain / "_temporary").exists())
+    written = bool(plain.names()) or (plain / "_SUCCESS").exists()
+    return written and not (plain / "_temporary").exists()
 
 
 def read_table(

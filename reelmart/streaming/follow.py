@@ -131,7 +131,7 @@ def _deliver_new_rows(rows: DataFrame, inbox: Location, target: str) -> None:
         if content_digest(delivered) == content_digest(rows):
             return
         if not delivered.exceptAll(rows).isEmpty():
-            raise ValueError(f"rows delivered to {inbox.path} have left the source; use a new target")
+            raise ValueError(f"rows in {inbox.path} have left the source; use a new target")
         rows = rows.exceptAll(delivered)
     rows_per_file = min(math.ceil(rows.count() / _BATCHES), ROWS_PER_FILE)
     staged = stage(rows, target, rows_per_file=rows_per_file)

@@ -49,8 +49,8 @@ def postal_address(draws: Draws, name: str) -> Column:
 def movie_title(draws: Draws, name: str) -> Column:
     """Two words in lower case, the second compounded. There are some 90 million such titles."""
     quality = draws.choice(f"{name}/quality", _QUALITIES)
-    compound = F.concat(_word(draws, f"{name}/prefix", [""]), _word(draws, f"{name}/thing", _THINGS))
-    return F.concat_ws(" ", quality, compound)
+    parts = _word(draws, f"{name}/prefix", [""]), _word(draws, f"{name}/thing", _THINGS)
+    return F.concat_ws(" ", quality, F.concat(*parts))
 
 
 def _word(draws: Draws, name: str, endings: list[str]) -> Column:

@@ -1,7 +1,7 @@
 """The tables of one warehouse, and the star join that nearly every job starts from."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 from os import PathLike
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import is_weekend, month_start, week_start
-from reelmart.operators.joins import star_join
+from reelmart.operators.joins import HotKeys, star_join
 from reelmart.operators.sizing import estimated_bytes
 from reelmart.schema import FACT, SOURCE_SCHEMAS, STAR_TABLES, YEAR_FOLDER
 from reelmart.sources.parquet import read_table
@@ -96,7 +96,11 @@ class Warehouse:
             f"{name}_key": self._dimension(name, wanted, years)
             for name, wanted in attributes.items()
         }
-        return star_join(facts, dimensions, optional=[f"{name}_key" for name in optional])
+        return star_join(facts, dimensions, [f"{name}_key" for name in optional], self._hot_keys)
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self[FACT])
 
     def _dimension(self, name: str, wanted: Attributes, years: Years | None) -> DataFrame:
         table = self[f"{name}_dt"]

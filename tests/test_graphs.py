@@ -68,7 +68,7 @@ def test_partners_match_brute_force_among_overlapping_giants(spark, giants):
     shared = Counter(pair for group in groups for pair in permutations(group, 2))
     expected = []
     for item in range(60):
-        partners = sorted((-n, other) for (one, other), n in shared.items() if one == item and n > 1)
+        partners = sorted((-n, b) for (a, b), n in shared.items() if a == item and n > 1)
         expected += [(item, other, -n, rank) for rank, (n, other) in enumerate(partners[:3], 1)]
     rows = [(number, item) for number, group in enumerate(groups) for item in group]
     overlaps = overlap.find_overlaps(frame(spark, rows, "group long, item long"), giant_from=10)

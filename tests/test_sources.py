@@ -86,7 +86,7 @@ def test_replacing_a_table_keeps_the_old_one_aside(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves, expected", [(0, "old"), (1, "old"), (2, "new")])
-def test_a_stop_while_replacing_leaves_one_whole_table(spark, tmp_path, monkeypatch, moves, expected):
+def test_a_stop_while_replacing_leaves_a_whole_table(spark, tmp_path, monkeypatch, moves, expected):
     def write(value):
         return write_table(frame(spark, [(1, value)], ENTRY), str(tmp_path), "t")
 
@@ -200,8 +200,8 @@ def test_one_far_off_id_does_not_unbalance_the_connections(spark):
     with embedded_database(spark) as database:
         database = replace(database, connections=5, batch_rows=100)
         database.fill(frame(spark, zip(ids), "id long"), "entries")
-        placed = database.read(spark, "entries", struct(id=KEY)).select("id", F.spark_partition_id())
-        found, tasks = zip(*rows_of(placed))
+        entries = database.read(spark, "entries", struct(id=KEY))
+        found, tasks = zip(*rows_of(entries.select("id", F.spark_partition_id())))
     assert len(found) == len(ids) and set(found) == set(ids)
     assert set(tasks) == set(range(5)) and max(map(tasks.count, range(5))) <= 600
 

@@ -117,7 +117,7 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tiny,
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
-def test_a_single_file_that_grew_is_followed_and_one_that_shrank_is_refused(spark, source, tmp_path):
+def test_a_single_file_may_grow_but_not_lose_rows(spark, source, tmp_path):
     def count(*facts):
         write_rows(source / f"{FACT}.parquet", FACT, facts)
         return stream_arrival_monitor(spark, source, str(tmp_path / "target")).first().txn_count

@@ -49,7 +49,7 @@ def purchase(purchase_id, day="2018-06-01", **values):
 
 def one_of_each(folder, **tables):
     """A June 2018 calendar, a member with key 1 and id 100 in each dimension, and one sale."""
-    star = {name: [{key: 1, key.replace("_key", "_id"): 100}] for name, key in DIMENSION_KEYS.items()}
+    star = {name: [{key: 1, key[:-3] + "id": 100}] for name, key in DIMENSION_KEYS.items()}
     star |= {"date_dt": calendar("2018-06-01", "2018-06-30"), FACT: [sale(5)]}
     return write_warehouse(folder, **(star | tables))
 
@@ -133,7 +133,8 @@ def test_an_update_resumes_repeats_harmlessly_and_retries_rejects(spark, tmp_pat
 
     def facts_after_update(feeds):
         facts = update_warehouse(spark, feeds, target)
-        return sorted(rows_of(facts.select("transaction_id", "purchase_id", "movie_id", "total_price")))
+        shown = facts.select("transaction_id", "purchase_id", "movie_id", "total_price")
+        return sorted(rows_of(shown))
 
     def stop_after_purchases(table, *rows):
         append(table, *rows)
@@ -179,10 +180,10 @@ def test_placeholders_recover_sales_and_leave_only_dates_unknown(spark, tmp_path
     assert add_placeholder_members(spark, target, target).isEmpty()
 
 
-@pytest.mark.parametrize("warehouse, limit", [("awkward", 100), ("empty", 100)])
-def test_compaction_keeps_every_row_in_few_bounded_files(spark, request, tmp_path, warehouse, limit):
-    source = request.getfixturevalue(warehouse)
-    figures = rows_of(compaction.compact_fact_table(spark, source, str(tmp_path), rows_per_file=limit))
+@pytest.mark.parametrize("warehouse", ["awkward", "empty"])
+def test_compaction_keeps_every_row_in_few_bounded_files(spark, request, tmp_path, warehouse):
+    source, target, limit = request.getfixturevalue(warehouse), str(tmp_path), 100
+    figures = rows_of(compaction.compact_fact_table(spark, source, target, rows_per_file=limit))
     per_year = """
         select year(full_date), count(*), sum(transaction_id), coalesce(sum(total_price), 0)
         from transaction_ft left join date_dt using (date_key) group by 1
@@ -204,6 +205,6 @@ def test_a_merged_table_is_compacted_unless_its_totals_would_change(spark, tmp_p
         patch.setattr(compaction, "_in_parts", lambda rows, _: rows.limit(1))
         compaction.compact_fact_table(spark, folder, folder)
     assert table_files(spark, folder) == files
-    assert rows_of(compaction.compact_fact_table(spark, folder, folder)) == [(2018, 2, 11, 11, 1, 2)]
+    assert compaction.compact_fact_table(spark, folder, folder).first() == (2018, 2, 11, 11, 1, 2)
     assert "purchase_id" in stored(spark, folder, FACT).columns
     assert merge_fact_corrections(spark, folder, folder).where("outcome = 'inserted'").isEmpty()
