@@ -19,6 +19,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def uniform_hash(column: str) -> Column:
+    """A number from 0 to 1 that the column's value decides."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, at_most: int | None = None) -> DataFrame:
     """``doc_id``, ``text`` and the boolean ``label`` of all labelled documents, or of a sample.
 
@@ -37,7 +42,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, at_most: int | None = Non
     count = marks.count()
     if at_most is not None and count > at_most:
         # Thinning first means that about twice the sample, not all labels, meets in one task.
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+        draw = uniform_hash("doc_id")
         marks = marks.where(draw < 2 * at_most / count).orderBy(draw, "doc_id").limit(at_most)
         count = at_most
     if count <= _MAX_BROADCAST_LABELS:

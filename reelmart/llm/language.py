@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.batches import with_text_columns
-from reelmart.llm.corpus import set_aside
+from reelmart.llm.corpus import set_aside, uniform_hash
+from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_n_per_group
+from reelmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -80,16 +82,19 @@ def fit_languages(
     The sample takes up to ``per_language`` different texts of each language by their hashes,
     ``max_documents`` in all, and ``windows_per_document`` windows spread evenly over each.
     """
-    texts = docs.select("text", F.col("lang").cast("string"), F.xxhash64("text").alias("draw"))
-    texts = texts.where(_has_letter() & F.col("lang").isNotNull())
-    drawn = top_n_per_group(texts.drop("text").distinct(), ["lang"], "draw", per_language, "rank")
-    drawn = drawn.orderBy("rank", "lang").limit(max_documents)
-    chosen = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
+    texts = docs.select("text", F.col("lang").cast("string")).dropna(subset="lang")
+    sizes = materialize(texts.groupBy("lang").count())
+    # Thinning first means that a few times the sample, not a whole language, meets in one task.
+    thinned = lookup(texts, sizes, ["lang"]).withColumn("draw", uniform_hash("text"))
+    thinned = thinned.where((F.col("draw") * F.col("count") < 3 * per_language) & _has_letter())
+    excerpts = partial(_excerpts, window, windows_per_document)
+    distinct = with_text_columns(thinned, excerpts, "text binary").dropDuplicates(["lang", "draw"])
     sample = (
-        with_text_columns(chosen, partial(_excerpts, window, windows_per_document), "text binary")
-        .dropDuplicates(["lang", "draw"])
+        top_n_per_group(distinct, ["lang"], "draw", per_language, "rank")
+        .orderBy("rank", "lang")
+        .limit(max_documents)
         .toArrow()
-        .sort_by([("lang", "ascending"), ("draw", "ascending")])
+        .sort_by([("lang", "ascending"), ("rank", "ascending")])
     )
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows, counts = _cut(sample["text"].to_pylist(), window)
