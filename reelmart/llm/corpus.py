@@ -51,8 +51,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, at_most: int | None = Non
 
 
 def row_key() -> Column:
-    """A key that rows share if they have the same ``doc_id`` and text, nulls included."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A key that rows share if they have the same ``doc_id`` and text, nulls included.
+
+    It is a string because Spark shuffles anew between steps that are keyed by a stored struct.
+    """
+    return F.concat_ws(":", F.xxhash64("text"), "doc_id")
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -95,7 +95,7 @@ def plan_mix(
     word. Null and blank texts have size 0, and repeated rows are separate documents.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = docs.select(row_key().alias("key"), "source", size.alias("size"))
+    sized = docs.select(row_key().alias("key"), "doc_id", "source", size.alias("size"))
     sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()))
     sources = _with_targets(_weighed_sources(sized, weights), share, max_epochs)
     sources = materialize(_with_tickets(sources, block_words))
@@ -201,7 +201,7 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     order = F.struct(draw, "key", "row")
     rows = with_running_totals(rows, ["source_no"], order, slices, {"end": F.col("size")})
     start = (F.col("end") - F.col("size")).alias("start")
-    return rows.select("row", "key", "key.doc_id", "source_no", "size", start)
+    return rows.select("row", "key", "doc_id", "source_no", "size", start)
 
 
 def _pack(documents: DataFrame, block_words: int, docs: DataFrame | None) -> DataFrame:

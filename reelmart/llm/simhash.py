@@ -42,8 +42,11 @@ def near_duplicate_groups(
     A null id links like any other, and names a group only if it has no other. ``max_shard`` bounds
     what is indexed together and does not affect the result. Other columns are not returned.
     """
-    grouped = _with_groups(docs, shingle_words, max_distance, max_shard)
-    return grouped.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows, members = _components(docs, shingle_words, max_distance, max_shard)
+    names = _firsts(members).select("root", F.col("first.doc_id").alias("component_id"))
+    named = lookup(members.drop("first"), names, ["root"]).drop("root")
+    grouped = lookup(rows.drop("key"), named, ["fingerprint"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -51,10 +54,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`near_duplicate_groups`.
 
-    The lowest ``doc_id`` stays, and among equal ids the text with the lowest hash.
+    The lowest ``doc_id`` stays, and among equal ids a hash of the text decides. Repeated rows
+    become one, null and wordless texts form one group, and all columns pass through.
     """
-    grouped = _with_groups(docs, shingle_words, max_distance, max_shard)
-    keepers = materialize(grouped.where("key = keeper").select("key"))
+    _, members = _components(docs, shingle_words, max_distance, max_shard)
+    keepers = materialize(_firsts(members).select("first.key"))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("original"))
     return among(rows, keepers).dropDuplicates(["key"]).select("original.*")
 
@@ -89,20 +93,21 @@ def fingerprint_links(
     )
 
 
-def _with_groups(
+def _components(
     docs: DataFrame, shingle_words: int, max_distance: int, max_shard: int
-) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the key of its group's ``keeper``."""
-    keyed = docs.select(row_key().alias("key"), "text")
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``fingerprint``, and for each of those its ``first`` row and group ``root``."""
+    keyed = docs.select("doc_id", row_key().alias("key"), "text")
     rows = materialize(with_simhash(keyed, shingle_words).drop("text"))
-    precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     roots = connected_components(fingerprint_links(distinct, max_distance, max_shard))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    keepers = members.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
-    keeper_of = lookup(members.drop("first"), keepers, ["root"]).drop("root")
-    return lookup(rows, keeper_of, ["fingerprint"])
+    return rows, materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _firsts(members: DataFrame) -> DataFrame:
+    return members.groupBy("root").agg(F.min("first").alias("first"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
