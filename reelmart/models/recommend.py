@@ -15,7 +15,7 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import with_series_columns
 from reelmart.plans.movies import online_audiences
 from reelmart.sources.scratch import materialize
-from reelmart.warehouse import Source, open_warehouse
+from reelmart.warehouse import Source, Warehouse, open_warehouse
 
 
 def recommend_movies(
@@ -29,7 +29,7 @@ def recommend_movies(
     """
     if not 2 <= memory <= 16:
         raise ValueError("memory must be 2 to 16 purchases")
-    histories = _histories(online_audiences(open_warehouse(spark, source)), memory)
+    histories = _histories(open_warehouse(spark, source), memory)
     is_latest = F.col("recency") == 1
     held_out = is_latest & F.col("earlier")[1].isNotNull() & F.lit(hold_out)
     training = histories.where(~held_out)
@@ -54,13 +54,14 @@ def recommend_movies(
     )
 
 
-def _histories(bought: DataFrame, memory: int) -> DataFrame:
+def _histories(warehouse: Warehouse, memory: int) -> DataFrame:
     """Each purchase with its ``recency``, 1 for the latest, and the movies just ``earlier``."""
 
     def movies_before(latest_first: WindowSpec) -> dict:
         steps = range(1, memory + 1)
         return {"earlier": F.array(*(F.lead("movie_key", n).over(latest_first) for n in steps))}
 
+    bought = online_audiences(warehouse)
     histories = with_series_columns(
         bought.select("customer_key", "movie_key", F.bitwise_not("last_transaction").alias("age")),
         ["customer_key"],
@@ -68,6 +69,7 @@ def _histories(bought: DataFrame, memory: int) -> DataFrame:
         movies_before,
         ahead=memory,
         number="recency",
+        like=warehouse.facts.where("is_online"),
     )
     return materialize(histories.drop("age"))
 
@@ -87,7 +89,7 @@ def _ranked_lists(training: DataFrame, memory: int) -> DataFrame:
         .groupBy("after", "movie_key")
         .agg((F.sum(parts) / whole + F.max("score")).alias("score"))
     )
-    scored = followers.unionByName(popularity, allowMissingColumns=True)
+    scored = materialize(followers.unionByName(popularity, allowMissingColumns=True))
     ranked = with_series_columns(
         scored.withColumn("cost", -F.col("score")), ["after"], ["cost", "movie_key"], number="place"
     )

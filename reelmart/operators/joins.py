@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.sizing import is_small, reads_little, worthwhile_partitions
+from reelmart.schema import spare_name
 from reelmart.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.02
@@ -64,7 +65,7 @@ def star_join(
     for key, lanes in zip(large, (hot_keys or HotKeys(facts)).lanes(large)):
         # Only the keys decide the lane, so the scan still skips the columns that nobody needs.
         dealt = lanes.deal(facts, dimensions)
-        facts = dealt.join(lanes.copy(dimensions[key]), lanes.keys, how[key]).drop("_lane")
+        facts = dealt.join(lanes.copy(dimensions[key]), lanes.keys, how[key]).drop(lanes.name)
     return reduce(broadcast_join, late, facts)
 
 
@@ -84,7 +85,7 @@ def lookup(
     if is_small(table):
         return join(rows, F.broadcast(table), list(keys), how)
     (lanes,) = _plan_lanes(rows, [keys])
-    return join(lanes.deal(rows, rows.columns), lanes.copy(table), lanes.keys, how).drop("_lane")
+    return join(lanes.deal(rows, rows.columns), lanes.copy(table), lanes.keys, how).drop(lanes.name)
 
 
 @contextmanager
@@ -97,7 +98,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     placed = lanes.deal(rows, rows.columns).repartition(worthwhile_partitions(rows), *lanes.keys)
 
     def join(table: DataFrame) -> DataFrame:
-        return placed.join(lanes.copy(table).hint("shuffle_hash"), lanes.keys).drop("_lane")
+        return placed.join(lanes.copy(table).hint("shuffle_hash"), lanes.keys).drop(lanes.name)
 
     placed.persist()
     try:
@@ -134,6 +135,7 @@ def join_on_labels(
 class _Lanes:
     """How one join spreads its hot keys. Without any, it leaves both sides as they are."""
 
+    name: str
     keys: list[str]
     is_hot: Column | None = None
     count: int = 1
@@ -146,14 +148,14 @@ class _Lanes:
         if self.is_hot is None:
             return rows
         lane = F.pmod(F.hash(F.spark_partition_id(), *by), self.count)
-        return rows.withColumn("_lane", F.when(self.is_hot, lane).otherwise(0))
+        return rows.withColumn(self.name, F.when(self.is_hot, lane).otherwise(0))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys in every lane."""
         if self.is_hot is None:
             return table
         last = F.when(self.is_hot, self.count - 1).otherwise(0)
-        return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
 
 
 def _broadcast_or_distinct(keys: DataFrame) -> DataFrame:
@@ -170,8 +172,12 @@ def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]
     At most about one key per lane can qualify. They are handled by their hashes, which treats
     composite keys and null keys like any other.
     """
-    if not joins or rows.isStreaming or reads_little(rows):
-        return [_Lanes(list(keys)) for keys in joins]
+    if not joins:
+        return []
+    lane = spare_name(rows, "_lane")
+    plain = [_Lanes(lane, list(keys)) for keys in joins]
+    if rows.isStreaming or reads_little(rows):
+        return plain
     count = min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
     hashes = [
         F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -182,6 +188,6 @@ def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]
     for found in frequent_values(sample.sample(_SAMPLE_FRACTION, seed=0), 1 / count).collect():
         hot[int(found["column"])].append(found["value"])
     return [
-        _Lanes([*keys, "_lane"], hashes[n].isin(hot[n]), count) if hot[n] else _Lanes(list(keys))
+        _Lanes(lane, [*keys, lane], hashes[n].isin(hot[n]), count) if hot[n] else plain[n]
         for n, keys in enumerate(joins)
     ]

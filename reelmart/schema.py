@@ -34,6 +34,14 @@ def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _without(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([field for field in schema if field.name not in names])
 

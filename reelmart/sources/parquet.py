@@ -35,6 +35,8 @@ def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     if is_committed(spark, folder, name):
         return True
     plain = _whole_copy(spark, folder, name)
+    if not plain.is_folder():
+        return plain.exists()
     written = bool(plain.names()) or (plain / "_SUCCESS").exists()
     return written and not (plain / "_temporary").exists()
 

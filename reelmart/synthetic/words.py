@@ -47,10 +47,10 @@ def postal_address(draws: Draws, name: str) -> Column:
 
 
 def movie_title(draws: Draws, name: str) -> Column:
-    """Two words in lower case, the second compounded. There are some 90 million such titles."""
+    """Two words in lower case, the second with invented syllables. There are 900 million such."""
     quality = draws.choice(f"{name}/quality", _QUALITIES)
-    parts = _word(draws, f"{name}/prefix", [""]), _word(draws, f"{name}/thing", _THINGS)
-    return F.concat_ws(" ", quality, F.concat(*parts))
+    syllables = (_word(draws, f"{name}/syllable/{number}", [""]) for number in range(2))
+    return F.concat_ws(" ", quality, F.concat(*syllables, _word(draws, f"{name}/thing", _THINGS)))
 
 
 def _word(draws: Draws, name: str, endings: list[str]) -> Column:
