@@ -28,12 +28,16 @@ from reelmart.operators.joins import among, lookup
 from reelmart.operators.unions import union_all
 from reelmart.sources.scratch import materialize
 
+# Evenly spread fingerprints reach this at some 60 billion texts, when a list holds about 16.
+MAX_SHARD = 4096
+
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+_MEETINGS_AT_ONCE = 2**19
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, max_shard: int = 256
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, max_shard: int = MAX_SHARD
 ) -> DataFrame:
     """Per row: ``doc_id``, the 64-bit ``fingerprint``, and its group's lowest id ``component_id``.
 
@@ -50,7 +54,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, max_shard: int = 256
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, max_shard: int = MAX_SHARD
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`near_duplicate_groups`.
 
@@ -77,7 +81,7 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = 3, max_shard: int = 256
+    fingerprints: DataFrame, max_distance: int = 3, max_shard: int = MAX_SHARD
 ) -> DataFrame:
     """Edges that connect distinct values of ``fingerprint`` just as all close pairs would.
 
@@ -173,17 +177,15 @@ def _deal_bits(mask: Column, parts: int) -> Column:
 
 
 def _link_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in _whole_shards(batches):
-        bounds = np.r_[run_starts(entries[0]), entries.shape[1]]
-        for first, after in runs_of_weight(np.diff(bounds) ** 2, 2**17):
-            shards, key_masks, prints = entries[:, bounds[first] : bounds[after]]
-            one, other, shared = _tally_shared_bytes(shards, key_masks, prints)
+    for shards, key_masks, prints in _whole_shards(batches):
+        root = np.arange(len(prints))
+        for one, other, shared in _tally_shared_bytes(shards, key_masks, prints):
             enough = shared >= 8 - max_distance
             one, other = one[enough], other[enough]
             close = np.bitwise_count((prints[one] ^ prints[other]).view(np.uint64)) <= max_distance
-            roots = prints[_lowest_connected(one[close], other[close], len(prints))]
-            linked = roots != prints
-            yield pa.record_batch({"one": prints[linked], "other": roots[linked]})
+            root = _united(root, one[close], other[close])
+        linked = prints[root] != prints
+        yield pa.record_batch({"one": prints[linked], "other": prints[root][linked]})
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -197,7 +199,9 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _tally_shared_bytes(shards: np.ndarray, key_masks: np.ndarray, prints: np.ndarray) -> tuple:
+def _tally_shared_bytes(
+    shards: np.ndarray, key_masks: np.ndarray, prints: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The pairs that meet in a list of their shard's index, and how many bytes they share."""
     is_key = np.ascontiguousarray(key_masks).view(np.uint8).reshape(-1, 8) > 0
     entry, position = np.nonzero(~is_key)
@@ -205,15 +209,17 @@ def _tally_shared_bytes(shards: np.ndarray, key_masks: np.ndarray, prints: np.nd
     lists = (np.searchsorted(shards, shards)[entry] * 8 + position) * 256 + value
     lists, entry = np.divmod(np.sort(lists * len(prints) + entry), len(prints))
     later = np.searchsorted(lists, lists, "right") - np.arange(len(lists)) - 1
-    left = np.repeat(np.arange(len(lists)), later)
-    meetings = entry[left] * len(prints) + entry[left + 1 + counting(later)]
-    pairs, tally = np.unique(meetings, return_counts=True)
-    one, other = np.divmod(pairs, len(prints))
-    return one, other, tally + is_key[one].sum(axis=1)
+    for first, after in runs_of_weight(np.bincount(entry, later), _MEETINGS_AT_ONCE):
+        partners = np.where((entry >= first) & (entry < after), later, 0)
+        left = np.repeat(np.arange(len(lists)), partners)
+        meetings = entry[left] * len(prints) + entry[left + 1 + counting(partners)]
+        pairs, tally = np.unique(meetings, return_counts=True)
+        one, other = np.divmod(pairs, len(prints))
+        yield one, other, tally + is_key.sum(axis=1)[one]
 
 
-def _lowest_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    root = np.arange(count)
+def _united(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each entry's lowest connected entry, once these pairs are linked as well."""
     while (root[one] != root[other]).any():
         ends = root[one], root[other]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
