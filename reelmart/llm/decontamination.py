@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import merge_spans, replace_spans, total_length
 from reelmart.llm.batches import broadcast, text_pieces, with_text_columns
-from reelmart.llm.corpus import set_aside, spare_name, with_text
+from reelmart.llm.corpus import set_aside, with_text
 from reelmart.llm.words import HashSet, Words
 from reelmart.operators.ordering import with_running_totals
 from reelmart.operators.unions import union_all
+from reelmart.schema import spare_name
 from reelmart.sources.scratch import materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -34,8 +35,9 @@ def with_contamination(
     ``n_words``; ``n_hit``, the words inside any occurrence of a window; their merged ``spans`` in
     code points, end exclusive; and the distinct ``item_ids`` concerned, sorted as strings.
 
-    Null texts have no words, on either side. An item without an id hits words but is not listed.
-    A benchmark of more than ``broadcast_bytes`` is taken in parts of that size, a pass for each.
+    Null texts have no words, on either side. An item without an id hits words but is not listed,
+    and a repeated one counts once. All rows stay, repeats included; columns of these names are
+    replaced. A benchmark of more than ``broadcast_bytes`` is taken in parts, a pass for each.
     """
     runs, more_runs, more_spans, more_ids = (
         spare_name(docs, name) for name in ("runs", "more_runs", "more_spans", "more_ids")

@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import let, running_sums, span, split_before, total_length
-from reelmart.llm.corpus import spare_name
+from reelmart.schema import spare_name
 
 
 def with_merkle_tree(docs: DataFrame, section_paragraphs: int = 4) -> DataFrame:
-    """Add each whole text's ``tree`` and its root as ``fingerprint``. Null counts as empty."""
+    """Add each whole text's ``tree`` and its root as ``fingerprint``, without a shuffle.
+
+    Null counts as empty, which is one empty paragraph. Equal texts get equal trees. All rows stay,
+    repeats included; columns of these names are replaced.
+    """
     trees = docs.withColumn("tree", merkle_tree(F.col("text"), section_paragraphs))
     return trees.withColumn("fingerprint", F.col("tree.root"))
 

@@ -108,7 +108,8 @@ def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the chances of all windows, averaged by their letters.
 
     Ties go to the first language in alphabetical order. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if the network has learned no language.
+    ``und`` with score 0, and so is every text if the network has learned no language. All rows
+    stay, repeats included; columns of these names are replaced.
     """
     judged = with_text_columns(docs, partial(_identify, network), "lang_pred string, score double")
     return judged.withColumns(

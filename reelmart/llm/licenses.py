@@ -53,7 +53,8 @@ def with_licenses(
     words in a row are sure to hit the index. Templates of up to 15 words must be there in full.
 
     Occurrences are listed by start. Where they overlap, the best aligned one stays; ties go to the
-    higher coverage, then to the earlier template. Null and empty texts have none.
+    higher coverage, then to the earlier template. Null and empty texts have none. All rows stay,
+    repeats included; a column of that name is replaced.
     """
     if sum(len(wording.encode()) for _, wording in templates) > _MAX_TEMPLATE_BYTES:
         raise ValueError("templates are broadcast; scan for at most 32 MiB of them at a time")

@@ -92,7 +92,8 @@ def plan_mix(
     ``weights`` has a ``weight`` per ``source``; null is a source like any other, and one without a
     positive weight gives nothing. A target stops at ``max_epochs`` times its source's size, and
     the excess is shared among the others by weight. Each source gives its target to the nearest
-    word. Null and blank texts have size 0, and repeated rows are separate documents.
+    word. Null and blank texts have size 0, and repeated rows are separate documents. A long text
+    spans many blocks. Other columns are ignored, and without words the mix has no blocks.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = docs.select(row_key().alias("key"), "doc_id", "source", size.alias("size"))
@@ -182,9 +183,10 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
     shuffled = permuted(index, whole_blocks, F.xxhash64(F.lit(seed), "source_no", epoch))
     left = F.least(size, F.col("quota") - epoch * size) - index * block_words
     interleaved = [F.xxhash64(F.lit(seed), "source_no", draw), "source_no", draw]
-    return draws.select(
-        shard,
-        (F.row_number().over(Window.partitionBy(shard).orderBy(*interleaved)) - 1).alias("slot"),
+    slot = F.row_number().over(Window.partitionBy(shard).orderBy(*interleaved)) - 1
+    return draws.withColumn("slot", slot).select(
+        "shard",
+        "slot",
         "source",
         "source_no",
         epoch.alias("epoch"),

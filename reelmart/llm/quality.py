@@ -62,7 +62,10 @@ def fit_quality(
 
 
 def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, each whole text's chance of being good. Null scores as the empty text."""
+    """Add ``score``, each whole text's chance of being good, in place of any such column.
+
+    Null scores as the empty text, and equal texts tie. All rows stay, repeats included.
+    """
 
     def scores(texts: list[bytes]) -> list[np.ndarray]:
         return [model.chances(text_features(texts))]

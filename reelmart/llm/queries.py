@@ -1,10 +1,14 @@
 """Each operator applied, with its production settings, to all documents of a corpus folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import in_fold, read_corpus
 from reelmart.llm.decontamination import with_contamination
+from reelmart.llm.fingerprints import with_merkle_tree
+from reelmart.llm.fixity import audit_replicas, fixity_trees
 from reelmart.llm.language import fit_languages, with_language
 from reelmart.llm.licenses import with_licenses
 from reelmart.llm.mixing import cyclic_weights, plan_mix
@@ -12,6 +16,7 @@ from reelmart.llm.quality import fit_quality, with_quality
 from reelmart.llm.secrets import BASE_RULES, open_ledger, with_secrets
 from reelmart.llm.simhash import near_duplicate_groups
 from reelmart.llm.toxicity import fit_toxicity, with_toxicity
+from reelmart.llm.warc import hash_records
 from reelmart.operators.joins import lookup
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -58,6 +63,11 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its Merkle tree, against which later versions can be compared."""
+    return with_merkle_tree(read_corpus(spark, source)).select("doc_id", "fingerprint", "tree")
+
+
 def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
     """List every document's licences, the best coverage of a template, and where they stand."""
     scanned = with_licenses(read_corpus(spark, source).select("doc_id", "text"))
@@ -100,6 +110,12 @@ def scan_secrets(spark: SparkSession, source: str, ledger: str | None = None) ->
     )
 
 
+def audit_archive(spark: SparkSession, archive: str, *, copies: Sequence[str] = ()) -> DataFrame:
+    """Locate the damaged records in a folder of WARC files and in the folders of its copies."""
+    folders = [archive, *copies]
+    return audit_replicas({folder: fixity_trees(hash_records(spark, folder)) for folder in folders})
+
+
 def _training_labels(spark: SparkSession, source: str, name: str) -> DataFrame:
     labels = read_corpus(spark, source, "labels").where(~in_fold(3, 1))
     return labels.select("doc_id", F.col(name).alias("label"))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.llm.arrays import let, replace_spans, running_sums, span
-from reelmart.llm.corpus import set_aside, spare_name, with_text
-from reelmart.operators.joins import lookup
+from reelmart.llm.corpus import set_aside, with_text
+from reelmart.operators.joins import star_join
 from reelmart.operators.sizing import is_small
+from reelmart.schema import spare_name
 from reelmart.sources.scratch import materialize, output_folder
 from reelmart.sources.snapshots import SnapshotTable
 
@@ -92,14 +93,15 @@ def with_secrets(
     Any other columns, such as a path and a revision, say where a text occurs. A secret has a
     ``kind``, the ``start`` and exclusive ``end`` of its match in code points, and the
     ``value_start`` of the credential within. Secrets are listed by start, then in the order of the
-    rules; those of different rules may overlap. Null counts as the empty text.
+    rules; those of different rules may overlap. Texts are scanned whole, and null counts as empty.
+    All rows stay, repeats included; columns of these names are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = versions.withColumn("blob_id", F.sha2(text, 256)).drop("secrets")
     _scan_unseen(rows.select("blob_id", text.alias("text")), ledger, rules)
     found = materialize(_current_secrets(ledger.read(), rules))
     none = F.array().cast(found.schema["secrets"].dataType)
-    joined = lookup(rows, found, ["blob_id"], "left")
+    joined = star_join(rows, {"blob_id": found}, optional=["blob_id"])
     return joined.withColumn("secrets", F.coalesce("secrets", none))
 
 

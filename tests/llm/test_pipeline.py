@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelmart.sources.scratch import materialize
 from tests.llm.support import by_id, documents, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 QUESTION = "Which of these made up rivers flows past the made up town of Tona?"
 CLEAN = [(n, prose(n, 900, lang), lang, f"site {n % 3}") for n, lang in enumerate(["aa", "bb"] * 8)]
@@ -53,6 +53,20 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, corpus):
         assert set(block["text"].split()) <= {w for n in block["doc_ids"] for w in texts[n].split()}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.deduplicate, [1, 3]),
+        (corpus_pipeline.decontaminate, [1, 2, 3, 3, None]),
+        (corpus_pipeline.mask_secrets, [1, 2, 3, 3, None]),
+    ],
+)
+def test_later_stages_take_the_nulls_and_repeats_that_earlier_ones_drop(spark, corpus, stage, kept):
+    docs = documents(spark, [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None,) * 4])
+    given = {row[0]: row for row in rows_of(docs)}
+    assert_same_rows(rows_of(stage(spark, docs, corpus)), [given[doc_id] for doc_id in kept])
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:2] * 2], ids=["empty", "repeated"])
 def test_a_whole_run(spark, corpus, rows):
     documents(spark, rows).write.parquet(f"{corpus}/documents.parquet")
