@@ -8,6 +8,7 @@ out, and texts of any length are processed whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.cli import build_parser, main
 from reelmart.llm.corpus import read_corpus
 from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.language import fit_languages, keep_languages
@@ -71,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(parser=build_parser({"Pipeline": [run]}, "corpus_pipeline.py", __doc__))
