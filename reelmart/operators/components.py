@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.operators.sizing import in_few_tasks
 from reelmart.sources.scratch import Iterations
 
 
@@ -18,13 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     steps = Iterations()
-    edges = steps.materialize(
-        edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .where("high != low")
-        .distinct()
-    )
+    edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = steps.materialize(in_few_tasks(edges.where("high != low").distinct()))
     while True:
-        edges = steps.materialize(_small_star(steps.materialize(_large_star(edges))))
+        for star in (_large_star, _small_star):
+            edges = steps.materialize(in_few_tasks(star(edges)))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

@@ -35,6 +35,12 @@ def worthwhile_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), _input_bytes(rows) // _MIN_BYTES_PER_TASK + 1)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """For a result no larger than its input: no more tasks, and so files, than that input fills."""
+    tasks = worthwhile_partitions(rows)
+    return rows.coalesce(tasks) if tasks < shuffle_partitions(rows.sparkSession) else rows
+
+
 def input_files_signature(rows: DataFrame) -> tuple[int, int]:
     """The number of files behind the rows and a hash of their paths, which stay in the JVM."""
     files = rows._jdf.inputFiles()
