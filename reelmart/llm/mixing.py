@@ -22,6 +22,7 @@ from reelmart.llm.arrays import let
 from reelmart.llm.corpus import row_key
 from reelmart.operators.joins import join_on_labels, lookup
 from reelmart.operators.ordering import with_row_numbers, with_running_totals
+from reelmart.operators.sizing import in_few_tasks
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
@@ -102,7 +103,8 @@ def plan_mix(
     sources = materialize(_with_tickets(sources, block_words))
     counts = _draw_shard_counts(sources, shard_blocks, seed)
     slots = _fill_slots(counts, sources, block_words, seed)
-    return Mix(sources, materialize(_lay_out(sized, sources, seed)), slots, block_words)
+    documents = materialize(in_few_tasks(_lay_out(sized, sources, seed)))
+    return Mix(sources, documents, slots, block_words)
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from reelmart.llm.arrays import let, replace_spans, running_sums, span
 from reelmart.llm.corpus import set_aside, with_text
 from reelmart.operators.joins import star_join
-from reelmart.operators.sizing import is_small
+from reelmart.operators.sizing import in_few_tasks, is_small
 from reelmart.schema import spare_name
 from reelmart.sources.scratch import materialize, output_folder
 from reelmart.sources.snapshots import SnapshotTable
@@ -99,7 +99,7 @@ def with_secrets(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = versions.withColumn("blob_id", F.sha2(text, 256)).drop("secrets")
     _scan_unseen(rows.select("blob_id", text.alias("text")), ledger, rules)
-    found = materialize(_current_secrets(ledger.read(), rules))
+    found = materialize(in_few_tasks(_current_secrets(ledger.read(), rules)))
     none = F.array().cast(found.schema["secrets"].dataType)
     joined = star_join(rows, {"blob_id": found}, optional=["blob_id"])
     return joined.withColumn("secrets", F.coalesce("secrets", none))

@@ -25,6 +25,7 @@ from reelmart.llm.batches import counting, run_starts, runs_of_weight, with_text
 from reelmart.llm.corpus import row_key
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import among, lookup
+from reelmart.operators.sizing import in_few_tasks
 from reelmart.operators.unions import union_all
 from reelmart.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def drop_near_duplicates(
     become one, null and wordless texts form one group, and all columns pass through.
     """
     _, members = _components(docs, shingle_words, max_distance, max_shard)
-    keepers = materialize(_firsts(members).select("first.key"))
+    keepers = materialize(in_few_tasks(_firsts(members).select("first.key")))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("original"))
     return among(rows, keepers).dropDuplicates(["key"]).select("original.*")
 
@@ -104,10 +105,12 @@ def _components(
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
     rows = materialize(with_simhash(keyed, shingle_words).drop("text"))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    distinct = rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
+    distinct = materialize(in_few_tasks(distinct))
     roots = connected_components(fingerprint_links(distinct, max_distance, max_shard))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return rows, materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
+    return rows, materialize(in_few_tasks(members))
 
 
 def _firsts(members: DataFrame) -> DataFrame:
