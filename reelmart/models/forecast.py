@@ -15,7 +15,7 @@ from reelmart.warehouse import Source, Warehouse, open_warehouse
 _LEVELS = ("last_month", "last_week", "recent_median", "last_quarter", "last_half_year")
 _SEASONAL_WAVES = (1, 2, 3)
 
-# The prior, which is last month's mean alone, weighs like this many weeks of the whole chain.
+# The prior, which is the plain mean of the levels, weighs like this many weeks of the whole chain.
 _PRIOR_WEEKS = 3
 # Errors count in proportion to their size, except below about this share of the city's level.
 _SMALL_ERROR = 0.1
@@ -28,10 +28,10 @@ def forecast_city_weekly_sales(
 ) -> DataFrame:
     """Forecast each city's sales one week ahead, for the full weeks of a year kept out of training.
 
-    One regression over all cities, on absolute errors, corrects last month's mean by the city's
-    other trailing levels and by yearly waves. The levels start anew when a city closes or reopens.
-    It is fitted on weeks that end before ``test_year``, and a forecast sees only the weeks before
-    its own. The shorter the history, the closer the forecast stays to last month's mean.
+    One regression over all cities, on absolute errors, weighs five trailing levels of the city and
+    some yearly waves. The levels start anew when a city closes or reopens. It is fitted on weeks
+    that end before ``test_year``, and a forecast sees only the weeks before its own. The shorter
+    the history, the closer the forecast stays to the mean of the levels.
     """
     new_year = date(test_year, 1, 1)
     weeks = materialize(_with_levels(_city_weeks(open_warehouse(spark, source), new_year)))
@@ -40,16 +40,17 @@ def forecast_city_weekly_sales(
     chain = F.sum("last_half_year").over(Window.partitionBy(monday))
     training = weeks.where((F.date_add(monday, 7) <= new_year) & (F.col("last_half_year") > 0))
     training = materialize(training.withColumn("weight", F.col("last_half_year") / chain))
+    # From a part of the year, the fit would take one season's rise or fall for the rule.
+    weeks_of_year = training.agg(F.count_distinct(F.weekofyear(monday))).first()[0]
+    firmness = _PRIOR_WEEKS * max(52 / (weeks_of_year + 1), 1) ** 4
 
-    def smoothed_absolute_error(forecast: Column) -> tuple[Column, Column]:
+    def absolute_error(forecast: Column) -> tuple[Column, Column]:
         error = forecast - F.col("amount")
         curvature = F.col("weight") / F.hypot(error / level, F.lit(_SMALL_ERROR)) / (level * level)
         return curvature * error, curvature
 
-    prior = [1, *[0] * (len(features) - 1)]
-    forecast = fit_linear(
-        training, features, smoothed_absolute_error, prior=prior, firmness=_PRIOR_WEEKS
-    )
+    prior = [1 / len(_LEVELS)] * len(_LEVELS) + [0] * (len(features) - len(_LEVELS))
+    forecast = fit_linear(training, features, absolute_error, prior=prior, firmness=firmness)
     return weeks.where(monday >= new_year).select(
         "city", monday, "week_sales", F.greatest(forecast, F.lit(0.0)).alias("forecast_sales")
     )

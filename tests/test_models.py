@@ -77,9 +77,10 @@ def test_forecasts_cover_the_year_and_beat_repeating_last_week(spark, request, w
         ("full_date not between '2025-07-01' and '2025-12-31'", "total_price"),
         ("full_date not between '2026-03-01' and '2026-08-31'", "total_price"),
         ("full_date >= '2022-04-01' and is_largest", "total_price"),
+        ("full_date >= '2025-10-01'", "total_price"),
         ("true", "total_price * if(full_date in ('2025-12-01', '2026-03-02'), 5000, 1)"),
     ],
-    ids=["closed before", "closed during", "one young city", "bulk bookings"],
+    ids=["closed before", "closed during", "one young city", "one quarter", "bulk bookings"],
 )
 def test_forecasts_beat_repeating_last_week_on_uneven_histories(spark, data_dir, kept, price):
     warehouse = open_warehouse(spark, data_dir / "sf0.1")
@@ -112,7 +113,7 @@ def test_a_city_that_opened_on_new_years_eve_is_forecast_from_its_mean(spark, tm
         transaction_ft=[sale(1, "2025-12-31", "12"), sale(2, "2026-01-01", cinema_key=2)],
     )
     rows = sorted(rows_of(forecast_city_weekly_sales(spark, source)))
-    assert [row[-1] for row in rows] == [12, 6, 4, 3] + [0] * 47
+    assert [row[-1] for row in rows] == pytest.approx([12, 24 / 5, 8 / 5, 5 / 5] + [0] * 47)
 
 
 @pytest.mark.parametrize("warehouse", ["sample", "awkward"])
