@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmart.llm.arrays import let
-from reelmart.llm.batches import counting, run_starts, runs_of_weight, with_text_columns
+from reelmart.llm.batches import counting, runs_of_weight, with_text_columns
 from reelmart.llm.corpus import row_key
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import among, lookup
