@@ -122,6 +122,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows written to all shuffles of a result that ran without adaptive execution."""
+
+    def below(step) -> int:
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _spark_type(duckdb_type) -> str:
     name = str(duckdb_type).lower()
     return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
