@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from reelmart.llm.arrays import let, replace_spans, running_sums, span
 from reelmart.llm.corpus import set_aside, with_text
 from reelmart.operators.joins import star_join
+from reelmart.operators.sieve import candidates
 from reelmart.operators.sizing import in_few_tasks, is_small
 from reelmart.schema import spare_name
 from reelmart.sources.scratch import materialize, output_folder
@@ -138,7 +139,9 @@ def _scan_unseen(blobs: DataFrame, ledger: SnapshotTable, rules: Sequence[Rule])
     if is_small(pending):
         texts = blobs.join(F.broadcast(pending), "blob_id").dropDuplicates(["blob_id"])
     else:
-        texts = blobs.dropDuplicates(["blob_id"]).join(pending, "blob_id")
+        # After the first run most texts are known, and those are dropped before the shuffle.
+        unseen = candidates(blobs, pending.select("blob_id")) if ledger.version else blobs
+        texts = unseen.dropDuplicates(["blob_id"]).join(pending, "blob_id")
     per_rule = (
         F.when(F.array_contains("rule_versions", rule.version), _findings(F.col("text"), rule))
         for rule in rules
