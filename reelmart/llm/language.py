@@ -3,6 +3,9 @@
 A text is cut into windows of fixed length. Their bytes are embedded, filters of several widths
 slide over them, and each filter's strongest response feeds a softmax over the languages (after
 Kim, EMNLP 2014). Working on bytes needs no tokenizer and no list of scripts.
+
+A softmax over the known languages alone would give any text to one of them, and with confidence.
+So it has a last class for all other languages, learned from windows respelled in random alphabets.
 """
 
 from collections.abc import Sequence
@@ -24,7 +27,12 @@ UNDETERMINED = "und"
 _EMBEDDING_SIZE = 8
 # The responses to this many windows fit the processor's cache.
 _BATCH_WINDOWS = 32
+# How many windows in made-up languages join each training batch.
+_UNKNOWN_WINDOWS = 4
 _LETTER_BYTES = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+_LATIN = np.arange(ord("a"), ord("z") + 1)
+# The code points from Greek to Hangul, which hold the other living scripts.
+_OTHER_SCRIPTS = (0x0370, 0xD7A3)
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,7 @@ class ByteNetwork:
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
     def chances(self, windows: np.ndarray) -> np.ndarray:
-        """The chance of each language for each window."""
+        """For each window, the chance of each language and, last, that of an unknown one."""
         batches = np.split(windows, range(_BATCH_WINDOWS, len(windows), _BATCH_WINDOWS))
         pooled = [self.responses(self.patches(batch)).max(axis=0) for batch in batches]
         return self.classify(np.concatenate(pooled))[1]
@@ -107,6 +115,7 @@ def fit_languages(
 def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the chances of all windows, averaged by their letters.
 
+    A text in an unknown language gets the nearest learned one, as a rule with a low score.
     Ties go to the first language in alphabetical order. A text that is null or has no letter is
     ``und`` with score 0, and so is every text if the network has learned no language. All rows
     stay, repeats included; columns of these names are replaced.
@@ -124,10 +133,11 @@ def keep_languages(
     docs: DataFrame,
     network: ByteNetwork,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
 ) -> DataFrame:
     """The rows, unchanged, that score ``min_score`` in one of ``languages``, by default in any.
 
+    The default keeps a text that is half in each of two languages, but not one split into thirds.
     Texts without a letter go. A network that has learned no language rejects nothing else.
     """
     if not network.languages:
@@ -160,8 +170,9 @@ def _identify(network: ByteNetwork, texts: list[bytes]) -> tuple[list[str], np.n
     windows, counts = _cut(texts, network.window)
     letters = np.count_nonzero(_LETTER_BYTES.take(windows), axis=1, keepdims=True)
     votes = np.add.reduceat(network.chances(windows) * letters, counts.cumsum() - counts)
-    best = [network.languages[number] for number in votes.argmax(axis=1)]
-    return best, votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1)
+    known = votes[:, :-1]
+    best = [network.languages[number] for number in known.argmax(axis=1)]
+    return best, known.max(axis=1) / np.maximum(votes.sum(axis=1), 1)
 
 
 def _untrained(
@@ -177,8 +188,8 @@ def _untrained(
         embedding=noise(0.1, 256, _EMBEDDING_SIZE),
         filters=noise(0.2, *within_width.shape) * within_width,
         filter_bias=np.zeros(len(widths), np.float32),
-        output=noise(0.1, len(widths), len(languages)),
-        output_bias=np.zeros(len(languages), np.float32),
+        output=noise(0.1, len(widths), len(languages) + 1),
+        output_bias=np.zeros(len(languages) + 1, np.float32),
     )
 
 
@@ -193,11 +204,7 @@ def _train(
     bounds = np.searchsorted(labels, np.arange(len(network.languages) + 1))
     means, squares = {}, {}
     for step in range(1, steps + 1):
-        wanted = random.integers(len(network.languages), size=_BATCH_WINDOWS)
-        batch = windows[random.integers(bounds[wanted], bounds[wanted + 1])]
-        # About half are cut short, like short texts and the last window of long ones.
-        lengths = random.integers(4, 2 * network.window, size=(len(batch), 1))
-        batch = np.where(np.arange(network.window) < lengths, batch, ord(" "))
+        batch, wanted = _draw_batch(windows, bounds, random)
         rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients(network, batch, wanted).items():
             means[name] = 0.9 * means.get(name, 0) + 0.1 * gradient
@@ -205,6 +212,39 @@ def _train(
             getattr(network, name)[...] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
 
 
+def _draw_batch(
+    windows: np.ndarray, bounds: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Training windows and their classes. Each language's windows lie between two ``bounds``."""
+    unknown, width = len(bounds) - 1, windows.shape[1]
+    wanted = random.integers(unknown, size=_BATCH_WINDOWS + _UNKNOWN_WINDOWS)
+    batch = windows[random.integers(bounds[wanted], bounds[wanted + 1])]
+    # About half are cut short, like short texts and the last window of long ones.
+    lengths = random.integers(4, 2 * width, size=(len(batch), 1))
+    for row in range(_UNKNOWN_WINDOWS):
+        if row % 2:
+            batch[row] = _respelled(batch[row], _other_script(random))
+        else:
+            # Left whole, because a few odd words in a familiar script say little.
+            batch[row], lengths[row] = _respelled(batch[row], random.permutation(_LATIN)), width
+    wanted[:_UNKNOWN_WINDOWS] = unknown
+    return np.where(np.arange(width) < lengths, batch, ord(" ")), wanted
+
+
+def _other_script(random: np.random.Generator) -> np.ndarray:
+    """An alphabet of nearby code points. Low ones are favoured, where many small scripts lie."""
+    first = int(np.exp(random.uniform(*np.log(_OTHER_SCRIPTS))))
+    return first + random.integers(64, size=len(_LATIN))
+
+
+def _respelled(window: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    """The window with each letter replaced by one of ``alphabet``, cut to its former length."""
+    text = window.tobytes().decode(errors="ignore")
+    letters = (ord(char) for char in set(text) if char.isalpha())
+    spelled = text.translate({old: int(alphabet[old % len(alphabet)]) for old in letters})
+    return np.frombuffer(spelled.encode().ljust(len(window)), np.uint8, len(window))
+
+
 def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) -> dict:
     """The gradient of the mean cross-entropy for each of the network's weight arrays, by name."""
     rows = np.arange(len(windows))

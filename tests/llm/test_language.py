@@ -60,6 +60,20 @@ def test_a_filter_rejects_mixtures_and_unwanted_languages(spark, network):
     assert set(by_id(keep_languages(docs, network, ["bb"]), "text")) == {1}
 
 
+def test_a_filter_keeps_texts_that_are_half_in_each_of_two_languages(spark, network):
+    texts = [prose(n, 200, "aa")[: 560 + 5 * n] + prose(n, 200, "bb")[:500] for n in range(40)]
+    assert keep_languages(documents(spark, texts), network).count() == len(texts)
+
+
+def test_languages_that_were_never_learned_score_low_and_are_rejected(spark, network):
+    foreign = ["今天天气很好，我们去公园。", "Αυτό είναι ένα απλό κείμενο. ", "هذا نص عربي بسيط. "]
+    docs = documents(spark, [prose(70), *(text * 9 for text in [*foreign, "xqzj wvyp qqjx "])])
+    judged = with_language(docs, network)
+    assert set(by_id(judged, "lang_pred").values()) <= set(network.languages)
+    assert [score > 0.2 for score in by_id(judged, "score").values()] == [True] + [False] * 4
+    assert set(by_id(keep_languages(docs, network), "text")) == {0}
+
+
 def test_without_labelled_text_nothing_is_predicted_or_rejected_for_it(spark):
     docs = documents(spark, [(0, "words", None), (1, "123", "aa")])
     untrained = fit_languages(docs)
