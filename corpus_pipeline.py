@@ -20,7 +20,7 @@ from reelmart.sources.scratch import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
+    """Drop texts that are null, have no letter, or are under 40% in each language of the corpus.
 
     The languages are learned from the rows that have a ``lang``; the others are judged alike.
     """
