@@ -3,18 +3,26 @@
 The leaves are paragraphs, which line feeds separate. A section ends after a blank line, or after a
 paragraph whose hash says so. Borders thus follow content, not position, and an inserted paragraph
 changes only its own section. Equal roots mean equal texts. Where roots differ, only the sections
-that the other tree lacks are opened, to find the paragraphs that were edited.
+that the other tree lacks are opened, to find the paragraphs that were edited. Each leaf also keeps
+short checksums of its sentences, which narrow an edit down within a paragraph.
 
-A tree is one value, ``(root, sections: [(hash, paragraphs: [(hash, start, end)])])``, with SHA-256
-in hex and offsets in code points. It can be stored, and compared later without the text.
+A tree is one value, with SHA-256 in hex and offsets in code points. It can be stored, and compared
+later without the text::
+
+    (root, sections: [(hash, paragraphs: [(hash, start, end, sentences: [(hash, length)])])])
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import let, running_sums, span, split_before, total_length
 from reelmart.schema import spare_name
 
+# Up to a full stop, question mark or exclamation mark. Where none comes, 256 characters at a time.
+_SENTENCE = r"(?s).{0,255}?(?:[.!?](?= )|[。！？])|.{1,256}"
+
 
 def with_merkle_tree(docs: DataFrame, section_paragraphs: int = 4) -> DataFrame:
     """Add each whole text's ``tree`` and its root as ``fingerprint``, without a shuffle.
@@ -37,9 +45,17 @@ def with_edits(rows: DataFrame, old: str, new: str) -> DataFrame:
 def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
     """The tree of a text, with sections of ``section_paragraphs`` on average."""
 
+    def checksum(sentence: Column) -> Column:
+        return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("length"))
+
     def leaf(paragraph: Column, after_break: Column) -> Column:
-        start, end = after_break - 1 - F.length(paragraph), after_break - 1
-        return F.struct(_digest("paragraph", paragraph), start.alias("start"), end.alias("end"))
+        sentences = F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0)
+        return F.struct(
+            _digest("paragraph", paragraph),
+            (after_break - 1 - F.length(paragraph)).alias("start"),
+            (after_break - 1).alias("end"),
+            F.transform(sentences, checksum).alias("sentences"),
+        )
 
     def leaves(paragraphs: Column) -> Column:
         lengths = F.transform(paragraphs, lambda paragraph: F.length(paragraph) + 1)
@@ -61,39 +77,44 @@ def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """A struct of ``equal``, ``likeness``, ``removed`` and ``added``; null if either tree is.
+    """A struct of ``equal``, ``likeness`` and the edited spans; null if either tree is.
 
     ``removed`` holds the spans of the old text's paragraphs that the new one lacks, and ``added``
-    the reverse. ``likeness`` is the share of both texts' characters, line feeds aside, that lie in
-    the other paragraphs. A moved paragraph is shared; a repeated one as often as both have it.
+    the reverse. ``removed_sentences`` and ``added_sentences`` are the parts of those that differ.
+    ``likeness`` is the share of both texts' characters, line feeds aside, that lie in the other
+    sentences. What has only moved is shared; what is repeated, as often as both texts have it.
     """
 
     def paragraphs(sections: Column) -> Column:
         return F.flatten(sections["paragraphs"])
 
-    def descend(differing: Column) -> Column:
-        opened = F.array(paragraphs(differing["old"]), paragraphs(differing["new"]))
-        return let(opened, _unmatched)
+    def descend(differing: Column, children: Callable[[Column], Column]) -> Column:
+        return let(F.array(children(differing["old"]), children(differing["new"])), _unmatched)
 
     def spans(leaves: Column) -> Column:
         return F.sort_array(F.transform(leaves, lambda leaf: span(leaf["start"], leaf["end"])))
 
-    def outcome(trees: Column, edited: Column) -> Column:
+    def outcome(trees: Column, edited: Column, sentences: Column) -> Column:
         equal = trees[0]["root"] == trees[1]["root"]
         size = total_length(paragraphs(F.flatten(trees["sections"])))
-        shared = size - total_length(F.concat(edited["old"], edited["new"]))
+        shared = size - total_length(F.concat(sentences["old"], sentences["new"]))
         return F.struct(
             equal.alias("equal"),
             F.when(equal, 1.0).otherwise(shared / F.greatest(size, F.lit(1))).alias("likeness"),
             spans(edited["old"]).alias("removed"),
             spans(edited["new"]).alias("added"),
+            spans(sentences["old"]).alias("removed_sentences"),
+            spans(sentences["new"]).alias("added_sentences"),
         )
 
+    def narrow_down(trees: Column, edited: Column) -> Column:
+        return let(descend(edited, _sentences), lambda found: outcome(trees, edited, found))
+
     def compare(trees: Column) -> Column:
         differ = trees[0]["root"] != trees[1]["root"]
         sections = F.transform(trees["sections"], lambda own: F.filter(own, lambda _: differ))
-        edited = let(let(sections, _unmatched), descend)
-        return F.when(differ.isNotNull(), let(edited, lambda leaves: outcome(trees, leaves)))
+        edited = let(let(sections, _unmatched), lambda differing: descend(differing, paragraphs))
+        return F.when(differ.isNotNull(), let(edited, lambda leaves: narrow_down(trees, leaves)))
 
     return let(F.array(old, new), compare)
 
@@ -103,6 +124,21 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), content), 256).alias("hash")
 
 
+def _sentences(paragraphs: Column) -> Column:
+    """The sentences of these leaves, each with its ``hash``, ``start`` and ``end`` in the text."""
+
+    def of_one(paragraph: Column) -> Column:
+        def placed(sentence: Column, reach: Column) -> Column:
+            end = paragraph["start"] + reach
+            start = end - sentence["length"]
+            return F.struct(sentence["hash"].alias("hash"), start.alias("start"), end.alias("end"))
+
+        own = paragraph["sentences"]
+        return F.zip_with(own, running_sums(own["length"]), placed)
+
+    return F.flatten(F.transform(paragraphs, of_one))
+
+
 def _unmatched(sides: Column) -> Column:
     """Of two arrays of nodes, the ``old`` and ``new`` ones left after pairing equal hashes."""
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.llm.fingerprints import merkle_tree, with_edits, with_merkle_tree
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, prose, sentences
 from tests.support import frame, rows_of
 
 
@@ -20,10 +20,10 @@ def spans(*edges):
     return [{"start": start, "end": end} for start, end in edges]
 
 
-def compared(spark, pairs):
+def compared(spark, pairs, fields=("equal", "likeness", "removed", "added")):
     texts = frame(spark, pairs, "old string, new string")
     trees = texts.select(*(merkle_tree(F.col(name)).alias(name) for name in texts.columns))
-    return rows_of(with_edits(trees, "old", "new").drop("old", "new"))
+    return rows_of(with_edits(trees, "old", "new").select(*fields))
 
 
 def test_every_node_hashes_its_children_and_the_leaves_spell_the_text(spark):
@@ -72,6 +72,28 @@ def test_descending_finds_what_comparing_all_paragraphs_finds(spark):
         assert likeness == pytest.approx(2 * shared / size)
 
 
+def test_an_edit_is_narrowed_down_within_a_single_paragraph(spark):
+    pairs = [("One 🎬. Two 3.5! Three?", "One 🎬. Four. Three?"), ("甲。乙。", "甲。丙。")]
+    assert compared(spark, pairs, ["likeness", "removed_sentences", "added_sentences"]) == [
+        (26 / 41, spans((6, 15)), spans((6, 12))),
+        (0.5, spans((2, 4)), spans((2, 4))),
+    ]
+
+
+def test_descending_finds_what_comparing_all_sentences_finds(spark):
+    chance = random.Random(5)
+    olds = [prose(n, chance.randint(1, 400)) for n in range(40)] + ["🎬 " * 90_000, "a. " * 40_000]
+    cuts = [sorted(chance.choices(range(len(old)), k=2)) for old in olds]
+    pairs = [(old, old[:a] + prose(a, 5) + old[b:]) for old, (a, b) in zip(olds, cuts)]
+    found = compared(spark, pairs, ["likeness", "removed_sentences", "added_sentences"])
+    for texts, (likeness, *edits) in zip(pairs, found, strict=True):
+        old, new = (Counter(sentences(text)) for text in texts)
+        spelled = [Counter(t[s["start"] : s["end"]] for s in own) for t, own in zip(texts, edits)]
+        assert spelled == [old - new, new - old]
+        shared, size = (len("".join(some.elements())) for some in (old & new, old + new))
+        assert likeness == pytest.approx(2 * shared / size)
+
+
 def test_a_text_of_very_many_paragraphs(spark):
     text = "same\n" * 40_000 + "".join(f"{n}\n" for n in range(40_000))
     ((_, _, removed, added),) = compared(spark, [(text + "x", text + "yz")])
