@@ -22,19 +22,6 @@ def prose(seed: int, words: int = 80, lang: str = "aa") -> str:
     return "".join(word + chance.choice(gaps) for word in drawn)
 
 
-def sentences(text: str) -> list[str]:
-    """The pieces that a Merkle tree keeps checksums of, found by walking the characters."""
-    found = []
-    for paragraph in text.split("\n"):
-        start = 0
-        for end, char in enumerate(paragraph, 1):
-            stops = char in "。！？" or (char in ".!?" and paragraph[end : end + 1] == " ")
-            if stops or end - start == 256 or end == len(paragraph):
-                found.append(paragraph[start:end])
-                start = end
-    return found
-
-
 def documents(spark: SparkSession, rows: Iterable) -> DataFrame:
     """From texts, or from tuples of (doc_id, text[, lang[, source]])."""
 
