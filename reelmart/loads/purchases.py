@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import ticket_total
 from reelmart.loads.full import require_no_facts, store_facts
 from reelmart.loads.maintained import maintained_facts
-from reelmart.operators.joins import among, not_among, star_join
+from reelmart.operators.joins import not_among, star_join
 from reelmart.operators.ordering import with_row_numbers
+from reelmart.operators.sieve import sift_for
 from reelmart.rules import FIRST_TRANSACTION_ID
 from reelmart.schema import DIMENSION_KEYS, TRANSACTION
 from reelmart.sources.parquet import is_stored, read_table, write_table
@@ -59,7 +60,8 @@ def append_purchases(spark: SparkSession, source: Source, target: str) -> None:
     if is_stored(spark, target, REJECTED):
         waiting = read_table(spark, target, REJECTED, offered.schema)
         offered = offered.unionByName(not_among(waiting, offered.select("purchase_id")))
-    loaded = materialize(among(table.read().select("purchase_id"), offered.select("purchase_id")))
+    stored_ids = table.read().select("purchase_id")
+    loaded = materialize(sift_for(stored_ids, offered.select("purchase_id")))
     last_id = table.read().agg(F.max("transaction_id")).first()[0]
     first_id = FIRST_TRANSACTION_ID if last_id is None else last_id + 1
     dimensions = open_warehouse(spark, target)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.operators.joins import among, not_among
+from reelmart.operators.sieve import sift_for, sift_out
 from reelmart.schema import conformed
 from reelmart.sources.files import Location, OwnFolder
 from reelmart.sources.scratch import materialize
@@ -116,8 +116,8 @@ class SnapshotTable:
     def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], **progress) -> None:
         """Commit ``new`` in place of the stored rows ``old``, which ``key`` identifies.
 
-        The other rows of their shards are copied as they lie, without a shuffle if ``old`` is small
-        enough to broadcast. No other file is touched. Both arguments are read more than once.
+        The other rows of their shards are copied as they lie, and few of them are shuffled unless
+        ``old`` has tens of millions. No other file is touched. Both are read more than once.
         """
         self._add(new, self.shards_of(new), progress, self.shards_of(old), old.select(*key))
 
@@ -127,7 +127,7 @@ class SnapshotTable:
 
     def matching(self, rows: DataFrame, key: str) -> DataFrame:
         """The stored rows that share their ``key``, which must decide the shard, with ``rows``."""
-        return among(self.read(self.shards_of(rows)), rows.select(key))
+        return sift_for(self.read(self.shards_of(rows)), rows.select(key))
 
     def _add(
         self,
@@ -139,7 +139,7 @@ class SnapshotTable:
     ) -> None:
         crowded = (s for s in shards if len(self._folders(s)) >= MAX_FOLDERS_PER_SHARD)
         rewritten = {*thinned, *crowded}
-        kept = not_among(self.read(rewritten), dropped_keys) if thinned else self.read(rewritten)
+        kept = sift_out(self.read(rewritten), dropped_keys) if thinned else self.read(rewritten)
         self._commit(self._write(rows, shards, kept), rewritten, progress)
 
     def _folders(self, shard: int) -> list[str]:

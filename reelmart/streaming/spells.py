@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import sales_or_zero
-from reelmart.operators.joins import among
+from reelmart.operators.sieve import sift_for
 from reelmart.operators.unions import stack_labelled
 from reelmart.schema import COUNT, DATE, FACT, KEY, SALES, struct
 from reelmart.sources.scratch import materialize, output_folder
@@ -54,7 +54,7 @@ def stream_customer_spells(
         if first is None:
             return
         years = [year for year in table.shards if year >= (first - timedelta(max_gap_days)).year]
-        before = materialize(among(table.read(years), visits.select("customer_key")))
+        before = materialize(sift_for(table.read(years), visits.select("customer_key")))
         after = _joined_up(before.unionByName(visits), max_gap_days).select(*_SPELL.names)
         changes = materialize(
             stack_labelled({"old": before, "new": after}, "side")
