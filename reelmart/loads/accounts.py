@@ -11,6 +11,7 @@ from reelmart.loads.maintained import maintained_dimension, with_next_keys
 from reelmart.operators.asof import as_of_day_join
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers, with_series_columns
+from reelmart.operators.sieve import sift_for
 from reelmart.plans.audits import require_same_totals
 from reelmart.rules import AS_OF
 from reelmart.schema import FACT, KEY
@@ -145,7 +146,8 @@ def _changed_rows(stored: DataFrame, feed: DataFrame, as_of: date) -> DataFrame:
         latest = prepare_customers(latest.withColumn("customer_key", F.lit(None).cast(KEY)), as_of)
     latest = materialize(latest.select(*stored.drop("customer_key").columns))
 
-    before = stored.select("customer_key", "customer_id", F.struct(*DETAILS).alias("before"))
+    named = sift_for(stored, latest.select("customer_id"))
+    before = named.select("customer_key", "customer_id", F.struct(*DETAILS).alias("before"))
     updated = lookup(before, latest, ["customer_id"]).where(F.struct(*DETAILS) != F.col("before"))
     inserted = with_next_keys(latest, stored, "customer_id")
     return updated.select(*stored.columns, F.lit("updated").alias("outcome")).unionByName(

@@ -8,6 +8,7 @@ from reelmart.loads.full import require_no_facts
 from reelmart.loads.maintained import maintained_facts
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import latest_per_key, with_row_numbers
+from reelmart.operators.sieve import sift_for, sift_out
 from reelmart.rules import ROWS_PER_FILE
 from reelmart.schema import FACT, TRANSACTION
 from reelmart.session import run_together
@@ -148,9 +149,11 @@ def merge_fact_corrections(
     values = F.struct(*TRANSACTION.names)
     known = table.matching(sent, "transaction_id")
     known = materialize(known.select("transaction_id", "purchase_id", values.alias("before")))
-    changes = sent.join(known, "transaction_id", "left").where(~values.eqNullSafe(F.col("before")))
-    changes = materialize(changes)
-    table.exchange(changes.where("before is not null"), changes, ["transaction_id"])
+    known_ids = known.select("transaction_id")
+    resent = sift_for(sent, known_ids).join(known, "transaction_id")
+    corrected = materialize(resent.where(~values.eqNullSafe(F.col("before"))).drop("before"))
+    changes = corrected.unionByName(sift_out(sent, known_ids), allowMissingColumns=True)
+    table.exchange(corrected, changes, ["transaction_id"])
 
     outcome = F.when(F.isnull("before"), "inserted").otherwise("replaced").alias("outcome")
     outcomes = sent.join(known, "transaction_id", "left").select("transaction_id", outcome)

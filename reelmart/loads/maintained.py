@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from reelmart.loads.dimensions import has_derived_columns
 from reelmart.operators.joins import not_among
 from reelmart.operators.ordering import latest_per_key, with_row_numbers
+from reelmart.operators.sieve import sift_for, sift_out
+from reelmart.operators.sizing import reads_little
 from reelmart.schema import (
     DIMENSION_KEYS,
     FACT,
@@ -22,6 +24,7 @@ from reelmart.schema import (
     struct,
 )
 from reelmart.sources.parquet import committed_path, is_committed, is_stored
+from reelmart.sources.scratch import materialize
 from reelmart.sources.snapshots import SnapshotTable, key_ranges
 from reelmart.warehouse import Source, Warehouse, open_warehouse
 
@@ -55,8 +58,7 @@ def maintained_facts(spark: SparkSession, target: str, source: Source) -> Snapsh
         schema = StructType([*MAINTAINED_FACT, *struct(line_id=KEY)])
         holder = target if is_stored(spark, target, FACT) else source
         facts = conformed(open_warehouse(spark, holder, {FACT: schema}).facts, schema)
-        once_each = latest_per_key(facts, ["transaction_id"], ["line_id"])
-        table.replace(once_each, table.shards_of(facts))
+        table.replace(_once_each(facts), table.shards_of(facts))
     return table
 
 
@@ -69,3 +71,25 @@ def with_next_keys(rows: DataFrame, dimension: DataFrame, identity: str) -> Data
     """The rows whose ``identity`` the dimension lacks, with its next keys in that order."""
     unseen = not_among(rows, dimension.select(identity))
     return with_row_numbers(unseen, [identity], dimension.columns[0], last_key(dimension) + 1)
+
+
+def _once_each(facts: DataFrame) -> DataFrame:
+    """The last line of each transaction. Of a large table, only the repeated rows are shuffled."""
+    if reads_little(facts):
+        return latest_per_key(facts, ["transaction_id"], ["line_id"])
+    repeated = materialize(_repeated_ids(facts, "transaction_id"))
+    last_lines = latest_per_key(sift_for(facts, repeated), ["transaction_id"], ["line_id"])
+    return sift_out(facts, repeated).unionByName(last_lines)
+
+
+def _repeated_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The integers that occur more than once in the column.
+
+    Neighbouring ids share a word of 64 bits, so few rows are shuffled to find the words with more
+    rows than set bits. Only the ids in these are counted one by one.
+    """
+    ids = rows.select(column, F.shiftright(column, 6).alias("word"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, F.lit(64)).cast("int"))
+    words = ids.groupBy("word").agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("repeats"))
+    suspects = sift_for(ids, materialize(words.where("repeats").select("word")))
+    return suspects.groupBy(column).count().where(F.col("count") > 1).select(column)

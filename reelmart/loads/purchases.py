@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import ticket_total
 from reelmart.loads.full import require_no_facts, store_facts
 from reelmart.loads.maintained import maintained_facts
-from reelmart.operators.joins import not_among, star_join
+from reelmart.operators.joins import HotKeys, not_among, star_join
 from reelmart.operators.ordering import with_row_numbers
 from reelmart.operators.sieve import sift_for
 from reelmart.rules import FIRST_TRANSACTION_ID
@@ -73,7 +73,7 @@ def append_purchases(spark: SparkSession, source: Source, target: str) -> None:
 def resolve_purchases(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the six keys, ``total_price`` and the ``reason`` for rejecting the purchase, if any.
 
-    A business id that is stored under several keys resolves to the lowest.
+    Copies count once. A business id that is stored under several keys resolves to the lowest.
     """
     lowest_keys = {
         column: warehouse[table]
@@ -82,7 +82,7 @@ def resolve_purchases(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
         for column, (table, stored_as) in _LOOKUPS.items()
     }
     return (
-        star_join(purchases, lowest_keys, optional=lowest_keys)
+        star_join(purchases.distinct(), lowest_keys, lowest_keys, HotKeys(purchases))
         .withColumn("total_price", ticket_total(F.col("unit_price"), F.col("tickets_sold")))
         .withColumn("reason", _first_fault())
     )
@@ -95,7 +95,7 @@ def _sort_purchases(
     rejected = F.col("reason").isNotNull()
     # Rejects sort last, so one stored pass both numbers the rest and feeds the two tables.
     resolved = with_row_numbers(
-        resolve_purchases(purchases, warehouse).distinct(),
+        resolve_purchases(purchases, warehouse),
         [rejected, "purchase_id"],
         "transaction_id",
         start=first_id,

@@ -63,6 +63,6 @@ def update_warehouse(
     facts = maintained_facts(spark, target, source).read()
     return (
         updated.replace(transaction_ft=facts)
-        .sales(optional=details, **details)
+        .sales(optional=details, wide=True, **details)
         .select("transaction_id", "purchase_id", *TRANSACTION.names[1:], *sum(details.values(), []))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frequent import frequent_values
-from reelmart.operators.sizing import is_small, reads_little, worthwhile_partitions
+from reelmart.operators.sizing import is_small, reads_little, tasks_for, worthwhile_partitions
 from reelmart.schema import spare_name
 from reelmart.session import shuffle_partitions
 
@@ -46,12 +46,15 @@ def star_join(
     dimensions: Mapping[str, DataFrame],
     optional: Collection[str] = (),
     hot_keys: HotKeys | None = None,
+    *,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join facts to dimensions, each given under the name of its unique key column.
 
     Facts without a match drop out, unless that key is listed in ``optional``. Small dimensions
     that may thin the facts are joined before any shuffle, and those that would widen them after.
-    ``hot_keys`` may be those of a table that the facts were taken from.
+    ``hot_keys`` may be those of a table that the facts were taken from. With ``bounded``, the
+    facts are counted, and a shuffle gets as many tasks as they need.
     """
     how = {key: "left" if key in optional else "inner" for key in dimensions}
     small = [key for key, table in dimensions.items() if is_small(table)]
@@ -62,10 +65,17 @@ def star_join(
         return rows.join(F.broadcast(dimensions[key]), key, how[key])
 
     facts = reduce(broadcast_join, [key for key in small if key not in late], facts)
-    for key, lanes in zip(large, (hot_keys or HotKeys(facts)).lanes(large)):
+    if bounded and large:
+        most = max(rows.count() for rows in (facts, *(dimensions[key] for key in large)))
+        tasks = tasks_for(facts.sparkSession, most)
+        spreads = _plan_lanes(facts, [[key] for key in large], tasks)
+    else:
+        tasks, spreads = 0, (hot_keys or HotKeys(facts)).lanes(large)
+    for key, lanes in zip(large, spreads):
         # Only the keys decide the lane, so the scan still skips the columns that nobody needs.
-        dealt = lanes.deal(facts, dimensions)
-        facts = dealt.join(lanes.copy(dimensions[key]), lanes.keys, how[key]).drop(lanes.name)
+        dealt = lanes.place(lanes.deal(facts, dimensions), tasks)
+        copied = lanes.place(lanes.copy(dimensions[key]), tasks)
+        facts = dealt.join(copied, lanes.keys, how[key]).drop(lanes.name)
     return reduce(broadcast_join, late, facts)
 
 
@@ -157,6 +167,10 @@ class _Lanes:
         last = F.when(self.is_hot, self.count - 1).otherwise(0)
         return table.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
 
+    def place(self, side: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle one side of the join into so many tasks; 0 leaves the number to Spark."""
+        return side.repartition(tasks, *self.keys) if tasks else side
+
 
 def _broadcast_or_distinct(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_small(keys) else keys.distinct()
@@ -166,7 +180,7 @@ def _has_text(table: DataFrame) -> bool:
     return any(kind == "string" for _, kind in table.dtypes)
 
 
-def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]:
+def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]], tasks: int = 0) -> list[_Lanes]:
     """Find, for several joins in one pass, the keys with more rows than fit a lane.
 
     At most about one key per lane can qualify. They are handled by their hashes, which treats
@@ -178,7 +192,8 @@ def _plan_lanes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[_Lanes]
     plain = [_Lanes(lane, list(keys)) for keys in joins]
     if rows.isStreaming or reads_little(rows):
         return plain
-    count = min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
+    partitions = max(tasks, shuffle_partitions(rows.sparkSession))
+    count = min(_LANES_PER_PARTITION * partitions, _MAX_LANES)
     hashes = [
         F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         for keys in joins

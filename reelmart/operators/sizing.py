@@ -1,10 +1,12 @@
 """The size checks behind every choice between a simple plan and one that spreads the work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import shuffle_partitions
 
 _MIN_BYTES_PER_TASK = 128 * 2**10
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +23,11 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= _small_bytes(rows)
 
 
+def small_share(rows: DataFrame) -> float:
+    """The share of the rows that would be small; 0 if broadcasts are switched off."""
+    return min(max(_small_bytes(rows), 0) / max(estimated_bytes(rows), 1), 1.0)
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the tables behind the rows are small together.
 
@@ -35,6 +42,16 @@ def worthwhile_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), _input_bytes(rows) // _MIN_BYTES_PER_TASK + 1)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Into how many tasks to shuffle so many rows, so that each sorts or groups them in memory.
+
+    Spark goes by compressed bytes and never exceeds the session's number of partitions, so left to
+    itself it gives a task more rows the larger the table is.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
+    return max(busy_cores, row_count // _MAX_ROWS_PER_TASK + 1)
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """For a result no larger than its input: no more tasks, and so files, than that input fills."""
     tasks = worthwhile_partitions(rows)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.schema import STAR_TABLES, conformed
 from reelmart.sources.files import Location, OwnFolder
+from reelmart.sources.folders import write_parquet
 from reelmart.sources.snapshots import SnapshotTable
 
 
@@ -72,7 +73,7 @@ def write_table(
         staged = stage(rows, folder, partition_by=partition_by, rows_per_file=rows_per_file)
         publish(spark, staged, folder, name)
     else:
-        _write(rows, earlier, partition_by, rows_per_file)
+        write_parquet(rows, earlier.path, partition_by, rows_per_file)
     stored = spark.read.schema(rows.schema).parquet(table_path(folder, name))
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -110,7 +111,7 @@ def stage(
 ) -> OwnFolder:
     """Write the rows inside ``folder`` but outside its tables, to be moved into place whole."""
     staged = OwnFolder(Location(rows.sparkSession, folder), "_staged")
-    _write(rows, staged, partition_by, rows_per_file)
+    write_parquet(rows, staged.path, partition_by, rows_per_file)
     return staged
 
 
@@ -131,12 +132,3 @@ def _set_aside(content: Location, folder: Location) -> None:
     """Move a table, or one of its partitions, out of the way if it exists."""
     if content.exists():
         content.move_to(OwnFolder(folder / "_replaced", content.name))
-
-
-def _write(
-    rows: DataFrame, location: Location, partition_by: str | None, rows_per_file: int | None
-) -> None:
-    writer = rows.write
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(location.path, partitionBy=partition_by)

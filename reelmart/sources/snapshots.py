@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.sieve import sift_for, sift_out
 from reelmart.schema import conformed
 from reelmart.sources.files import Location, OwnFolder
+from reelmart.sources.folders import write_parquet
 from reelmart.sources.scratch import materialize
 
 # A shard appended to this many times is rewritten as one folder.
@@ -155,7 +156,7 @@ class SnapshotTable:
         if kept is not None:
             rows = rows.union(kept.select(columns))
         folder = OwnFolder(self._root, "rows")
-        rows.write.parquet(folder.path, partitionBy=_SHARD)
+        write_parquet(rows, folder.path, _SHARD)
         self._written.append(folder)
         return folder
 

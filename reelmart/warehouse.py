@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from reelmart.functions.dates import is_weekend, month_start, week_start
 from reelmart.operators.joins import HotKeys, star_join
 from reelmart.operators.sizing import estimated_bytes
+from reelmart.operators.widening import widen
 from reelmart.schema import FACT, SOURCE_SCHEMAS, STAR_TABLES, YEAR_FOLDER
 from reelmart.sources.parquet import read_table
 
@@ -76,6 +77,7 @@ class Warehouse:
         where: Column | None = None,
         years: Years | None = None,
         optional: Collection[str] = (),
+        wide: bool = False,
         **attributes: Attributes,
     ) -> DataFrame:
         """Fact rows that match the named dimensions, with the attributes asked of each.
@@ -85,7 +87,8 @@ class Warehouse:
         which is then computed per dimension row instead of per sale.
 
         ``where`` filters on fact columns, ``years`` keeps an inclusive range of calendar years,
-        and dimensions listed in ``optional`` give nulls instead of dropping a row.
+        and dimensions listed in ``optional`` give nulls instead of dropping a row. Pass ``wide``
+        if most fact columns are kept: it reads the facts more often to shuffle fewer of them.
         """
         facts = self.facts if years is None else self._facts_near(years)
         if where is not None:
@@ -96,7 +99,10 @@ class Warehouse:
             f"{name}_key": self._dimension(name, wanted, years)
             for name, wanted in attributes.items()
         }
-        return star_join(facts, dimensions, [f"{name}_key" for name in optional], self._hot_keys)
+        optional_keys = [f"{name}_key" for name in optional]
+        if wide:
+            return widen(facts, dimensions, optional_keys)
+        return star_join(facts, dimensions, optional_keys, self._hot_keys)
 
     @cached_property
     def _hot_keys(self) -> HotKeys:
