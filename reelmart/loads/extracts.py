@@ -30,15 +30,17 @@ def wide_sales_mart(
     """
     sales = open_warehouse(spark, source).sales(
         years=None if year is None else (year, year),
-        date=["full_date", "sale_year"],
+        date=["full_date"],
         customer=["customer_id", "gender", F.col("address").alias("customer_address")],
         movie=["title", "genre", "director"],
         cinema=["cinema_name", "city", "state", F.col("address").alias("cinema_address")],
         showing=["show_time"],
         promotion=["promotion_type"],
         optional=["promotion"],
+        wide=True,
     )
-    rows, target = sales.select(*_MART_COLUMNS), output_folder(spark, target)
+    rows = sales.withColumn("sale_year", F.year("full_date")).select(*_MART_COLUMNS)
+    target = output_folder(spark, target)
     if year is None:
         return write_table(rows, target, MART, partition_by="sale_year")
     return write_partition(rows, target, MART, "sale_year", year)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmart import open_warehouse
+from reelmart.loads import extracts
 from reelmart.loads.maintained import maintained_facts
 from reelmart.loads.update import update_warehouse
 from reelmart.operators.widening import widen
@@ -116,3 +117,18 @@ def test_a_large_write_keeps_files_open_and_leaves_the_session_alone(
     written = write_table(rows, str(tmp_path), "numbers", partition_by="folder")
     assert_same_rows(rows_of(written), rows_of(rows))
     assert seen == [True, "0", "-1"]
+
+
+def test_the_mart_shuffles_only_the_sales_of_rare_members(
+    spark, members_too_large, lopsided, monkeypatch
+):
+    moved = []
+
+    def watched(rows, *place, **layout):
+        moved.append(rows_moved(rows))
+        return write_table(rows, *place, **layout)
+
+    monkeypatch.setattr(extracts, "write_table", watched)
+    mart = extracts.wide_sales_mart(spark, lopsided)
+    assert_matches_definition(extracts.wide_sales_mart, mart, lopsided)
+    assert 0 < moved[0] < SALES / 2
