@@ -7,12 +7,15 @@ movies be read from the top of two lists instead of scoring every movie for ever
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.operators.grouping import per_key
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import with_series_columns
+from reelmart.operators.sizing import tasks_for
 from reelmart.plans.movies import online_audiences
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse, open_warehouse
@@ -36,24 +39,41 @@ def recommend_movies(
     latest = F.when(held_out, F.col("earlier")[0]).otherwise(F.col("movie_key"))
     contexts = histories.where(is_latest).select("customer_key", latest.alias("latest"))
 
+    places, lists = _places_to_read(histories, contexts, n), _ranked_lists(training, memory)
+    bought = histories.count()
+    places_read = 2 * (bought + n * contexts.count())
     offered = lookup(
-        _places_to_read(histories, contexts, n),
-        _ranked_lists(training, memory),
-        ["after", "place"],
-        nulls_match=True,
+        _with_list_key(places),
+        _with_list_key(lists),
+        ["overall", "after", "place"],
+        tasks=tasks_for(spark, places_read + lists.count()),
     )
     pair = ["customer_key", "movie_key"]
+    candidates = offered.select(*pair, "score", F.lit(False).alias("seen")).unionByName(
+        training.select(*pair, F.lit(True).alias("seen")), allowMissingColumns=True
+    )
+    tasks = tasks_for(spark, places_read + bought)
+    return per_key(candidates, ["customer_key"], partial(_best_unseen, n=n), tasks, like=places)
+
+
+def _best_unseen(candidates: DataFrame, n: int) -> DataFrame:
+    """Each customer's top ``n`` of the movies that none of their rows marks as ``seen``."""
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "movie_key")
     return (
-        offered.join(training.select(*pair), pair, "left_anti")
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"))
+        candidates.groupBy("customer_key", "movie_key")
+        .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
+        .where(~F.col("seen"))
         .withColumn("list_rank", F.row_number().over(best_first))
         .where(F.col("list_rank") <= n)
         .select("customer_key", "list_rank", "movie_key", "score")
     )
 
 
+def _with_list_key(rows: DataFrame) -> DataFrame:
+    """Name the ``overall`` list without a null, so that a join keeps the tasks it is given."""
+    return rows.withColumn("overall", F.isnull("after")).fillna(0, "after")
+
+
 def _histories(warehouse: Warehouse, memory: int) -> DataFrame:
     """Each purchase with its ``recency``, 1 for the latest, and the movies just ``earlier``."""
 
@@ -70,28 +90,40 @@ def _histories(warehouse: Warehouse, memory: int) -> DataFrame:
         ahead=memory,
         number="recency",
         like=warehouse.facts.where("is_online"),
+        tasks=warehouse.fact_tasks,
     )
     return materialize(histories.drop("age"))
 
 
 def _ranked_lists(training: DataFrame, memory: int) -> DataFrame:
     """The movies that came ``after`` each movie, by ``place``; after null come all movies."""
-    share = (F.count("*") / training.count()).alias("score")
+    spark, purchases = training.sparkSession, training.count()
+    share = (F.count("*") / purchases).alias("score")
     popularity = materialize(training.groupBy("movie_key").agg(share))
     # Weights are added as whole multiples of one fraction. Doubles would add up differently in a
     # retried task, and the sort that follows could then lose or repeat a row.
     whole = math.lcm(*range(1, memory + 1))
     parts = (whole / (F.col("between") + 1)).cast("long")
-    followers = (
-        lookup(training, popularity, ["movie_key"])
+    score = (F.sum(parts) / whole + F.max("score")).alias("score")
+    steps = (
+        lookup(training, popularity, ["movie_key"], tasks=tasks_for(spark, purchases))
         .select("movie_key", "score", F.posexplode("earlier").alias("between", "after"))
         .where(F.col("after").isNotNull())
-        .groupBy("after", "movie_key")
-        .agg((F.sum(parts) / whole + F.max("score")).alias("score"))
+    )
+    followers = per_key(
+        steps,
+        ["after", "movie_key"],
+        lambda rows: rows.groupBy("after", "movie_key").agg(score),
+        tasks_for(spark, purchases * memory),
+        like=training.select("movie_key", F.explode("earlier").alias("after")).dropna(),
     )
     scored = materialize(followers.unionByName(popularity, allowMissingColumns=True))
     ranked = with_series_columns(
-        scored.withColumn("cost", -F.col("score")), ["after"], ["cost", "movie_key"], number="place"
+        scored.withColumn("cost", -F.col("score")),
+        ["after"],
+        ["cost", "movie_key"],
+        number="place",
+        tasks=tasks_for(spark, scored.count()),
     )
     return materialize(ranked.drop("cost"))
 
@@ -100,8 +132,9 @@ def _places_to_read(histories: DataFrame, contexts: DataFrame, n: int) -> DataFr
     """The top ``n`` places of a customer's two lists, and one more per movie already bought."""
     recency = F.col("recency")
     first = F.when(recency == 1, 1).otherwise(recency + n)
+    tasks = tasks_for(histories.sparkSession, histories.count())
     return (
-        lookup(histories.select("customer_key", "recency"), contexts, ["customer_key"])
+        lookup(histories.select("customer_key", "recency"), contexts, ["customer_key"], tasks=tasks)
         .withColumn("place", F.explode(F.sequence(first, recency + n)))
         .select("customer_key", "place", F.explode(F.array("latest", F.lit(None))).alias("after"))
     )

@@ -86,16 +86,19 @@ def lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    tasks: int = 0,
 ) -> DataFrame:
     """Join rows to a table that has one row, or only a few, per value of ``keys``.
 
-    Large ``rows`` are sampled first, so they should be cheap to read twice.
+    Large ``rows`` are sampled first, so they should be cheap to read twice. Unless
+    ``nulls_match``, a shuffled join can be given its number of ``tasks``.
     """
     join = join_on_labels if nulls_match else type(rows).join
     if is_small(table):
         return join(rows, F.broadcast(table), list(keys), how)
-    (lanes,) = _plan_lanes(rows, [keys])
-    return join(lanes.deal(rows, rows.columns), lanes.copy(table), lanes.keys, how).drop(lanes.name)
+    (lanes,) = _plan_lanes(rows, [keys], tasks)
+    dealt = lanes.place(lanes.deal(rows, rows.columns), tasks)
+    return join(dealt, lanes.place(lanes.copy(table), tasks), lanes.keys, how).drop(lanes.name)
 
 
 @contextmanager
@@ -127,9 +130,9 @@ def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(_broadcast_or_distinct(keys), keys.columns, "left_anti")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> Column | None:
     """A test for the keys that a sample shows to overload a task, or None if there are none."""
-    return _plan_lanes(rows, [keys])[0].is_hot
+    return _plan_lanes(rows, [keys], tasks)[0].is_hot
 
 
 def join_on_labels(

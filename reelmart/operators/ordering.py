@@ -82,6 +82,7 @@ def with_series_columns(
     number: str | None = None,
     like: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
+    tasks: int = 0,
 ) -> DataFrame:
     """Add window columns that look at most ``back`` and ``ahead`` rows along each group.
 
@@ -90,18 +91,21 @@ def with_series_columns(
 
     Ordinary groups get a plain window. Those that a sample shows to be hot are cut into blocks of
     ``block_rows``, with the same result. If ``rows`` are costly to compute twice, ``like`` names
-    cheaper ones to sample, whose groups have about the same shares.
+    cheaper ones to sample, whose groups have about the same shares. ``tasks`` is the number of
+    tasks for the ordinary groups; 0 leaves it to Spark.
     """
     if not by:
         return _in_blocks(rows, by, order, columns, back, ahead, number, block_rows)
     series = Window.partitionBy(*by).orderBy(*order)
     added = {number: F.row_number().over(series).cast("long")} if number else {}
     added |= columns(series) if columns else {}
-    is_hot = has_hot_key(rows if like is None else like, by)
+    is_hot = has_hot_key(rows if like is None else like, by, tasks)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    ordinary = (ordinary.repartition(tasks, *by) if tasks else ordinary).withColumns(added)
     if is_hot is None:
-        return rows.withColumns(added)
+        return ordinary
     hot = _in_blocks(rows.where(is_hot), by, order, columns, back, ahead, number, block_rows)
-    return rows.where(~is_hot).withColumns(added).unionByName(hot)
+    return ordinary.unionByName(hot)
 
 
 def _in_blocks(

@@ -7,6 +7,7 @@ from reelmart.functions.bands import age_group
 from reelmart.functions.dates import completed_years, iso_year_week
 from reelmart.functions.money import sales_or_zero
 from reelmart.functions.text import split_names
+from reelmart.operators.grouping import per_key
 from reelmart.operators.joins import lookup, star_join
 from reelmart.operators.ordering import with_row_numbers
 from reelmart.operators.overlap import GIANT_FROM, find_overlaps, top_partners
@@ -166,11 +167,14 @@ def movies_bought_together(
 
 def online_audiences(warehouse: Warehouse) -> DataFrame:
     """One row per known customer and known movie bought online, with its ``last_transaction``."""
-    return (
-        warehouse.sales(where=F.col("is_online"), movie=[], customer=[])
-        .groupBy("customer_key", "movie_key")
-        .agg(F.max("transaction_id").alias("last_transaction"))
-    )
+
+    def pairs(sales: DataFrame) -> DataFrame:
+        last = F.max("transaction_id").alias("last_transaction")
+        return sales.groupBy("customer_key", "movie_key").agg(last)
+
+    online = warehouse.sales(where=F.col("is_online"), movie=[], customer=[], bounded=True)
+    unjoined = warehouse.facts.where("is_online")
+    return per_key(online, ["customer_key"], pairs, warehouse.fact_tasks, like=unjoined)
 
 
 def _each_actor() -> Column:

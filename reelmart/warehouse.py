@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import is_weekend, month_start, week_start
 from reelmart.operators.joins import HotKeys, star_join
-from reelmart.operators.sizing import estimated_bytes
+from reelmart.operators.sizing import estimated_bytes, tasks_for
 from reelmart.operators.widening import widen
 from reelmart.schema import FACT, SOURCE_SCHEMAS, STAR_TABLES, YEAR_FOLDER
 from reelmart.sources.parquet import read_table
@@ -71,6 +71,11 @@ class Warehouse:
         """The fact rows, without the column that only names their folder."""
         return self[FACT].drop(YEAR_FOLDER)
 
+    @cached_property
+    def fact_tasks(self) -> int:
+        """How many tasks a shuffle needs that has up to one row per fact."""
+        return tasks_for(self.facts.sparkSession, self.facts.count())
+
     def sales(
         self,
         *,
@@ -78,6 +83,7 @@ class Warehouse:
         years: Years | None = None,
         optional: Collection[str] = (),
         wide: bool = False,
+        bounded: bool = False,
         **attributes: Attributes,
     ) -> DataFrame:
         """Fact rows that match the named dimensions, with the attributes asked of each.
@@ -89,6 +95,7 @@ class Warehouse:
         ``where`` filters on fact columns, ``years`` keeps an inclusive range of calendar years,
         and dimensions listed in ``optional`` give nulls instead of dropping a row. Pass ``wide``
         if most fact columns are kept: it reads the facts more often to shuffle fewer of them.
+        With that or ``bounded``, the rows are counted, so that no task of a join gets too many.
         """
         facts = self.facts if years is None else self._facts_near(years)
         if where is not None:
@@ -102,7 +109,7 @@ class Warehouse:
         optional_keys = [f"{name}_key" for name in optional]
         if wide:
             return widen(facts, dimensions, optional_keys)
-        return star_join(facts, dimensions, optional_keys, self._hot_keys)
+        return star_join(facts, dimensions, optional_keys, self._hot_keys, bounded=bounded)
 
     @cached_property
     def _hot_keys(self) -> HotKeys:
