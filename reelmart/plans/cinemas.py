@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.bands import day_period, hall_size
 from reelmart.functions.dates import hour_of, is_weekend
 from reelmart.functions.money import sales_or_zero, sales_sum, sum_or_zero
+from reelmart.operators.grouping import per_key
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import rank_within
 from reelmart.operators.series import previous_period
@@ -92,14 +93,18 @@ def hall_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """
     screening = ["cinema_key", "hall_capacity", "full_date", "showing_key"]
     seats, capacity = F.col("seats"), F.col("hall_capacity")
-    return (
-        open_warehouse(spark, source)
-        .sales(date=["full_date"], cinema=["hall_capacity"], showing=[])
+
+    def seats_sold(sales: DataFrame) -> DataFrame:
+        return sales.distinct().groupBy(*screening).agg(sum_or_zero("tickets_sold").alias("seats"))
+
+    warehouse = open_warehouse(spark, source)
+    tickets = (
+        warehouse.sales(date=["full_date"], cinema=["hall_capacity"], showing=[], bounded=True)
         .where(capacity > 0)
         .select("transaction_id", *screening, "tickets_sold")
-        .distinct()
-        .groupBy(*screening)
-        .agg(sum_or_zero("tickets_sold").alias("seats"))
+    )
+    return (
+        per_key(tickets, screening, seats_sold, warehouse.fact_tasks)
         .groupBy("cinema_key", F.year("full_date").alias("sale_year"), capacity)
         .agg(
             F.count("*").alias("screenings"),

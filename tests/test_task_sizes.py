@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from reelmart.definitions import sql_definition
 from reelmart.models.recommend import recommend_movies
 from reelmart.operators import sizing
+from reelmart.plans.cinemas import hall_occupancy
 from reelmart.session import session_settings
 from tests.support import (
     assert_same_rows,
     physical_plan,
+    query,
     rows_of,
     sale,
     write_warehouse,
@@ -57,3 +60,9 @@ def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, busy, in_sma
     assert_same_rows(rows, expected)
     for key in ("place", "customer_key"):
         assert max(tasks for keys, tasks in shuffles if key in keys) > 2 * len(rows) / ROWS_PER_TASK
+
+
+def test_screenings_are_totalled_in_tasks_of_bounded_size(busy, in_small_tasks):
+    rows, shuffles = in_small_tasks(hall_occupancy, busy)
+    assert_same_rows(rows, query(busy, sql_definition(hall_occupancy)))
+    assert max(tasks for keys, tasks in shuffles if "full_date" in keys) > SALES / ROWS_PER_TASK
