@@ -37,6 +37,12 @@ def reads_little(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _small_bytes(rows)
 
 
+def reads_large_tables(rows: DataFrame) -> bool:
+    """Whether the stored tables behind the rows are large. A stream's batch does not count."""
+    stored = (leaf for leaf in _leaves(rows) if leaf.nodeName() == "LogicalRelation")
+    return sum(int(table.stats().sizeInBytes()) for table in stored) > _small_bytes(rows)
+
+
 def worthwhile_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the input would not fill them."""
     return min(shuffle_partitions(rows.sparkSession), _input_bytes(rows) // _MIN_BYTES_PER_TASK + 1)
@@ -69,5 +75,9 @@ def _small_bytes(rows: DataFrame) -> int:
 
 
 def _input_bytes(rows: DataFrame) -> int:
+    return sum(int(table.stats().sizeInBytes()) for table in _leaves(rows))
+
+
+def _leaves(rows: DataFrame) -> list:
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    return [tables.apply(n) for n in range(tables.size())]

@@ -23,6 +23,7 @@ from tests.support import (
     rows_of,
     sale,
     shuffled_rows,
+    stored,
     write_warehouse,
 )
 
@@ -132,3 +133,16 @@ def test_the_mart_shuffles_only_the_sales_of_rare_members(
     mart = extracts.wide_sales_mart(spark, lopsided)
     assert_matches_definition(extracts.wide_sales_mart, mart, lopsided)
     assert 0 < moved[0] < SALES / 2
+
+
+def test_a_large_write_works_in_a_batch_of_a_stream(spark, as_if_large, tmp_path):
+    rows = spark.range(20).withColumn("folder", F.col("id") % 3)
+    rows.write.parquet(str(tmp_path / "arrived"))
+
+    def store(batch, number):
+        write_table(batch, str(tmp_path), "numbers", partition_by="folder")
+
+    arriving = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "arrived"))
+    stream = arriving.writeStream.foreachBatch(store).trigger(availableNow=True)
+    stream.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(rows_of(stored(spark, tmp_path, "numbers")), rows_of(rows))
